@@ -29,8 +29,19 @@ from quotapace.operators.targets import clean_limits, clean_targets, limits_by_c
 from quotapace.operators.targets import load_targets as _load_targets
 from quotapace.plans import daily as daily_plans
 from quotapace.plans import reports as R
+from quotapace.operators import coverage as C
+from quotapace.operators import periods as P
+from quotapace.operators import quality as Q
+from quotapace.operators.identity import seller_identities
+from quotapace.plans import anomalies as A
+from quotapace.plans import estimates as E
+from quotapace.plans import forecast as FC
+from quotapace.plans import formatting as FMT
+from quotapace.plans import history as H
+from quotapace.plans import refresh as RF
 from quotapace.plans.params import ReportParams
 from quotapace.session import work_path
+from quotapace.sources.schemas import CLEAN_SALES_COLUMNS
 from quotapace.sources.tables import Tables
 
 FACT_KINDS = ("signups", "activations", "cancellations")
@@ -263,3 +274,322 @@ def seller_first_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count(F.lit(1)).alias("rows"))
             .select("seller", "channel", F.col("_f.row_id").alias("first_row_id"),
                     "_f.region", "_f.coordinator", "rows"))
+
+
+# Data quality and coverage -------------------------------------------------
+
+def _raws(spark: SparkSession, data_dir: str, kinds=FACT_KINDS) -> dict[str, DataFrame]:
+    t = Tables(spark, data_dir)
+    return {k: t.__getattr__(k) for k in kinds}
+
+
+def _clean(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """Clean rows of one kind, one per row_id."""
+    return distinct_rows(clean_fact_rows(spark, data_dir, kind))
+
+
+def quarantined_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the quarantine of undated fact rows of all three exports; return it."""
+    path = work_path(spark, "quarantine", "all_facts")
+    Q.quarantined_rows(_raws(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def deduplicate_reexports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-ups with re-exported copies removed, keeping each sale's first delivery."""
+    return Q.deduplicate_reexports(Tables(spark, data_dir).signups)
+
+
+def date_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: repeats, undated, unparsed, keyless and bad-volume rows."""
+    return Q.file_quality(_raws(spark, data_dir))
+
+
+def key_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw spellings behind each cleaned sign-up key."""
+    return Q.key_spellings(Tables(spark, data_dir).signups)
+
+
+def split_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned keys that still split one place or person by Unicode form or inner no-break spaces."""
+    return Q.split_keys(Tables(spark, data_dir).signups)
+
+
+def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeats and re-exported copies per fact table."""
+    return Q.duplicate_counts(_raws(spark, data_dir))
+
+
+def late_rows_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that arrived after their cycle had closed, per source and cycle."""
+    return Q.late_rows({k: _clean(spark, data_dir, k) for k in FACT_KINDS})
+
+
+def _kind_pairs(spark: SparkSession, data_dir: str):
+    t = Tables(spark, data_dir)
+    return [("signup", _clean(spark, data_dir, "signups"), clean_targets(t.signup_targets)),
+            ("activation", _clean(spark, data_dir, "activations"),
+             clean_targets(t.activation_targets))]
+
+
+def unmatched_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact keys with no target row, which the city reports drop."""
+    out = None
+    for kind, facts, targets in _kind_pairs(spark, data_dir):
+        f = C.unmatched_actuals(facts, targets).select(F.lit(kind).alias("kind"), "*")
+        out = f if out is None else out.unionByName(f)
+    return out
+
+
+def targets_without_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Target rows whose key never occurs in the facts."""
+    out = None
+    for kind, facts, targets in _kind_pairs(spark, data_dir):
+        f = C.targets_without_actuals(facts, targets).select(F.lit(kind).alias("kind"), "*")
+        out = f if out is None else out.unionByName(f)
+    return out
+
+
+def duplicate_target_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Target keys carried by several sheet rows."""
+    t = Tables(spark, data_dir)
+    out = None
+    for kind, sheet in (("signup", t.signup_targets), ("activation", t.activation_targets)):
+        f = C.duplicate_target_keys(sheet, clean_targets(sheet)).select(
+            F.lit(kind).alias("kind"), "*")
+        out = f if out is None else out.unionByName(f)
+    return out
+
+
+def cancel_limit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities with cancellations and no ceiling, or a ceiling and no cancellations."""
+    return C.cancel_limit_coverage(_clean(spark, data_dir, "cancellations"),
+                                   clean_limits(Tables(spark, data_dir).cancel_limits))
+
+
+def coordinator_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities whose sign-ups name several coordinators within one cycle."""
+    return C.coordinator_changes(_clean(spark, data_dir, "signups"))
+
+
+# Periods -------------------------------------------------------------------
+
+def report_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default report window and containing cycle for every preview request date."""
+    return P.report_periods(Tables(spark, data_dir).calendar_previews)
+
+
+def cycle_business_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business days of every cycle found in the sign-ups (no Sundays, no holidays)."""
+    cycles = (clean_fact_rows(spark, data_dir, "signups")
+              .where(F.col("cycle_start").isNotNull()).select("cycle_start").distinct())
+    return P.cycle_business_days(cycles)
+
+
+# History -------------------------------------------------------------------
+
+def city_cycle_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.city_cycle_history(_clean(spark, data_dir, "signups"),
+                                _clean(spark, data_dir, "activations"))
+
+
+def cycle_attainment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.cycle_attainment_history(_clean(spark, data_dir, "signups"),
+                                      clean_targets(Tables(spark, data_dir).signup_targets))
+
+
+def net_adds_by_city_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.net_adds_by_city_cycle(_clean(spark, data_dir, "activations"),
+                                    _clean(spark, data_dir, "cancellations"))
+
+
+def cycle_over_cycle_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.cycle_over_cycle_growth(_clean(spark, data_dir, "signups"))
+
+
+def coordinator_rollup(spark: SparkSession, data_dir: str, params: ReportParams | None = None,
+                       **kw) -> DataFrame:
+    p = _params(params, **kw)
+    start, end = p.window_period()
+    return H.coordinator_rollup(_clean(spark, data_dir, "signups"), start, end)
+
+
+def seller_ranking_per_cycle(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    return H.seller_ranking_per_cycle(_clean(spark, data_dir, "signups"), top)
+
+
+def pacing_curve_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.pacing_curve_daily(_clean(spark, data_dir, "signups"))
+
+
+def cycle_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.cycle_close_restatement(_clean(spark, data_dir, "signups"))
+
+
+def as_of_load_report(spark: SparkSession, data_dir: str,
+                      loaded_by: dt.datetime = dt.datetime(2025, 6, 10),
+                      params: ReportParams | None = None, **kw) -> DataFrame:
+    """The sign-ups by city report as it read when only rows loaded by ``loaded_by`` existed."""
+    p = _params(params, **kw)
+    t = Tables(spark, data_dir)
+    raw = t.signups.where(F.col("loaded_at") <= F.lit(loaded_by).cast("timestamp_ntz"))
+    return R.city_report(clean_sales(raw), clean_targets(t.signup_targets),
+                         _day_counts(spark, data_dir, p.as_of), p)
+
+
+def seller_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.seller_channel_mix(_clean(spark, data_dir, "signups"))
+
+
+def coordinator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.coordinator_scorecard(_clean(spark, data_dir, "signups"),
+                                   clean_targets(Tables(spark, data_dir).signup_targets))
+
+
+def revenue_percentiles_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.revenue_percentiles_by_channel(_clean(spark, data_dir, "signups"))
+
+
+# Estimates, sampling, anomalies, forecast, identities ----------------------
+
+def approx_distinct_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.approx_distinct_sellers(_clean(spark, data_dir, "signups"))
+
+
+def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.approx_revenue_quantiles(_clean(spark, data_dir, "signups"))
+
+
+def approx_heavy_hitter_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.heavy_hitter_cities(_clean(spark, data_dir, "signups"))
+
+
+def sample_rows_for_audit(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """A seeded 1-in-100 sample (at least one row) of every sign-up export file."""
+    raw = Tables(spark, data_dir).signups
+    return E.sample_per_file(raw.dropDuplicates(["row_id"]), seed=seed)
+
+
+def daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.daily_anomalies(_clean(spark, data_dir, "signups"))
+
+
+def forecast_cycle_end(spark: SparkSession, data_dir: str,
+                       test_cycle: dt.date = FC.DEFAULT_TEST_CYCLE) -> DataFrame:
+    return FC.forecast_cycle_end(_clean(spark, data_dir, "signups"), test_cycle)
+
+
+def seller_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stable seller identities across spellings, accents and pasted name lists."""
+    t = Tables(spark, data_dir)
+    return seller_identities({"signups": t.signups, "activations": t.activations})
+
+
+# Display, export and scheduled runs ----------------------------------------
+
+def format_city_report(spark: SparkSession, data_dir: str, params: ReportParams | None = None,
+                       **kw) -> DataFrame:
+    return FMT.format_city_rows(signups_by_city(spark, data_dir, params, **kw))
+
+
+def format_report_totals(spark: SparkSession, data_dir: str, params: ReportParams | None = None,
+                         **kw) -> DataFrame:
+    return FMT.format_totals(signups_by_city_totals(spark, data_dir, params, **kw))
+
+
+def export_city_report_json(spark: SparkSession, data_dir: str,
+                            params: ReportParams | None = None, **kw) -> DataFrame:
+    """Write the sign-ups by city report as JSON lines; return the written records."""
+    p = _params(params, **kw)
+    path = work_path(spark, "exports", "signups_by_city", p.as_of.isoformat())
+    return FMT.export_json_records(signups_by_city(spark, data_dir, p), path)
+
+
+def _daily_reports(spark: SparkSession, data_dir: str, as_of: dt.date) -> dict:
+    p = ReportParams(as_of=as_of)
+    return {
+        "signups_by_city": lambda: signups_by_city(spark, data_dir, p),
+        "signups_by_city_totals": lambda: signups_by_city_totals(spark, data_dir, p),
+        "signups_by_seller": lambda: signups_by_seller(spark, data_dir, p),
+        "signups_by_seller_totals": lambda: signups_by_seller_totals(spark, data_dir, p),
+        "activations_by_city": lambda: activations_by_city(spark, data_dir, p),
+        "activations_by_city_totals": lambda: activations_by_city_totals(spark, data_dir, p),
+        "activations_by_seller": lambda: activations_by_seller(spark, data_dir, p),
+        "activations_by_seller_totals": lambda: activations_by_seller_totals(spark, data_dir, p),
+        "cancellations_by_city": lambda: cancellations_by_city(spark, data_dir, p),
+        "cancellations_totals": lambda: cancellations_totals(spark, data_dir, p),
+        "daily_signups_by_channel": lambda: daily_signups_by_channel(spark, data_dir, as_of),
+        "signups_facets": lambda: signups_facets(spark, data_dir),
+        "activations_facets": lambda: activations_facets(spark, data_dir),
+        "cancellation_facets": lambda: cancellation_facets(spark, data_dir),
+        "daily_facets": lambda: daily_facets(spark, data_dir),
+    }
+
+
+def daily_report_refresh(spark: SparkSession, data_dir: str,
+                         as_of: dt.date = ReportParams().as_of, resume: bool = False) -> DataFrame:
+    """Compute and write every pacing report for ``as_of``; return rows written per report.
+
+    Reports go to ``reports/as_of=<date>/<report>`` below the shared folder.
+    A rerun replaces them; ``resume=True`` finishes only the reports a
+    stopped run left unwritten.
+    """
+    root = work_path(spark, "reports", f"as_of={as_of.isoformat()}")
+    counts = RF.write_reports(spark, _daily_reports(spark, data_dir, as_of), root, resume=resume)
+    return spark.createDataFrame(counts, "report STRING, rows BIGINT")
+
+
+def _load_rounds(spark: SparkSession, raws: list[DataFrame], rounds: int) -> list[dt.datetime]:
+    """Upper load-time bounds splitting the loads into ``rounds`` consecutive groups."""
+    loads = raws[0].select("loaded_at")
+    for r in raws[1:]:
+        loads = loads.unionByName(r.select("loaded_at"))
+    lo, hi = loads.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    if lo is None:
+        return []
+    step = (hi - lo) / rounds
+    return [lo + step * (i + 1) for i in range(rounds - 1)] + [hi]
+
+
+def merge_signups_by_row_id(spark: SparkSession, data_dir: str, rounds: int = 4) -> DataFrame:
+    """Upsert loads into the clean sign-up table in load-time order; return the table.
+
+    Loads are applied in ``rounds`` consecutive groups (a group's merge keeps
+    each row id's latest load, which is what applying its loads one by one
+    gives), then the last group is applied once more: a reload changes nothing.
+    """
+    raw = Tables(spark, data_dir).signups
+    path = work_path(spark, "merged", "signups")
+    bounds = _load_rounds(spark, [raw], rounds)
+    lower = None
+    for upper in bounds + bounds[-1:]:
+        batch = raw.where(F.col("loaded_at") <= F.lit(upper).cast("timestamp_ntz"))
+        if lower is not None and upper != lower:
+            batch = batch.where(F.col("loaded_at") > F.lit(lower).cast("timestamp_ntz"))
+        RF.upsert_rows(spark, path, clean_sales(batch), CLEAN_SALES_COLUMNS)
+        if upper != lower:
+            lower = upper
+    return spark.read.parquet(path).select(*CLEAN_SALES_COLUMNS)
+
+
+def incremental_city_cycle_refresh(spark: SparkSession, data_dir: str, rounds: int = 4) -> DataFrame:
+    """Keep the city-cycle history current load by load, rewriting only touched cycles."""
+    t = Tables(spark, data_dir)
+    path = work_path(spark, "history", "city_cycle")
+    bounds = _load_rounds(spark, [t.signups, t.activations], rounds)
+    lower = None
+    for upper in bounds + bounds[-1:]:
+        up = F.lit(upper).cast("timestamp_ntz")
+        loaded = {k: clean_sales(t.__getattr__(k).where(F.col("loaded_at") <= up))
+                  for k in ("signups", "activations")}
+        new = [df.where(F.col("loaded_at") > F.lit(lower).cast("timestamp_ntz"))
+               if lower is not None and upper != lower else df for df in loaded.values()]
+        cycles = RF.touched_cycles(new[0].select("cycle_start").unionByName(
+            new[1].select("cycle_start")))
+        RF.refresh_history_cycles(spark, path, distinct_rows(loaded["signups"]),
+                                  distinct_rows(loaded["activations"]), cycles)
+        if upper != lower:
+            lower = upper
+    return spark.read.parquet(path).select(
+        "city", "channel", "cycle_start", "signups", "activations", "revenue", "sellers",
+        "activation_rate")

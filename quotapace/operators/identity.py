@@ -24,19 +24,17 @@ from quotapace.functions.text import strip_ws
 LIST_SEPARATORS = r"\s*[/;|]\s*"
 
 
-def _match_key(name: str | None) -> str | None:
-    if name is None:
-        return None
-    decomposed = unicodedata.normalize("NFKD", name)
-    bare = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    key = " ".join(bare.casefold().split())
-    return key or None
-
-
 def _match_key_udf():
     def match_key(names: pd.Series) -> pd.Series:
         """Accent-free, case-folded, space-collapsed key (one Arrow batch at a time)."""
-        return names.map(_match_key)
+        def key(name):
+            if name is None:
+                return None
+            bare = "".join(ch for ch in unicodedata.normalize("NFKD", name)
+                           if not unicodedata.combining(ch))
+            return " ".join(bare.casefold().split()) or None
+
+        return names.map(key)
 
     return F.pandas_udf(match_key, StringType())
 
