@@ -6,28 +6,55 @@ silently changing column types, and lets the Parquet reader prune columns.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DateType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
-SALES_EXPORT = StructType.fromDDL(
+_TYPES: dict[str, DataType] = {
+    "BIGINT": LongType(), "STRING": StringType(), "DOUBLE": DoubleType(), "DATE": DateType(),
+    "BOOLEAN": BooleanType(), "TIMESTAMP_NTZ": TimestampNTZType(),
+    "ARRAY<STRING>": ArrayType(StringType()),
+}
+
+
+def schema(ddl: str) -> StructType:
+    """A StructType from 'name TYPE, ...' with the simple types used here (no session needed)."""
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.strip().split(None, 1)
+        fields.append(StructField(name, _TYPES[type_name.strip().upper()], True))
+    return StructType(fields)
+
+
+SALES_EXPORT = schema(
     "row_id BIGINT, source_file STRING, loaded_at TIMESTAMP_NTZ, event_date STRING, "
     "city STRING, channel STRING, region STRING, coordinator STRING, seller STRING, "
     "revenue DOUBLE, volume STRING")
 
-CANCELLATION_EXPORT = StructType.fromDDL(
+CANCELLATION_EXPORT = schema(
     "row_id BIGINT, source_file STRING, loaded_at TIMESTAMP_NTZ, event_date STRING, "
     "city STRING, region STRING, coordinator STRING, volume DOUBLE")
 
-TARGET_SHEET = StructType.fromDDL(
+TARGET_SHEET = schema(
     "row_id BIGINT, city STRING, channel STRING, region STRING, coordinator STRING, target DOUBLE")
 
-CEILING_SHEET = StructType.fromDDL(
+CEILING_SHEET = schema(
     "row_id BIGINT, city STRING, region STRING, coordinator STRING, target DOUBLE")
 
-CALENDARS = StructType.fromDDL(
+CALENDARS = schema(
     "calendar_id BIGINT, saved_at TIMESTAMP_NTZ, start_date DATE, end_date DATE, "
     "skip_sundays BOOLEAN, holiday_flag BOOLEAN, holidays STRING")
 
-CALENDAR_PREVIEWS = StructType.fromDDL(
+CALENDAR_PREVIEWS = schema(
     "preview_id BIGINT, requested_at TIMESTAMP_NTZ, start_text STRING, end_text STRING, "
     "skip_sundays_text STRING, holiday_flag_text STRING, holidays STRING")
 

@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 from quotapace.functions.dates import cycle_start, parse_event_ts
 from quotapace.functions.numbers import nan_to_null, numeric_text
 from quotapace.functions.text import clean_key
+from quotapace.sources.schemas import schema
 
 #: Columns a sales workbook must carry (after trimming and lower-casing headers).
 SALES_WORKBOOK_COLUMNS = ["event_date", "city", "channel", "region", "coordinator", "seller",
@@ -143,7 +144,7 @@ def _as_number(v) -> float | None:
 
 def workbook_schema(required: list[str]) -> StructType:
     fields = ", ".join(f"{c} {'DOUBLE' if c in NUMERIC_COLUMNS else 'STRING'}" for c in required)
-    return StructType.fromDDL(f"source_file STRING, row_number BIGINT, {fields}")
+    return schema(f"source_file STRING, row_number BIGINT, {fields}")
 
 
 def _decoder(required: list[str]):
