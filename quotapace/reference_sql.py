@@ -441,3 +441,343 @@ FROM ch CROSS JOIN days LEFT JOIN per ON per.channel = ch.channel AND per.day =
 UNION ALL
 SELECT 'Total Realizado', days.day, coalesce(tot.actual, 0) FROM days LEFT JOIN tot USING (day)
 """
+
+_ALIAS = "CASE WHEN channel = 'EXTERNO' THEN 'PAP' ELSE channel END"
+
+#: Clean activation rows, one per row_id.
+INGEST_ACTIVATIONS_SQL = _PREFIX + "SELECT * FROM clean_activations"
+
+#: Both target sheets, cleaned and aliased.
+LOAD_TARGETS_SQL = _PREFIX + """
+SELECT 'signup' AS kind, row_id, city, channel, region, coordinator, target FROM signup_goals
+UNION ALL
+SELECT 'activation', row_id, city, channel, region, coordinator, target FROM activation_goals
+"""
+
+#: Activation city report filter choices, from facts and targets.
+ACTIVATIONS_FACETS_SQL = _PREFIX + f"""
+SELECT DISTINCT dimension, value FROM (
+  SELECT 'region' AS dimension, region AS value FROM clean_activations
+  UNION ALL SELECT 'coordinator', coordinator FROM clean_activations
+  UNION ALL SELECT 'channel', {_ALIAS} FROM clean_activations
+  UNION ALL SELECT 'region', region FROM activation_goals
+  UNION ALL SELECT 'coordinator', coordinator FROM activation_goals
+  UNION ALL SELECT 'channel', channel FROM activation_goals)
+"""
+
+#: Seller report filter choices per fact table.
+SELLER_REPORT_FACETS_SQL = _PREFIX + f"""
+SELECT DISTINCT source, dimension, value FROM (
+  SELECT 'signups' AS source, 'region' AS dimension, region AS value FROM clean_signups
+  UNION ALL SELECT 'signups', 'coordinator', coordinator FROM clean_signups
+  UNION ALL SELECT 'signups', 'channel', {_ALIAS} FROM clean_signups
+  UNION ALL SELECT 'activations', 'region', region FROM clean_activations
+  UNION ALL SELECT 'activations', 'coordinator', coordinator FROM clean_activations
+  UNION ALL SELECT 'activations', 'channel', {_ALIAS} FROM clean_activations)
+"""
+
+#: Daily matrix filter choices: lower-case keys of dated sign-ups.
+DAILY_FACETS_SQL = _PREFIX + """
+SELECT DISTINCT dimension, value FROM (
+  SELECT 'region' AS dimension, replace(lower(region), chr(160), ' ') AS value FROM clean_signups
+  WHERE event_ts IS NOT NULL
+  UNION ALL SELECT 'coordinator', replace(lower(coordinator), chr(160), ' ') FROM clean_signups
+  WHERE event_ts IS NOT NULL
+  UNION ALL SELECT 'channel', replace(lower(channel), chr(160), ' ') FROM clean_signups
+  WHERE event_ts IS NOT NULL)
+"""
+
+#: First exported row's region and coordinator per cleaned seller and channel.
+SELLER_FIRST_ATTRIBUTES_SQL = _PREFIX + f"""
+SELECT {_key('seller')} AS seller, {_ALIAS} AS channel, min(row_id) AS first_row_id,
+       arg_min(region, row_id) AS region, arg_min(coordinator, row_id) AS coordinator,
+       count(*) AS rows
+FROM clean_signups GROUP BY 1, 2
+"""
+
+#: Fact keys with no target row, per kind.
+UNMATCHED_ACTUALS_SQL = _PREFIX + f""",
+k AS (SELECT 'signup' AS kind, city, {_ALIAS} AS channel, region, coordinator, revenue
+      FROM clean_signups
+      UNION ALL SELECT 'activation', city, {_ALIAS}, region, coordinator, revenue
+      FROM clean_activations),
+g AS (SELECT 'signup' AS kind, city, channel, region, coordinator FROM signup_goals
+      UNION ALL SELECT 'activation', city, channel, region, coordinator FROM activation_goals)
+SELECT kind, city, channel, region, coordinator, count(*) AS rows,
+       coalesce(sum(revenue), 0) AS revenue
+FROM k WHERE NOT EXISTS (SELECT 1 FROM g WHERE g.kind = k.kind AND g.city = k.city
+                         AND g.channel = k.channel AND g.region = k.region
+                         AND g.coordinator = k.coordinator)
+GROUP BY ALL
+"""
+
+#: Target rows whose key never occurs in the facts.
+TARGETS_WITHOUT_ACTUALS_SQL = _PREFIX + f""",
+k AS (SELECT DISTINCT 'signup' AS kind, city, {_ALIAS} AS channel, region, coordinator
+      FROM clean_signups
+      UNION SELECT DISTINCT 'activation', city, {_ALIAS}, region, coordinator FROM clean_activations),
+g AS (SELECT 'signup' AS kind, * FROM signup_goals
+      UNION ALL SELECT 'activation', * FROM activation_goals)
+SELECT kind, city, channel, region, coordinator, row_id, target FROM g
+WHERE NOT EXISTS (SELECT 1 FROM k WHERE g.kind = k.kind AND g.city = k.city
+                  AND g.channel = k.channel AND g.region = k.region
+                  AND g.coordinator = k.coordinator)
+"""
+
+#: Target keys carried by several sheet rows, per kind.
+DUPLICATE_TARGET_KEYS_SQL = _PREFIX + f""",
+g AS (SELECT 'signup' AS kind, s.*, upper({_trim('t.channel')}) AS raw_channel
+      FROM signup_goals s JOIN signup_targets t USING (row_id)
+      UNION ALL
+      SELECT 'activation', s.*, upper({_trim('t.channel')})
+      FROM activation_goals s JOIN activation_targets t USING (row_id))
+SELECT kind, city, channel, region, coordinator, count(*) AS rows,
+       list_sort(list(row_id)) AS row_ids, sum(target) AS target_sum,
+       bool_or(raw_channel = 'EXTERNO') AND bool_or(raw_channel = 'PAP') AS raw_channels
+FROM g GROUP BY ALL HAVING count(*) >= 2
+"""
+
+#: Cities with cancellations and no ceiling, or a ceiling and no cancellations.
+CANCEL_LIMIT_COVERAGE_SQL = _PREFIX + f""",
+l AS (SELECT {_key('city')} AS city, coalesce(sum(target), 0) AS cancel_limit
+      FROM cancel_limits GROUP BY 1),
+c AS (SELECT city, coalesce(sum(volume), 0) AS volume FROM clean_cancellations GROUP BY city)
+SELECT coalesce(l.city, c.city) AS city, l.city IS NOT NULL AS has_limit,
+       c.city IS NOT NULL AS has_cancellations, l.cancel_limit, coalesce(c.volume, 0) AS volume
+FROM l FULL OUTER JOIN c ON l.city = c.city
+"""
+
+#: Business days of every cycle found in the sign-ups (no Sundays, no holidays).
+CYCLE_BUSINESS_DAYS_SQL = _PREFIX + """,
+c AS (SELECT DISTINCT cycle_start FROM clean_signups WHERE cycle_start IS NOT NULL),
+d AS (SELECT cycle_start, CAST(cycle_start + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) AS cycle_end
+      FROM c)
+SELECT cycle_start, cycle_end,
+       len(list_filter(generate_series(CAST(cycle_start AS TIMESTAMP), CAST(cycle_end AS TIMESTAMP),
+                                       INTERVAL 1 DAY), lambda x: dayofweek(x) <> 0)) AS total_days,
+       len(list_filter(generate_series(CAST(cycle_start AS TIMESTAMP), CAST(cycle_end AS TIMESTAMP),
+                                       INTERVAL 1 DAY), lambda x: dayofweek(x) = 0)) AS sundays
+FROM d
+"""
+
+#: One row per calendar and business day.
+BUSINESS_DAY_TABLE_SQL = _PREFIX + """,
+x AS (SELECT calendar_id, CAST(saved_at AS DATE) AS s, unnest(days) AS day,
+             unnest(range(1, len(days) + 1)) AS ordinal FROM calendar_days)
+SELECT calendar_id, day, day < s AS elapsed, ordinal FROM x
+"""
+
+#: The calendar saved last.
+LATEST_CALENDAR_SQL = """
+SELECT calendar_id, saved_at, start_date, end_date, skip_sundays, holiday_flag, holidays
+FROM calendars ORDER BY calendar_id DESC LIMIT 1
+"""
+
+#: Final attainment of every sign-up target row in every cycle of the facts.
+CYCLE_ATTAINMENT_HISTORY_SQL = _PREFIX + f""",
+c AS (SELECT DISTINCT cycle_start FROM clean_signups WHERE cycle_start IS NOT NULL),
+a AS (SELECT city, {_ALIAS} AS channel, region, coordinator, cycle_start, count(*) AS n
+      FROM clean_signups WHERE cycle_start IS NOT NULL GROUP BY ALL),
+r AS (SELECT g.row_id AS target_row_id, c.cycle_start, g.target, coalesce(a.n, 0) AS actual
+      FROM signup_goals g CROSS JOIN c
+      LEFT JOIN a ON a.city = g.city AND a.channel = g.channel AND a.region = g.region
+                 AND a.coordinator = g.coordinator AND a.cycle_start = c.cycle_start),
+p AS (SELECT *, actual / CASE WHEN target = 0 THEN 1 ELSE target END * 100 AS attainment_pct FROM r)
+SELECT target_row_id, cycle_start, target, actual, attainment_pct,
+       CASE WHEN attainment_pct < 80 THEN 'red' WHEN attainment_pct < 100 THEN 'yellow'
+            ELSE 'none' END AS alert
+FROM p
+"""
+
+#: Sign-ups per city and cycle, every cycle between the first and last, with growth.
+CYCLE_OVER_CYCLE_GROWTH_SQL = _PREFIX + """,
+n AS (SELECT city, cycle_start, count(*) AS s FROM clean_signups WHERE cycle_start IS NOT NULL
+      GROUP BY ALL),
+b AS (SELECT min(cycle_start) AS lo, max(cycle_start) AS hi FROM n),
+m AS (SELECT CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP),
+                                         INTERVAL 1 MONTH)) AS DATE) AS cycle_start FROM b),
+g AS (SELECT c.city, m.cycle_start, coalesce(n.s, 0) AS signups
+      FROM (SELECT DISTINCT city FROM n) c CROSS JOIN m
+      LEFT JOIN n ON n.city = c.city AND n.cycle_start = m.cycle_start),
+w AS (SELECT *, lag(signups) OVER (PARTITION BY city ORDER BY cycle_start) AS previous FROM g)
+SELECT city, cycle_start, signups, previous, signups - previous AS change,
+       CASE WHEN previous > 0 THEN (signups - previous) / previous * 100 END AS growth_pct
+FROM w
+"""
+
+#: Sign-ups and revenue rolled up from city to coordinator, region and grand total.
+COORDINATOR_ROLLUP_SQL = _PREFIX + """,
+f AS (SELECT * FROM clean_signups
+      WHERE event_ts BETWEEN TIMESTAMP '2025-05-25 00:00:00' AND TIMESTAMP '2025-06-24 00:00:00')
+SELECT 3 AS level, region, coordinator, city, count(*) AS rows, coalesce(sum(revenue), 0) AS revenue
+FROM f GROUP BY region, coordinator, city
+UNION ALL SELECT 2, region, coordinator, NULL, count(*), coalesce(sum(revenue), 0) FROM f
+GROUP BY region, coordinator
+UNION ALL SELECT 1, region, NULL, NULL, count(*), coalesce(sum(revenue), 0) FROM f GROUP BY region
+UNION ALL SELECT 0, NULL, NULL, NULL, count(*), coalesce(sum(revenue), 0) FROM f
+"""
+
+#: Top ten sellers by sign-ups per cycle and channel, ties sharing a rank.
+SELLER_RANKING_PER_CYCLE_SQL = _PREFIX + f""",
+c AS (SELECT cycle_start, {_ALIAS} AS channel, {_key('seller')} AS seller, count(*) AS signups
+      FROM clean_signups WHERE cycle_start IS NOT NULL AND {_key('seller')} <> 'NAN' GROUP BY ALL),
+r AS (SELECT *, rank() OVER (PARTITION BY cycle_start, channel ORDER BY signups DESC) AS rank FROM c)
+SELECT cycle_start, channel, seller, signups, rank FROM r WHERE rank <= 10
+"""
+
+#: Each seller's channel spread with the main channel.
+SELLER_CHANNEL_MIX_SQL = _PREFIX + f""",
+c AS (SELECT {_key('seller')} AS seller, {_ALIAS} AS channel, count(*) AS n FROM clean_signups
+      WHERE {_key('seller')} <> 'NAN' GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY seller ORDER BY n DESC, channel) AS k,
+             sum(n) OVER (PARTITION BY seller) AS total,
+             count(*) OVER (PARTITION BY seller) AS channels FROM c)
+SELECT seller, total AS signups, channels, channel AS main_channel, n / total AS main_share
+FROM r WHERE k = 1
+"""
+
+#: Sign-ups per coordinator and cycle against the sum of that coordinator's targets.
+COORDINATOR_SCORECARD_SQL = _PREFIX + """,
+c AS (SELECT DISTINCT cycle_start FROM clean_signups WHERE cycle_start IS NOT NULL),
+t AS (SELECT coordinator, sum(target) AS target FROM signup_goals GROUP BY coordinator),
+k AS (SELECT coordinator FROM t UNION
+      SELECT coordinator FROM clean_signups WHERE cycle_start IS NOT NULL),
+a AS (SELECT coordinator, cycle_start, count(*) AS n FROM clean_signups
+      WHERE cycle_start IS NOT NULL GROUP BY ALL),
+r AS (SELECT k.coordinator, c.cycle_start, coalesce(t.target, 0) AS target,
+             coalesce(a.n, 0) AS actual
+      FROM k CROSS JOIN c LEFT JOIN t ON t.coordinator = k.coordinator
+      LEFT JOIN a ON a.coordinator = k.coordinator AND a.cycle_start = c.cycle_start),
+p AS (SELECT *, actual / CASE WHEN target = 0 THEN 1 ELSE target END * 100 AS attainment_pct FROM r)
+SELECT coordinator, cycle_start, target, actual, attainment_pct,
+       CASE WHEN attainment_pct < 80 THEN 'red' WHEN attainment_pct < 100 THEN 'yellow'
+            ELSE 'none' END AS alert
+FROM p
+"""
+
+#: Cumulative sign-ups and run-rate projection of each city on each business day of its cycles.
+PACING_CURVE_DAILY_SQL = _PREFIX + """,
+s AS (SELECT city, cycle_start, CAST(event_ts AS DATE) AS day FROM clean_signups
+      WHERE cycle_start IS NOT NULL),
+k AS (SELECT DISTINCT city, cycle_start FROM s),
+d AS (SELECT city, cycle_start,
+             CAST(unnest(generate_series(CAST(cycle_start AS TIMESTAMP),
+                  CAST(cycle_start + INTERVAL 1 MONTH - INTERVAL 1 DAY AS TIMESTAMP),
+                  INTERVAL 1 DAY)) AS DATE) AS day FROM k),
+b AS (SELECT * FROM d WHERE dayofweek(day) <> 0),
+t AS (SELECT city, cycle_start, count(*) AS total FROM b GROUP BY ALL),
+x AS (SELECT b.city, b.cycle_start, b.day,
+             (SELECT count(*) FROM s WHERE s.city = b.city AND s.cycle_start = b.cycle_start
+              AND s.day <= b.day) AS cumulative,
+             row_number() OVER (PARTITION BY b.city, b.cycle_start ORDER BY b.day) AS elapsed
+      FROM b)
+SELECT x.city, x.cycle_start, x.day, x.cumulative, x.elapsed, t.total,
+       x.cumulative / x.elapsed * t.total AS projection
+FROM x JOIN t USING (city, cycle_start)
+"""
+
+#: Undated fact rows of all three exports, with the reason.
+QUARANTINED_FACT_ROWS_SQL = f"""
+WITH u AS (SELECT 'signups' AS source, row_id, source_file, event_date FROM signups
+           UNION ALL SELECT 'activations', row_id, source_file, event_date FROM activations
+           UNION ALL SELECT 'cancellations', row_id, source_file, event_date FROM cancellations)
+SELECT DISTINCT source, row_id, source_file, event_date,
+       CASE WHEN event_date IS NULL OR {_trim('event_date')} = '' THEN 'missing'
+            WHEN regexp_full_match({_trim('event_date')}, '{_DM}')
+              OR regexp_full_match({_trim('event_date')}, '{_ISO}') THEN 'impossible'
+            ELSE 'unreadable' END AS reason
+FROM u WHERE ({_event_ts('event_date')}) IS NULL
+"""
+
+#: The sign-ups by city report over rows loaded by 2025-06-10 00:00.
+AS_OF_LOAD_REPORT_SQL = _city_report("clean_signups", "signup_goals", "count(*)").replace(
+    "FROM (SELECT DISTINCT ON (row_id) * FROM signups)",
+    "FROM (SELECT DISTINCT ON (row_id) * FROM signups "
+    "WHERE loaded_at <= TIMESTAMP '2025-06-10 00:00:00')", 1)
+
+#: Sign-ups with re-exported copies removed, keeping each sale's first delivery.
+DEDUPLICATE_REEXPORTS_SQL = """
+WITH d AS (SELECT DISTINCT ON (row_id) * FROM signups),
+r AS (SELECT *, row_number() OVER (PARTITION BY event_date, city, channel, region, coordinator,
+                                   seller, revenue, volume ORDER BY loaded_at, row_id) AS k,
+             count(*) OVER (PARTITION BY event_date, city, channel, region, coordinator,
+                            seller, revenue, volume) AS copies
+      FROM d)
+SELECT row_id, source_file, loaded_at, event_date, city, channel, region, coordinator, seller,
+       revenue, volume, copies FROM r WHERE k = 1
+"""
+
+#: Per export file: repeats, undated, unparsed, keyless and bad-volume rows.
+DATE_QUALITY_BY_FILE_SQL = f"""
+WITH raw AS (
+  SELECT 'signups' AS source, row_id, source_file, event_date,
+         city IS NULL OR channel IS NULL OR region IS NULL OR coordinator IS NULL AS null_key,
+         volume IS NOT NULL AND ({_numeric('volume')}) IS NULL AS bad_volume FROM signups
+  UNION ALL
+  SELECT 'activations', row_id, source_file, event_date,
+         city IS NULL OR channel IS NULL OR region IS NULL OR coordinator IS NULL,
+         volume IS NOT NULL AND ({_numeric('volume')}) IS NULL FROM activations
+  UNION ALL
+  SELECT 'cancellations', row_id, source_file, event_date,
+         city IS NULL OR region IS NULL OR coordinator IS NULL,
+         volume IS NOT NULL AND isnan(volume) FROM cancellations),
+n AS (SELECT source, source_file, count(*) AS rows FROM raw GROUP BY ALL),
+d AS (SELECT DISTINCT ON (source, row_id) * FROM raw),
+q AS (SELECT source, source_file, count(*) AS distinct_rows,
+             count(*) FILTER (WHERE event_date IS NULL OR {_trim('event_date')} = '') AS missing_dates,
+             count(*) FILTER (WHERE NOT (event_date IS NULL OR {_trim('event_date')} = '')
+                              AND ({_event_ts('event_date')}) IS NULL) AS unparsed_dates,
+             count(*) FILTER (WHERE null_key) AS null_keys,
+             count(*) FILTER (WHERE bad_volume) AS bad_volume
+      FROM d GROUP BY ALL)
+SELECT source, source_file, rows, distinct_rows, missing_dates, unparsed_dates, null_keys,
+       bad_volume FROM n JOIN q USING (source, source_file)
+"""
+
+#: Raw spellings behind each cleaned sign-up key.
+KEY_SPELLING_AUDIT_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (row_id) * FROM signups),
+u AS (SELECT 'city' AS dimension, city AS raw_value FROM d
+      UNION ALL SELECT 'channel', channel FROM d
+      UNION ALL SELECT 'region', region FROM d
+      UNION ALL SELECT 'coordinator', coordinator FROM d),
+c AS (SELECT dimension, raw_value, {_key('raw_value')} AS clean_value, count(*) AS rows
+      FROM u GROUP BY ALL)
+SELECT dimension, raw_value, clean_value, rows,
+       count(*) OVER (PARTITION BY dimension, clean_value) AS spellings
+FROM c
+"""
+
+#: Cancelled units per ceiling city: the totals line.
+CANCELLATIONS_TOTALS_SQL = f"""
+WITH rep AS ({CANCELLATIONS_BY_CITY_SQL}),
+s AS (SELECT sum(cancel_limit) AS lim, sum(actual) AS ac, sum(projection) AS pr FROM rep),
+dc AS ({_PREFIX} SELECT E, T FROM day_counts)
+SELECT CAST(trunc(coalesce(lim, 0)) AS BIGINT) AS cancel_limit,
+       CAST(trunc(coalesce(ac, 0)) AS BIGINT) AS actual,
+       CASE WHEN E > 0 THEN CAST(trunc(coalesce(ac, 0) * T / E) AS BIGINT) END AS projection,
+       CASE WHEN E > 0 THEN (CASE WHEN coalesce(lim, 0) > 0 THEN coalesce(pr, 0) / lim ELSE 0 END)
+            * 100 END AS attainment_pct
+FROM s, dc
+"""
+
+
+def _seller_totals(report_sql: str, goal: float) -> str:
+    return f"""
+WITH rep AS ({report_sql}),
+s AS (SELECT count(*) AS n, sum(actual) AS ac, sum(projection) AS pr, sum(revenue) AS rv FROM rep),
+dc AS ({_PREFIX} SELECT E, T FROM day_counts)
+SELECT CAST(trunc(n * {goal}) AS BIGINT) AS target, CAST(coalesce(ac, 0) AS BIGINT) AS actual,
+       CASE WHEN E > 0 THEN CAST(trunc(coalesce(ac, 0) * T / E) AS BIGINT) END AS projection,
+       CASE WHEN E > 0 THEN (CASE WHEN n > 0 THEN coalesce(pr, 0) / (n * {goal}) ELSE 0 END) * 100
+       END AS attainment_pct,
+       CASE WHEN coalesce(ac, 0) > 0 THEN rv / ac ELSE 0 END AS avg_ticket,
+       CASE WHEN n > 0 THEN ac / n ELSE 0 END AS productivity
+FROM s, dc
+"""
+
+
+#: Totals line of the sign-ups by seller report.
+SIGNUPS_BY_SELLER_TOTALS_SQL = _seller_totals(SIGNUPS_BY_SELLER_SQL, 25.0)
+#: Totals line of the activations by seller report.
+ACTIVATIONS_BY_SELLER_TOTALS_SQL = _seller_totals(ACTIVATIONS_BY_SELLER_SQL, 22.0)

@@ -34,6 +34,34 @@ CASES = {
     "revenue_percentiles_by_channel": SQL.REVENUE_PERCENTILES_BY_CHANNEL_SQL,
     "duplicate_rows_report": SQL.DUPLICATE_ROWS_REPORT_SQL,
     "daily_signups_by_channel": SQL.DAILY_SIGNUPS_BY_CHANNEL_SQL,
+    "ingest_activations": SQL.INGEST_ACTIVATIONS_SQL,
+    "load_targets": SQL.LOAD_TARGETS_SQL,
+    "activations_facets": SQL.ACTIVATIONS_FACETS_SQL,
+    "seller_report_facets": SQL.SELLER_REPORT_FACETS_SQL,
+    "daily_facets": SQL.DAILY_FACETS_SQL,
+    "seller_first_attributes": SQL.SELLER_FIRST_ATTRIBUTES_SQL,
+    "unmatched_actuals": SQL.UNMATCHED_ACTUALS_SQL,
+    "targets_without_actuals": SQL.TARGETS_WITHOUT_ACTUALS_SQL,
+    "duplicate_target_keys": SQL.DUPLICATE_TARGET_KEYS_SQL,
+    "cancel_limit_coverage": SQL.CANCEL_LIMIT_COVERAGE_SQL,
+    "cycle_business_days": SQL.CYCLE_BUSINESS_DAYS_SQL,
+    "business_day_table": SQL.BUSINESS_DAY_TABLE_SQL,
+    "latest_calendar": SQL.LATEST_CALENDAR_SQL,
+    "cycle_attainment_history": SQL.CYCLE_ATTAINMENT_HISTORY_SQL,
+    "cycle_over_cycle_growth": SQL.CYCLE_OVER_CYCLE_GROWTH_SQL,
+    "coordinator_rollup": SQL.COORDINATOR_ROLLUP_SQL,
+    "seller_ranking_per_cycle": SQL.SELLER_RANKING_PER_CYCLE_SQL,
+    "seller_channel_mix": SQL.SELLER_CHANNEL_MIX_SQL,
+    "coordinator_scorecard": SQL.COORDINATOR_SCORECARD_SQL,
+    "pacing_curve_daily": SQL.PACING_CURVE_DAILY_SQL,
+    "quarantined_fact_rows": SQL.QUARANTINED_FACT_ROWS_SQL,
+    "as_of_load_report": SQL.AS_OF_LOAD_REPORT_SQL,
+    "deduplicate_reexports": SQL.DEDUPLICATE_REEXPORTS_SQL,
+    "date_quality_by_file": SQL.DATE_QUALITY_BY_FILE_SQL,
+    "key_spelling_audit": SQL.KEY_SPELLING_AUDIT_SQL,
+    "cancellations_totals": SQL.CANCELLATIONS_TOTALS_SQL,
+    "signups_by_seller_totals": SQL.SIGNUPS_BY_SELLER_TOTALS_SQL,
+    "activations_by_seller_totals": SQL.ACTIVATIONS_BY_SELLER_TOTALS_SQL,
 }
 
 
