@@ -1,9 +1,9 @@
 """Dates, sales cycles and holiday lists as Spark column expressions.
 
 A sales cycle runs from the 25th of one month to the 24th of the next. All
-parsing is done with regular expressions and ``try_make_timestamp_ntz`` so an
-impossible date (31/02/2025) becomes null instead of failing the job, and
-nothing leaves the JVM.
+parsing is done with regular expressions and ``try_cast``, so an impossible
+date (31/02/2025) becomes null instead of failing the job, and nothing
+leaves the JVM.
 """
 
 from __future__ import annotations
@@ -24,20 +24,21 @@ _TIME = r"(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?"
 DAY_FIRST_SHAPE = r"^(\d{1,2})/(\d{1,2})/(\d{4})" + _TIME + "$"
 #: ISO text: yyyy-M-d with an optional ' H:mm' or ' H:mm:ss'.
 ISO_SHAPE = r"^(\d{4})-(\d{1,2})-(\d{1,2})" + _TIME + "$"
+#: Day-first text rewritten to ISO order, the time of day carried along.
+_DAY_FIRST_TO_ISO = (r"^(\d{1,2})/(\d{1,2})/(\d{4})((?: \d{1,2}:\d{2}(?::\d{2})?)?)$", "$3-$2-$1$4")
+#: ISO timestamp text Spark can cast; year 0000 has no calendar date.
+_ISO_TIMESTAMP = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}(?: \d{1,2}:\d{2}(?::\d{2})?)?$"
 #: A holiday token: d/M/yyyy only.
 HOLIDAY_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4}$"
 #: A request date: yyyy-M-d only.
 ISO_DATE_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2}$"
+_ISO_DATE = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}$"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _int(parts: Column, i: int) -> Column:
-    return F.get(parts, i).cast("int")
-
-
 def parse_event_ts(c) -> Column:
     """Parse an export's event date text into TIMESTAMP_NTZ.
 
@@ -45,18 +46,13 @@ def parse_event_ts(c) -> Column:
     year), optionally followed by one space and H:mm or H:mm:ss, after
     trimming Unicode white space. Anything else, and impossible dates or
     times, give null.
+
+    Built as one chain with no conditional branch (trim, rewrite day-first
+    text to ISO order, keep only ISO-shaped text, cast), so Spark evaluates
+    each step once per row and shares it with every use of the result.
     """
-    s = strip_ws(_col(c))
-    parts = F.regexp_extract_all(s, F.lit(r"(\d+)"), 1)
-    day_first = s.rlike(DAY_FIRST_SHAPE)
-    iso = s.rlike(ISO_SHAPE)
-    year = F.when(day_first, _int(parts, 2)).otherwise(_int(parts, 0))
-    day = F.when(day_first, _int(parts, 0)).otherwise(_int(parts, 2))
-    hour = F.coalesce(_int(parts, 3), F.lit(0))
-    minute = F.coalesce(_int(parts, 4), F.lit(0))
-    second = F.coalesce(_int(parts, 5), F.lit(0))
-    ts = F.try_make_timestamp_ntz(year, _int(parts, 1), day, hour, minute, second)
-    return F.when(day_first | iso, ts)
+    iso = F.regexp_replace(strip_ws(_col(c)), _DAY_FIRST_TO_ISO[0], _DAY_FIRST_TO_ISO[1])
+    return F.regexp_extract(iso, _ISO_TIMESTAMP, 0).try_cast("timestamp_ntz")
 
 
 def date_shape_ok(c) -> Column:
@@ -66,21 +62,18 @@ def date_shape_ok(c) -> Column:
 
 
 def parse_day_first_date(c) -> Column:
-    """A d/M/yyyy token (already trimmed) as DATE; null if malformed or impossible."""
-    s = _col(c)
-    parts = F.regexp_extract_all(s, F.lit(r"(\d+)"), 1)
-    d = F.to_date(F.try_make_timestamp_ntz(_int(parts, 2), _int(parts, 1), _int(parts, 0),
-                                           F.lit(0), F.lit(0), F.lit(0)))
-    return F.when(s.rlike(HOLIDAY_SHAPE), d)
+    """A d/M/yyyy token (already trimmed) as DATE; null if malformed or impossible.
+
+    The rewrite to ISO order marks its output with '#', so text that was
+    already ISO (or anything else) cannot pass the final shape check.
+    """
+    iso = F.regexp_replace(_col(c), r"^(\d{1,2})/(\d{1,2})/(\d{4})$", "#$3-$2-$1")
+    return F.regexp_extract(iso, r"^#((?!0000)\d{4}-\d{1,2}-\d{1,2})$", 1).try_cast("date")
 
 
 def parse_iso_date(c) -> Column:
     """Exactly yyyy-M-d text (no padding) as DATE; null if malformed or impossible."""
-    s = _col(c)
-    parts = F.regexp_extract_all(s, F.lit(r"(\d+)"), 1)
-    d = F.to_date(F.try_make_timestamp_ntz(_int(parts, 0), _int(parts, 1), _int(parts, 2),
-                                           F.lit(0), F.lit(0), F.lit(0)))
-    return F.when(s.rlike(ISO_DATE_SHAPE), d)
+    return F.regexp_extract(_col(c), _ISO_DATE, 0).try_cast("date")
 
 
 def cycle_start(day) -> Column:

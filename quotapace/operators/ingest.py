@@ -65,9 +65,20 @@ def clean_cancellations(raw: DataFrame, keep_unparsed: bool = False) -> DataFram
     return raw.select(*cols)
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """One row per ``row_id``: rows equal in ``row_id`` are copies of one export row."""
-    return df.dropDuplicates(["row_id"])
+def distinct_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``row_id``, keeping ``columns`` (default: all).
+
+    Rows equal in ``row_id`` are copies of one export row, so a plain
+    ``distinct`` over the kept columns (which include ``row_id``) removes
+    the copies. Unlike ``dropDuplicates(["row_id"])``, which needs a
+    sort-based aggregate to carry the other text columns along, it runs as
+    a hash aggregate with map-side combining, and projecting first keeps
+    the shuffle to the columns a job reads.
+    """
+    if columns is not None:
+        keep = ["row_id"] + [c for c in columns if c != "row_id"]
+        df = df.select(*keep)
+    return df.distinct()
 
 
 def clean_facts(raw: DataFrame, kind: str) -> DataFrame:

@@ -28,7 +28,8 @@ def daily_facts(facts: DataFrame, deduplicate: bool = True) -> DataFrame:
     """
     f = facts.where(F.col("event_ts").isNotNull())
     if deduplicate:
-        f = distinct_rows(f)
+        f = distinct_rows(f, ["event_ts", "cycle_start", "city", "channel", "region",
+                              "coordinator", "volume_num"])
     return f.select(
         "row_id", "event_ts", "cycle_start",
         clean_key_lower("city").alias("city"),

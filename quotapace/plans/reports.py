@@ -69,13 +69,14 @@ def _flag_below_average(rows: DataFrame) -> DataFrame:
             .drop("_mean"))
 
 
-def report_facts(facts: DataFrame, params: ReportParams, period: tuple, *,
+def report_facts(facts: DataFrame, params: ReportParams, period: tuple, columns: list[str], *,
                  alias_channel: bool = True, clean_seller: bool = False,
                  deduplicate: bool = True) -> DataFrame:
     """Facts of a report: channel alias, period and selection filters, one row per row_id.
 
     ``facts`` are clean rows (``clean_sales``); filtering before the
-    de-duplication keeps the ``row_id`` shuffle to the rows of the period.
+    de-duplication keeps the shuffle to the rows of the period, and only
+    ``columns`` (plus ``row_id``) travel through it.
     """
     f = facts
     if alias_channel and "channel" in f.columns:
@@ -84,7 +85,7 @@ def report_facts(facts: DataFrame, params: ReportParams, period: tuple, *,
         f = f.withColumn("seller", clean_key("seller"))
     selections = _SELECTIONS if "channel" in f.columns else _CANCEL_SELECTIONS
     f = f.where(period_predicate(*period) & selection_predicate(params, selections))
-    return distinct_rows(f) if deduplicate else f
+    return distinct_rows(f, columns) if deduplicate else f.select("row_id", *columns)
 
 
 def city_report(facts: DataFrame, targets: DataFrame, day_counts: DataFrame,
@@ -97,7 +98,8 @@ def city_report(facts: DataFrame, targets: DataFrame, day_counts: DataFrame,
     present. Facts with no target row vanish; repeated target keys repeat
     their actuals, as the sheets are read.
     """
-    f = report_facts(facts, params, params.window_period(), deduplicate=deduplicate)
+    f = report_facts(facts, params, params.window_period(),
+                     [*KEY_COLUMNS, "seller", "revenue", "volume"], deduplicate=deduplicate)
     actual = F.count("volume") if count_volume else F.count(F.lit(1))
     agg = f.groupBy(*KEY_COLUMNS).agg(
         actual.alias("actual"),
@@ -152,7 +154,8 @@ def seller_report(facts: DataFrame, day_counts: DataFrame, params: ReportParams
     Region and coordinator are those of the group's first exported row
     (smallest ``row_id``), found with ``min_by`` inside the same aggregate.
     """
-    f = report_facts(facts, params, params.window_period(), clean_seller=True,
+    f = report_facts(facts, params, params.window_period(),
+                     ["seller", "channel", "region", "coordinator", "revenue"], clean_seller=True,
                      deduplicate=deduplicate)
     rows = (f.groupBy("seller", "channel")
             .agg(F.count(F.lit(1)).alias("actual"),
@@ -206,8 +209,8 @@ def cancellation_report(facts: DataFrame, limits_sheet: DataFrame, day_counts: D
               .where(selection_predicate(params, _CANCEL_SELECTIONS))
               .groupBy("city")
               .agg(F.coalesce(F.sum("target"), F.lit(0.0)).alias("cancel_limit")))
-    f = report_facts(facts, params, params.cycle_period(), alias_channel=False,
-                     deduplicate=deduplicate)
+    f = report_facts(facts, params, params.cycle_period(), ["city", "volume"],
+                     alias_channel=False, deduplicate=deduplicate)
     actual = f.groupBy("city").agg(F.sum("volume").alias("actual"))
     rows = (limits.join(actual, "city", "left")
             .select("city", "cancel_limit", F.coalesce("actual", F.lit(0.0)).alias("actual")))

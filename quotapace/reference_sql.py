@@ -28,10 +28,11 @@ def _ts_from(s: str, pattern: str, y: int, m: int, d: int) -> str:
     def g(i: int) -> str:
         return f"regexp_extract({s}, '^{pattern}$', {i})"
 
-    return (f"try_cast({g(y)} || '-' || lpad({g(m)}, 2, '0') || '-' || lpad({g(d)}, 2, '0') || ' ' "
+    return (f"CASE WHEN {g(y)} <> '0000' THEN "
+            f"try_cast({g(y)} || '-' || lpad({g(m)}, 2, '0') || '-' || lpad({g(d)}, 2, '0') || ' ' "
             f"|| lpad(coalesce(nullif({g(4)}, ''), '0'), 2, '0') || ':' "
             f"|| coalesce(nullif({g(5)}, ''), '00') || ':' || coalesce(nullif({g(6)}, ''), '00') "
-            f"AS TIMESTAMP)")
+            f"AS TIMESTAMP) END")
 
 
 def _event_ts(x: str) -> str:
@@ -49,8 +50,8 @@ def _dmy_date(t: str) -> str:
     def g(i: int) -> str:
         return f"regexp_extract({t}, '^{p}$', {i})"
 
-    return (f"CASE WHEN regexp_full_match({t}, '{p}') THEN try_cast({g(3)} || '-' || "
-            f"lpad({g(2)}, 2, '0') || '-' || lpad({g(1)}, 2, '0') AS DATE) END")
+    return (f"CASE WHEN regexp_full_match({t}, '{p}') AND {g(3)} <> '0000' THEN try_cast({g(3)} "
+            f"|| '-' || lpad({g(2)}, 2, '0') || '-' || lpad({g(1)}, 2, '0') AS DATE) END")
 
 
 def _iso_date(t: str) -> str:
@@ -58,8 +59,8 @@ def _iso_date(t: str) -> str:
     def g(i: int) -> str:
         return f"regexp_extract({t}, '^{p}$', {i})"
 
-    return (f"CASE WHEN regexp_full_match({t}, '{p}') THEN try_cast({g(1)} || '-' || "
-            f"lpad({g(2)}, 2, '0') || '-' || lpad({g(3)}, 2, '0') AS DATE) END")
+    return (f"CASE WHEN regexp_full_match({t}, '{p}') AND {g(1)} <> '0000' THEN try_cast({g(1)} "
+            f"|| '-' || lpad({g(2)}, 2, '0') || '-' || lpad({g(3)}, 2, '0') AS DATE) END")
 
 
 def _tokens(x: str) -> str:
