@@ -1,8 +1,8 @@
 """Key cleaning and display text as Spark column expressions.
 
 The exports are typed by hand: keys come in mixed case, padded with spaces,
-tabs or no-break spaces. ``trim`` only removes ASCII spaces, so the cleaning
-uses a Unicode-aware regular expression instead.
+tabs or no-break spaces. Plain ``trim`` only removes ASCII spaces, so the
+cleaning trims the whole Unicode White_Space set instead.
 """
 
 from __future__ import annotations
@@ -12,9 +12,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Leading or trailing Unicode white space (Java's ``(?U)`` makes ``\s`` match
-#: every White_Space code point, no-break space included).
-EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
+#: The Unicode White_Space characters: tab, line feed, vertical tab, form
+#: feed, carriage return, space, next line, no-break space, ogham space mark,
+#: en quad through hair space, line and paragraph separators, narrow
+#: no-break space, medium mathematical space and ideographic space.
+UNICODE_WHITESPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+                      + "".join(chr(c) for c in range(0x2000, 0x200B))
+                      + "\u2028\u2029\u202f\u205f\u3000")
 
 #: Missing cells are read as this text before cleaning, so they group and
 #: join like any other value ('NAN' after upper-casing).
@@ -32,8 +36,12 @@ def _col(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove Unicode white space at both ends."""
-    return F.regexp_replace(_col(c), EDGE_WHITESPACE, "")
+    """Remove Unicode white space at both ends.
+
+    ``trim`` with an explicit character set is a plain scan from each end,
+    far cheaper per row than a Unicode-aware regular expression.
+    """
+    return F.trim(_col(c), F.lit(UNICODE_WHITESPACE))
 
 
 def clean_key(c) -> Column:
