@@ -66,6 +66,8 @@ def _uniform(seed: int):
 def sample_per_file(distinct_raw: DataFrame, seed: int = 0, per: int = 100) -> DataFrame:
     """Exactly k = max(1, round(n / per)) rows of each source file, uniformly without replacement.
 
+    ``round`` is half to even, as in Python.
+
     Rows are ranked by a seeded hash u in [0, 1). Per file, a histogram of u
     over ``SAMPLE_BUCKETS`` buckets finds the bucket where the k-th smallest
     falls: rows in lower buckets are all kept, and only that boundary bucket
@@ -76,7 +78,8 @@ def sample_per_file(distinct_raw: DataFrame, seed: int = 0, per: int = 100) -> D
         .withColumn("_b", F.floor(F.col("_u") * SAMPLE_BUCKETS).cast("int"))
     hist = df.groupBy("source_file", "_b").agg(F.count(F.lit(1)).alias("_c"))
     n = hist.groupBy("source_file").agg(F.sum("_c").alias("_n"))
-    k = F.greatest(F.lit(1), F.round(F.col("_n") / per, 0).cast("long"))
+    # n / per rounded half to even (2.5 -> 2, 3.5 -> 4), at least one row.
+    k = F.greatest(F.lit(1), F.bround(F.col("_n") / per, 0).cast("long"))
     w = Window.partitionBy("source_file").orderBy("_b") \
         .rowsBetween(Window.unboundedPreceding, -1)
     cut = (hist.join(n, "source_file")
