@@ -283,9 +283,12 @@ def _raws(spark: SparkSession, data_dir: str, kinds=FACT_KINDS) -> dict[str, Dat
     return {k: t.__getattr__(k) for k in kinds}
 
 
-def _clean(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """Clean rows of one kind, one per row_id."""
-    return distinct_rows(clean_fact_rows(spark, data_dir, kind))
+def _clean(spark: SparkSession, data_dir: str, kind: str, *columns: str) -> DataFrame:
+    """Clean rows of one kind, one per row_id, with only ``columns`` (default: all).
+
+    Naming the columns a job reads keeps the de-duplication shuffle narrow.
+    """
+    return distinct_rows(clean_fact_rows(spark, data_dir, kind), list(columns) or None)
 
 
 def quarantined_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,13 +325,15 @@ def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_rows_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that arrived after their cycle had closed, per source and cycle."""
-    return Q.late_rows({k: _clean(spark, data_dir, k) for k in FACT_KINDS})
+    return Q.late_rows({k: _clean(spark, data_dir, k, "cycle_start", "loaded_at", "event_ts")
+                        for k in FACT_KINDS})
 
 
 def _kind_pairs(spark: SparkSession, data_dir: str):
     t = Tables(spark, data_dir)
-    return [("signup", _clean(spark, data_dir, "signups"), clean_targets(t.signup_targets)),
-            ("activation", _clean(spark, data_dir, "activations"),
+    cols = ("city", "channel", "region", "coordinator", "revenue")
+    return [("signup", _clean(spark, data_dir, "signups", *cols), clean_targets(t.signup_targets)),
+            ("activation", _clean(spark, data_dir, "activations", *cols),
              clean_targets(t.activation_targets))]
 
 
@@ -363,13 +368,14 @@ def duplicate_target_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cancel_limit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities with cancellations and no ceiling, or a ceiling and no cancellations."""
-    return C.cancel_limit_coverage(_clean(spark, data_dir, "cancellations"),
+    return C.cancel_limit_coverage(_clean(spark, data_dir, "cancellations", "city", "volume"),
                                    clean_limits(Tables(spark, data_dir).cancel_limits))
 
 
 def coordinator_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities whose sign-ups name several coordinators within one cycle."""
-    return C.coordinator_changes(_clean(spark, data_dir, "signups"))
+    return C.coordinator_changes(
+        _clean(spark, data_dir, "signups", "city", "cycle_start", "coordinator"))
 
 
 # Periods -------------------------------------------------------------------
@@ -389,41 +395,48 @@ def cycle_business_days(spark: SparkSession, data_dir: str) -> DataFrame:
 # History -------------------------------------------------------------------
 
 def city_cycle_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.city_cycle_history(_clean(spark, data_dir, "signups"),
-                                _clean(spark, data_dir, "activations"))
+    return H.city_cycle_history(
+        _clean(spark, data_dir, "signups", "city", "channel", "cycle_start", "revenue", "seller"),
+        _clean(spark, data_dir, "activations", "city", "channel", "cycle_start"))
 
 
 def cycle_attainment_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.cycle_attainment_history(_clean(spark, data_dir, "signups"),
+    return H.cycle_attainment_history(_clean(spark, data_dir, "signups", "city", "channel",
+                                             "region", "coordinator", "cycle_start"),
                                       clean_targets(Tables(spark, data_dir).signup_targets))
 
 
 def net_adds_by_city_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.net_adds_by_city_cycle(_clean(spark, data_dir, "activations"),
-                                    _clean(spark, data_dir, "cancellations"))
+    return H.net_adds_by_city_cycle(
+        _clean(spark, data_dir, "activations", "city", "cycle_start"),
+        _clean(spark, data_dir, "cancellations", "city", "cycle_start", "volume"))
 
 
 def cycle_over_cycle_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.cycle_over_cycle_growth(_clean(spark, data_dir, "signups"))
+    return H.cycle_over_cycle_growth(_clean(spark, data_dir, "signups", "city", "cycle_start"))
 
 
 def coordinator_rollup(spark: SparkSession, data_dir: str, params: ReportParams | None = None,
                        **kw) -> DataFrame:
     p = _params(params, **kw)
     start, end = p.window_period()
-    return H.coordinator_rollup(_clean(spark, data_dir, "signups"), start, end)
+    return H.coordinator_rollup(
+        _clean(spark, data_dir, "signups", "region", "coordinator", "city", "revenue", "event_ts",
+               "cycle_start"), start, end)
 
 
 def seller_ranking_per_cycle(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    return H.seller_ranking_per_cycle(_clean(spark, data_dir, "signups"), top)
+    return H.seller_ranking_per_cycle(
+        _clean(spark, data_dir, "signups", "cycle_start", "channel", "seller"), top)
 
 
 def pacing_curve_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.pacing_curve_daily(_clean(spark, data_dir, "signups"))
+    return H.pacing_curve_daily(_clean(spark, data_dir, "signups", "city", "cycle_start", "event_ts"))
 
 
 def cycle_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.cycle_close_restatement(_clean(spark, data_dir, "signups"))
+    return H.cycle_close_restatement(
+        _clean(spark, data_dir, "signups", "city", "cycle_start", "loaded_at"))
 
 
 def as_of_load_report(spark: SparkSession, data_dir: str,
@@ -438,30 +451,33 @@ def as_of_load_report(spark: SparkSession, data_dir: str,
 
 
 def seller_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.seller_channel_mix(_clean(spark, data_dir, "signups"))
+    return H.seller_channel_mix(_clean(spark, data_dir, "signups", "seller", "channel"))
 
 
 def coordinator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.coordinator_scorecard(_clean(spark, data_dir, "signups"),
+    return H.coordinator_scorecard(_clean(spark, data_dir, "signups", "coordinator", "cycle_start"),
                                    clean_targets(Tables(spark, data_dir).signup_targets))
 
 
 def revenue_percentiles_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.revenue_percentiles_by_channel(_clean(spark, data_dir, "signups"))
+    return H.revenue_percentiles_by_channel(
+        _clean(spark, data_dir, "signups", "channel", "cycle_start", "revenue"))
 
 
 # Estimates, sampling, anomalies, forecast, identities ----------------------
 
 def approx_distinct_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.approx_distinct_sellers(_clean(spark, data_dir, "signups"))
+    return E.approx_distinct_sellers(
+        _clean(spark, data_dir, "signups", "city", "cycle_start", "seller"))
 
 
 def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.approx_revenue_quantiles(_clean(spark, data_dir, "signups"))
+    return E.approx_revenue_quantiles(
+        _clean(spark, data_dir, "signups", "channel", "cycle_start", "revenue"))
 
 
 def approx_heavy_hitter_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.heavy_hitter_cities(_clean(spark, data_dir, "signups"))
+    return E.heavy_hitter_cities(_clean(spark, data_dir, "signups", "city"))
 
 
 def sample_rows_for_audit(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -471,12 +487,13 @@ def sample_rows_for_audit(spark: SparkSession, data_dir: str, seed: int = 0) ->
 
 
 def daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.daily_anomalies(_clean(spark, data_dir, "signups"))
+    return A.daily_anomalies(_clean(spark, data_dir, "signups", "city", "event_ts"))
 
 
 def forecast_cycle_end(spark: SparkSession, data_dir: str,
                        test_cycle: dt.date = FC.DEFAULT_TEST_CYCLE) -> DataFrame:
-    return FC.forecast_cycle_end(_clean(spark, data_dir, "signups"), test_cycle)
+    return FC.forecast_cycle_end(
+        _clean(spark, data_dir, "signups", "city", "cycle_start", "event_ts"), test_cycle)
 
 
 def seller_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
