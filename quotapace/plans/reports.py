@@ -98,8 +98,8 @@ def city_report(facts: DataFrame, targets: DataFrame, day_counts: DataFrame,
     present. Facts with no target row vanish; repeated target keys repeat
     their actuals, as the sheets are read.
     """
-    f = report_facts(facts, params, params.window_period(),
-                     [*KEY_COLUMNS, "seller", "revenue", "volume"], deduplicate=deduplicate)
+    needed = [*KEY_COLUMNS, "seller", "revenue"] + (["volume"] if count_volume else [])
+    f = report_facts(facts, params, params.window_period(), needed, deduplicate=deduplicate)
     actual = F.count("volume") if count_volume else F.count(F.lit(1))
     agg = f.groupBy(*KEY_COLUMNS).agg(
         actual.alias("actual"),
