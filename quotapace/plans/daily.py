@@ -87,3 +87,23 @@ def pivot_days(daily: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
                              else F.date_format("day", "yyyy-MM-dd"))
             .groupBy("channel").pivot("_label", labels).agg(F.sum("actual")))
     return wide.fillna(0.0)
+
+
+def sort_daily(daily: DataFrame) -> DataFrame:
+    """Display order: channels by lower-case name, the total line last, days ascending."""
+    return daily.orderBy((F.col("channel") == DAILY_TOTAL_LABEL).cast("int"),
+                         F.lower("channel"), "day")
+
+
+def day_value_maps(daily: DataFrame) -> DataFrame:
+    """One row per channel with a map from dd/MM day label to value (the display lookup)."""
+    return daily.groupBy("channel").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.date_format("day", "dd/MM"), F.col("actual"))))
+        .alias("by_day"))
+
+
+def lookup_day(values, label, default=""):
+    """A day's value from a channel's map, or ``default`` when the day is not in it."""
+    m = F.col(values) if isinstance(values, str) else values
+    key = F.lit(label) if isinstance(label, str) else label
+    return F.coalesce(F.try_element_at(m, key).cast("string"), F.lit(default))

@@ -237,3 +237,18 @@ def cancellation_totals(rows: DataFrame, day_counts: DataFrame) -> DataFrame:
         M.truncate_to_long(M.projection(actual, "_E", "_T")).alias("projection"),
         F.when(F.col("_E") > 0, M.ratio_or_zero(F.coalesce("_proj", F.lit(0.0)), limit) * 100.0)
         .alias("attainment_pct"))
+
+
+def sort_sellers(rows: DataFrame) -> DataFrame:
+    """Seller report display order: projection descending, then seller and channel for ties."""
+    return rows.orderBy(F.col("projection").desc_nulls_last(), "seller", "channel")
+
+
+def sort_city_rows(rows: DataFrame) -> DataFrame:
+    """City report display order: the target sheet's row order."""
+    return rows.orderBy("target_row_id")
+
+
+def sort_cancellations(rows: DataFrame) -> DataFrame:
+    """Cancellation report display order: by city."""
+    return rows.orderBy("city")

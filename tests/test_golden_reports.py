@@ -213,3 +213,28 @@ def test_duplicate_target_key_repeats_actuals(frames, spark):
     recife = [r for r in rows if r.city == "RECIFE"]
     assert sorted(r.target_row_id for r in recife) == [1, 5]
     assert all(r.actual == 3 for r in recife)
+
+
+def test_daily_pivot_sort_and_lookup(frames):
+    from quotapace.plans.daily import day_value_maps, lookup_day, pivot_days, sort_daily
+
+    daily = daily_by_channel(frames["sales"], as_of=AS_OF)
+    wide = {r.channel: r for r in pivot_days(daily, dt.date(2025, 5, 25), dt.date(2025, 6, 24)).collect()}
+    assert wide["Loja"]["04/06"] == 3.0 and wide["Total Realizado"]["24/06"] == 2.0
+    assert len(wide["Pap"]) == 1 + 31
+    order = [r.channel for r in sort_daily(daily).collect()]
+    assert order[0] == "Externo" and order[-1] == "Total Realizado"
+    maps = day_value_maps(daily).select(
+        "channel", lookup_day("by_day", "03/06").alias("v"),
+        lookup_day("by_day", "01/01", "-").alias("missing")).collect()
+    got = {r.channel: (r.v, r.missing) for r in maps}
+    assert got["Loja"] == ("2.0", "-")
+
+
+def test_display_orders(frames):
+    rows = R.seller_report(frames["sales"], frames["days"], ReportParams(as_of=AS_OF))
+    ordered = R.sort_sellers(rows).collect()
+    assert [r.projection for r in ordered] == sorted((r.projection for r in ordered), reverse=True)
+    cities = R.sort_city_rows(R.city_report(frames["sales"], frames["targets"], frames["days"],
+                                            ReportParams(as_of=AS_OF))).collect()
+    assert [r.target_row_id for r in cities] == [1, 2, 3, 4]
