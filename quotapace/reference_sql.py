@@ -13,7 +13,7 @@ from __future__ import annotations
 _WS = r"[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _DM = r"(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?"
 _ISO = r"(\d{4})-(\d{1,2})-(\d{1,2})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?"
-_AS_OF = "DATE '2025-06-10'"
+_DEFAULT_AS_OF = "2025-06-10"
 
 
 def _trim(x: str) -> str:
@@ -108,7 +108,10 @@ def _sales_clean(table: str) -> str:
         rev=_nan_null("revenue"), vol=_numeric("volume"), t=table)
 
 
-_PREFIX = f"""
+def _prefix(as_of: str = _DEFAULT_AS_OF) -> str:
+    """Clean views of every raw table, and the day counts in force on ``as_of``."""
+    a = f"DATE '{as_of}'"
+    return f"""
 WITH
 clean_signups AS ({_sales_clean('signups')}),
 clean_activations AS ({_sales_clean('activations')}),
@@ -135,21 +138,26 @@ calendar_days AS (
 day_counts AS (
   SELECT c.calendar_id,
          CASE WHEN c.calendar_id IS NULL THEN 1
-              ELSE len(list_filter(c.days, lambda d: d < {_AS_OF})) END AS E,
+              ELSE len(list_filter(c.days, lambda d: d < {a})) END AS E,
          CASE WHEN c.calendar_id IS NULL THEN 2 ELSE len(c.days) END AS T
   FROM (SELECT 1 AS one) o
-  LEFT JOIN (SELECT * FROM calendar_days WHERE CAST(saved_at AS DATE) <= {_AS_OF}
+  LEFT JOIN (SELECT * FROM calendar_days WHERE CAST(saved_at AS DATE) <= {a}
              ORDER BY calendar_id DESC LIMIT 1) c ON TRUE)
 """
 
 
-def _city_report(facts: str, goals: str, actual: str) -> str:
-    return _PREFIX + f""",
+_PREFIX = _prefix()
+
+
+def city_report_sql(facts: str, goals: str, actual: str, as_of: str = _DEFAULT_AS_OF,
+                    start: str = "2025-05-25", end: str = "2025-06-24") -> str:
+    """A city report over ``facts`` and ``goals`` for a reference date and period."""
+    return _prefix(as_of) + f""",
 f AS (
   SELECT city, CASE WHEN channel = 'EXTERNO' THEN 'PAP' ELSE channel END AS channel,
          region, coordinator, seller, revenue, volume
   FROM {facts}
-  WHERE event_ts BETWEEN TIMESTAMP '2025-05-25 00:00:00' AND TIMESTAMP '2025-06-24 00:00:00'),
+  WHERE event_ts BETWEEN TIMESTAMP '{start} 00:00:00' AND TIMESTAMP '{end} 00:00:00'),
 agg AS (
   SELECT city, channel, region, coordinator, {actual} AS actual,
          coalesce(sum(revenue), 0) AS revenue, count(DISTINCT seller) AS sellers
@@ -175,12 +183,13 @@ FROM p
 """
 
 
-def _city_totals(report_sql: str) -> str:
+def city_totals_sql(report_sql: str, as_of: str = _DEFAULT_AS_OF) -> str:
+    """The totals line over a city report statement."""
     return f"""
 WITH rep AS ({report_sql}),
 s AS (SELECT sum(target) AS tg, sum(actual) AS ac, sum(projection) AS pr, sum(revenue) AS rv,
              sum(sellers) AS sl FROM rep),
-dc AS ({_PREFIX} SELECT E, T FROM day_counts)
+dc AS ({_prefix(as_of)} SELECT E, T FROM day_counts)
 SELECT CAST(trunc(coalesce(tg, 0)) AS BIGINT) AS target, CAST(coalesce(ac, 0) AS BIGINT) AS actual,
        CASE WHEN E > 0 THEN CAST(trunc(coalesce(ac, 0) * T / E) AS BIGINT) END AS projection,
        CASE WHEN E > 0 THEN (CASE WHEN coalesce(tg, 0) > 0 THEN coalesce(pr, 0) / tg ELSE 0 END) * 100
@@ -192,23 +201,25 @@ FROM s, dc
 
 
 #: Sign-ups per target row with projection, ratios and bands.
-SIGNUPS_BY_CITY_SQL = _city_report("clean_signups", "signup_goals", "count(*)")
+SIGNUPS_BY_CITY_SQL = city_report_sql("clean_signups", "signup_goals", "count(*)")
 #: Activations per target row, counting rows with a volume.
-ACTIVATIONS_BY_CITY_SQL = _city_report("clean_activations", "activation_goals", "count(volume)")
+ACTIVATIONS_BY_CITY_SQL = city_report_sql("clean_activations", "activation_goals", "count(volume)")
 #: Totals line of the sign-ups by city report.
-SIGNUPS_BY_CITY_TOTALS_SQL = _city_totals(SIGNUPS_BY_CITY_SQL)
+SIGNUPS_BY_CITY_TOTALS_SQL = city_totals_sql(SIGNUPS_BY_CITY_SQL)
 #: Totals line of the activations by city report.
-ACTIVATIONS_BY_CITY_TOTALS_SQL = _city_totals(ACTIVATIONS_BY_CITY_SQL)
+ACTIVATIONS_BY_CITY_TOTALS_SQL = city_totals_sql(ACTIVATIONS_BY_CITY_SQL)
 
 
-def _seller_report(facts: str, goal: float) -> str:
-    return _PREFIX + f""",
+def seller_report_sql(facts: str, goal: float, as_of: str = _DEFAULT_AS_OF,
+                      start: str = "2025-05-25", end: str = "2025-06-24") -> str:
+    """A seller report over ``facts`` against a fixed goal, for a reference date and period."""
+    return _prefix(as_of) + f""",
 f AS (
   SELECT row_id, {_key('seller')} AS seller,
          CASE WHEN channel = 'EXTERNO' THEN 'PAP' ELSE channel END AS channel,
          region, coordinator, revenue
   FROM {facts}
-  WHERE event_ts BETWEEN TIMESTAMP '2025-05-25 00:00:00' AND TIMESTAMP '2025-06-24 00:00:00'),
+  WHERE event_ts BETWEEN TIMESTAMP '{start} 00:00:00' AND TIMESTAMP '{end} 00:00:00'),
 g AS (
   SELECT seller, channel, arg_min(region, row_id) AS region,
          arg_min(coordinator, row_id) AS coordinator, count(*) AS actual,
@@ -230,16 +241,18 @@ FROM p
 
 
 #: Sign-ups per cleaned seller and channel against the fixed goal of 25.
-SIGNUPS_BY_SELLER_SQL = _seller_report("clean_signups", 25.0)
+SIGNUPS_BY_SELLER_SQL = seller_report_sql("clean_signups", 25.0)
 #: Activations per cleaned seller and channel against the fixed goal of 22.
-ACTIVATIONS_BY_SELLER_SQL = _seller_report("clean_activations", 22.0)
+ACTIVATIONS_BY_SELLER_SQL = seller_report_sql("clean_activations", 22.0)
 
-#: Cancelled units per ceiling city in the cycle containing the reference date.
-CANCELLATIONS_BY_CITY_SQL = _PREFIX + f""",
+def cancellations_sql(as_of: str = _DEFAULT_AS_OF, start: str = "2025-05-25",
+                      end: str = "2025-06-24") -> str:
+    """Cancelled units per ceiling city for a reference date and period."""
+    return _prefix(as_of) + f""",
 lim AS (SELECT {_key('city')} AS city, coalesce(sum(target), 0) AS cancel_limit
         FROM cancel_limits GROUP BY 1),
 act AS (SELECT city, coalesce(sum(volume), 0) AS actual FROM clean_cancellations
-        WHERE event_ts BETWEEN TIMESTAMP '2025-05-25 00:00:00' AND TIMESTAMP '2025-06-24 00:00:00'
+        WHERE event_ts BETWEEN TIMESTAMP '{start} 00:00:00' AND TIMESTAMP '{end} 00:00:00'
         GROUP BY city),
 r AS (SELECT l.city, l.cancel_limit, coalesce(a.actual, 0) AS actual,
              CASE WHEN d.E > 0 THEN coalesce(a.actual, 0) / d.E * d.T END AS projection
@@ -252,6 +265,11 @@ SELECT city, cancel_limit, actual, projection, attainment_pct,
 FROM p
 """
 
+
+#: Cancelled units per ceiling city in the cycle containing the reference date.
+CANCELLATIONS_BY_CITY_SQL = cancellations_sql()
+
+
 #: Sign-up city report filter choices, from facts and targets.
 SIGNUPS_FACETS_SQL = _PREFIX + """
 SELECT DISTINCT dimension, value FROM (
@@ -691,7 +709,7 @@ FROM u WHERE ({_event_ts('event_date')}) IS NULL
 """
 
 #: The sign-ups by city report over rows loaded by 2025-06-10 00:00.
-AS_OF_LOAD_REPORT_SQL = _city_report("clean_signups", "signup_goals", "count(*)").replace(
+AS_OF_LOAD_REPORT_SQL = city_report_sql("clean_signups", "signup_goals", "count(*)").replace(
     "FROM (SELECT DISTINCT ON (row_id) * FROM signups)",
     "FROM (SELECT DISTINCT ON (row_id) * FROM signups "
     "WHERE loaded_at <= TIMESTAMP '2025-06-10 00:00:00')", 1)
@@ -749,11 +767,12 @@ SELECT dimension, raw_value, clean_value, rows,
 FROM c
 """
 
-#: Cancelled units per ceiling city: the totals line.
-CANCELLATIONS_TOTALS_SQL = f"""
-WITH rep AS ({CANCELLATIONS_BY_CITY_SQL}),
+def cancellation_totals_sql(report_sql: str, as_of: str = _DEFAULT_AS_OF) -> str:
+    """The totals line over a cancellation report statement."""
+    return f"""
+WITH rep AS ({report_sql}),
 s AS (SELECT sum(cancel_limit) AS lim, sum(actual) AS ac, sum(projection) AS pr FROM rep),
-dc AS ({_PREFIX} SELECT E, T FROM day_counts)
+dc AS ({_prefix(as_of)} SELECT E, T FROM day_counts)
 SELECT CAST(trunc(coalesce(lim, 0)) AS BIGINT) AS cancel_limit,
        CAST(trunc(coalesce(ac, 0)) AS BIGINT) AS actual,
        CASE WHEN E > 0 THEN CAST(trunc(coalesce(ac, 0) * T / E) AS BIGINT) END AS projection,
@@ -763,11 +782,16 @@ FROM s, dc
 """
 
 
-def _seller_totals(report_sql: str, goal: float) -> str:
+#: Cancelled units per ceiling city: the totals line.
+CANCELLATIONS_TOTALS_SQL = cancellation_totals_sql(CANCELLATIONS_BY_CITY_SQL)
+
+
+def seller_totals_sql(report_sql: str, goal: float, as_of: str = _DEFAULT_AS_OF) -> str:
+    """The totals line over a seller report statement."""
     return f"""
 WITH rep AS ({report_sql}),
 s AS (SELECT count(*) AS n, sum(actual) AS ac, sum(projection) AS pr, sum(revenue) AS rv FROM rep),
-dc AS ({_PREFIX} SELECT E, T FROM day_counts)
+dc AS ({_prefix(as_of)} SELECT E, T FROM day_counts)
 SELECT CAST(trunc(n * {goal}) AS BIGINT) AS target, CAST(coalesce(ac, 0) AS BIGINT) AS actual,
        CASE WHEN E > 0 THEN CAST(trunc(coalesce(ac, 0) * T / E) AS BIGINT) END AS projection,
        CASE WHEN E > 0 THEN (CASE WHEN n > 0 THEN coalesce(pr, 0) / (n * {goal}) ELSE 0 END) * 100
@@ -779,6 +803,6 @@ FROM s, dc
 
 
 #: Totals line of the sign-ups by seller report.
-SIGNUPS_BY_SELLER_TOTALS_SQL = _seller_totals(SIGNUPS_BY_SELLER_SQL, 25.0)
+SIGNUPS_BY_SELLER_TOTALS_SQL = seller_totals_sql(SIGNUPS_BY_SELLER_SQL, 25.0)
 #: Totals line of the activations by seller report.
-ACTIVATIONS_BY_SELLER_TOTALS_SQL = _seller_totals(ACTIVATIONS_BY_SELLER_SQL, 22.0)
+ACTIVATIONS_BY_SELLER_TOTALS_SQL = seller_totals_sql(ACTIVATIONS_BY_SELLER_SQL, 22.0)
