@@ -30,7 +30,7 @@ def unmatched_actuals(clean: DataFrame, targets: DataFrame) -> DataFrame:
 def targets_without_actuals(clean: DataFrame, targets: DataFrame) -> DataFrame:
     """Target rows with no fact of the same key at any date."""
     keys = clean.select(*KEY_COLUMNS).withColumn("channel", alias_values("channel")).distinct()
-    return targets.join(keys, KEY_COLUMNS, "left_anti")
+    return targets.join(keys, KEY_COLUMNS, "left_anti").select("row_id", *KEY_COLUMNS, "target")
 
 
 def duplicate_target_keys(sheet: DataFrame, targets: DataFrame) -> DataFrame:

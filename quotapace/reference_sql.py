@@ -537,7 +537,7 @@ k AS (SELECT DISTINCT 'signup' AS kind, city, {_ALIAS} AS channel, region, coord
       UNION SELECT DISTINCT 'activation', city, {_ALIAS}, region, coordinator FROM clean_activations),
 g AS (SELECT 'signup' AS kind, * FROM signup_goals
       UNION ALL SELECT 'activation', * FROM activation_goals)
-SELECT kind, city, channel, region, coordinator, row_id, target FROM g
+SELECT kind, row_id, city, channel, region, coordinator, target FROM g
 WHERE NOT EXISTS (SELECT 1 FROM k WHERE g.kind = k.kind AND g.city = k.city
                   AND g.channel = k.channel AND g.region = k.region
                   AND g.coordinator = k.coordinator)
@@ -628,7 +628,8 @@ FROM w
 COORDINATOR_ROLLUP_SQL = _PREFIX + """,
 f AS (SELECT * FROM clean_signups
       WHERE event_ts BETWEEN TIMESTAMP '2025-05-25 00:00:00' AND TIMESTAMP '2025-06-24 00:00:00')
-SELECT 3 AS level, region, coordinator, city, count(*) AS rows, coalesce(sum(revenue), 0) AS revenue
+SELECT CAST(3 AS BIGINT) AS level, region, coordinator, city, count(*) AS rows,
+       coalesce(sum(revenue), 0) AS revenue
 FROM f GROUP BY region, coordinator, city
 UNION ALL SELECT 2, region, coordinator, NULL, count(*), coalesce(sum(revenue), 0) FROM f
 GROUP BY region, coordinator
@@ -651,7 +652,8 @@ c AS (SELECT {_key('seller')} AS seller, {_ALIAS} AS channel, count(*) AS n FROM
 r AS (SELECT *, row_number() OVER (PARTITION BY seller ORDER BY n DESC, channel) AS k,
              sum(n) OVER (PARTITION BY seller) AS total,
              count(*) OVER (PARTITION BY seller) AS channels FROM c)
-SELECT seller, total AS signups, channels, channel AS main_channel, n / total AS main_share
+SELECT seller, CAST(total AS BIGINT) AS signups, channels, channel AS main_channel,
+       n / total AS main_share
 FROM r WHERE k = 1
 """
 

@@ -11,14 +11,31 @@ RAW_TABLES = ["signups", "activations", "cancellations", "signup_targets", "acti
               "cancel_limits", "calendars", "calendar_previews"]
 
 
-def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+#: Spark type names and the DuckDB types they correspond to.
+SPARK_TO_DUCKDB = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR",
+                   "date": "DATE", "timestamp_ntz": "TIMESTAMP", "boolean": "BOOLEAN",
+                   "array<string>": "VARCHAR[]", "array<bigint>": "BIGINT[]"}
+
+
+def duckdb_relation(data_dir: str, sql: str):
     con = duckdb.connect()
     for t in RAW_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    rel = con.sql(sql)
+    return con, con.sql(sql)
+
+
+def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    _, rel = duckdb_relation(data_dir, sql)
     return list(rel.columns), rel.fetchall()
 
 
+def assert_same_types(df, data_dir: str, sql: str) -> None:
+    _, rel = duckdb_relation(data_dir, sql)
+    spark_types = [SPARK_TO_DUCKDB.get(f.dataType.simpleString(), f.dataType.simpleString())
+                   for f in df.schema.fields]
+    assert spark_types == [str(t) for t in rel.types], (df.columns, spark_types, rel.types)
+
+
 def _norm(v):
     if isinstance(v, dt.datetime):
         return ("ts", v.isoformat())

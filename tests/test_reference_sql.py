@@ -6,7 +6,7 @@ import pytest
 
 from quotapace import jobs
 from quotapace import reference_sql as SQL
-from tests.compare import assert_same_rows, duckdb_rows
+from tests.compare import assert_same_rows, assert_same_types, duckdb_rows
 
 CASES = {
     "signups_by_city": SQL.SIGNUPS_BY_CITY_SQL,
@@ -72,3 +72,4 @@ def test_job_matches_reference_sql(spark, data_root, name, folder):
     df = getattr(jobs, name)(spark, data_dir)
     ref_cols, ref_rows = duckdb_rows(data_dir, CASES[name])
     assert_same_rows(df.columns, [tuple(r) for r in df.collect()], ref_cols, ref_rows)
+    assert_same_types(df, data_dir, CASES[name])
