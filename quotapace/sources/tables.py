@@ -31,3 +31,18 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.data_dir, name)
+
+
+def normalize_headers(df: DataFrame) -> DataFrame:
+    """Column names trimmed and lower-cased; two names that become equal are an error.
+
+    Spreadsheet exports arrive with headers such as ' Cidade' or 'CANAL';
+    renaming is metadata only, so it costs nothing at run time.
+    """
+    names = [c.strip().lower() for c in df.columns]
+    seen: dict[str, str] = {}
+    for original, name in zip(df.columns, names):
+        if name in seen:
+            raise ValueError(f"headers {seen[name]!r} and {original!r} both become {name!r}")
+        seen[name] = original
+    return df.toDF(*names)

@@ -166,3 +166,13 @@ def test_holiday_dates(spark):
     rows = {(r.calendar_id, r.holiday): r.strict_ok for r in holiday_dates(cals).collect()}
     assert rows == {(1, dt.date(2025, 6, 19)): True, (1, dt.date(2025, 6, 1)): True,
                     (2, dt.date(2025, 6, 19)): False}
+
+
+def test_normalize_headers(spark):
+    from quotapace.sources.tables import normalize_headers
+
+    df = spark.createDataFrame([(1, "a")], "` Row_ID ` BIGINT, `CITY` STRING")
+    assert normalize_headers(df).columns == ["row_id", "city"]
+    clash = spark.createDataFrame([(1, 2)], "`City` BIGINT, `city ` BIGINT")
+    with pytest.raises(ValueError):
+        normalize_headers(clash)
