@@ -522,24 +522,61 @@ def export_city_report_json(spark: SparkSession, data_dir: str,
     return FMT.export_json_records(signups_by_city(spark, data_dir, p), path)
 
 
-def _daily_reports(spark: SparkSession, data_dir: str, as_of: dt.date) -> dict:
+def _daily_reports(spark: SparkSession, data_dir: str, as_of: dt.date,
+                   clean: dict[str, DataFrame]) -> dict:
+    """Builders of every report for ``as_of``, over stored clean fact tables.
+
+    The clean tables hold one row per ``row_id`` and are partitioned by
+    cycle, so each report reads only its period's cycles and skips the
+    de-duplication shuffle.
+    """
     p = ReportParams(as_of=as_of)
+    t = Tables(spark, data_dir)
+    days = _day_counts(spark, data_dir, as_of)
+    s_targets, a_targets = clean_targets(t.signup_targets), clean_targets(t.activation_targets)
+
+    def s_city():
+        return R.city_report(clean["signups"], s_targets, days, p, deduplicate=False)
+
+    def a_city():
+        return R.city_report(clean["activations"], a_targets, days, p, count_volume=True,
+                             deduplicate=False)
+
+    def s_seller():
+        return R.seller_report(clean["signups"], days, p, target=SIGNUP_SELLER_TARGET,
+                               deduplicate=False)
+
+    def a_seller():
+        return R.seller_report(clean["activations"], days, p, target=ACTIVATION_SELLER_TARGET,
+                               deduplicate=False)
+
+    def cancels():
+        return R.cancellation_report(clean["cancellations"], t.cancel_limits, days, p,
+                                     deduplicate=False)
+
+    def aliased(kind):
+        return clean[kind].withColumn("channel", clean_channel("channel"))
+
     return {
-        "signups_by_city": lambda: signups_by_city(spark, data_dir, p),
-        "signups_by_city_totals": lambda: signups_by_city_totals(spark, data_dir, p),
-        "signups_by_seller": lambda: signups_by_seller(spark, data_dir, p),
-        "signups_by_seller_totals": lambda: signups_by_seller_totals(spark, data_dir, p),
-        "activations_by_city": lambda: activations_by_city(spark, data_dir, p),
-        "activations_by_city_totals": lambda: activations_by_city_totals(spark, data_dir, p),
-        "activations_by_seller": lambda: activations_by_seller(spark, data_dir, p),
-        "activations_by_seller_totals": lambda: activations_by_seller_totals(spark, data_dir, p),
-        "cancellations_by_city": lambda: cancellations_by_city(spark, data_dir, p),
-        "cancellations_totals": lambda: cancellations_totals(spark, data_dir, p),
-        "daily_signups_by_channel": lambda: daily_signups_by_channel(spark, data_dir, as_of),
-        "signups_facets": lambda: signups_facets(spark, data_dir),
-        "activations_facets": lambda: activations_facets(spark, data_dir),
-        "cancellation_facets": lambda: cancellation_facets(spark, data_dir),
-        "daily_facets": lambda: daily_facets(spark, data_dir),
+        "signups_by_city": s_city,
+        "signups_by_city_totals": lambda: R.city_totals(s_city(), days),
+        "signups_by_seller": s_seller,
+        "signups_by_seller_totals": lambda: R.seller_totals(s_seller(), days, SIGNUP_SELLER_TARGET),
+        "activations_by_city": a_city,
+        "activations_by_city_totals": lambda: R.city_totals(a_city(), days),
+        "activations_by_seller": a_seller,
+        "activations_by_seller_totals": lambda: R.seller_totals(a_seller(), days,
+                                                                ACTIVATION_SELLER_TARGET),
+        "cancellations_by_city": cancels,
+        "cancellations_totals": lambda: R.cancellation_totals(cancels(), days),
+        "daily_signups_by_channel": lambda: daily_plans.daily_by_channel(
+            clean["signups"], as_of=as_of, deduplicate=False),
+        "signups_facets": lambda: facets_union([aliased("signups"), s_targets], DIMENSIONS),
+        "activations_facets": lambda: facets_union([aliased("activations"), a_targets], DIMENSIONS),
+        "cancellation_facets": lambda: facets(clean_limits(t.cancel_limits),
+                                              ["region", "coordinator"]),
+        "daily_facets": lambda: facets(daily_plans.daily_facts(clean["signups"], deduplicate=False),
+                                       DIMENSIONS),
     }
 
 
@@ -547,12 +584,16 @@ def daily_report_refresh(spark: SparkSession, data_dir: str,
                          as_of: dt.date = ReportParams().as_of, resume: bool = False) -> DataFrame:
     """Compute and write every pacing report for ``as_of``; return rows written per report.
 
-    Reports go to ``reports/as_of=<date>/<report>`` below the shared folder.
-    A rerun replaces them; ``resume=True`` finishes only the reports a
-    stopped run left unwritten.
+    The exports are ingested once into the clean tables (partitioned by
+    cycle); every report then reads those instead of re-parsing the raw
+    exports. Reports go to ``reports/as_of=<date>/<report>`` below the
+    shared folder. A rerun replaces them; ``resume=True`` finishes only the
+    reports a stopped run left unwritten.
     """
+    clean = {kind: _ingest(spark, data_dir, kind) for kind in FACT_KINDS}
     root = work_path(spark, "reports", f"as_of={as_of.isoformat()}")
-    counts = RF.write_reports(spark, _daily_reports(spark, data_dir, as_of), root, resume=resume)
+    counts = RF.write_reports(spark, _daily_reports(spark, data_dir, as_of, clean), root,
+                              resume=resume)
     return spark.createDataFrame(counts, "report STRING, rows BIGINT")
 
 

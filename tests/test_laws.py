@@ -245,9 +245,9 @@ def test_formatted_report_rows(spark, sf001):
 
 def test_daily_refresh_counts_and_resume(spark, sf001):
     first = {r.report: r.rows for r in jobs.daily_report_refresh(spark, sf001).collect()}
-    assert first["signups_by_city"] == jobs.signups_by_city(spark, sf001).count()
-    assert first["signups_by_city_totals"] == 1
-    assert first["daily_signups_by_channel"] == jobs.daily_signups_by_channel(spark, sf001).count()
+    assert len(first) == 15
+    for name, rows in first.items():
+        assert rows == getattr(jobs, name)(spark, sf001).count(), name
     again = {r.report: r.rows for r in
              jobs.daily_report_refresh(spark, sf001, resume=True).collect()}
     assert again == first
