@@ -46,7 +46,7 @@ def seller_identities(facts: dict[str, DataFrame]) -> DataFrame:
     the identity), rows (fact rows with this raw spelling), from_list
     (whether the spelling is a pasted list of several names).
     """
-    frames = [df.dropDuplicates(["row_id"]).select("seller") for df in facts.values()]
+    frames = [df.select("row_id", "seller").distinct().select("seller") for df in facts.values()]
     sellers = frames[0]
     for f in frames[1:]:
         sellers = sellers.unionByName(f)

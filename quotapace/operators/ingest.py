@@ -100,7 +100,7 @@ def undated_rows(raw: DataFrame, source: str) -> DataFrame:
     """Distinct raw rows whose event date cannot be parsed, with the reason."""
     return (raw.where(parse_event_ts("event_date").isNull())
             .select(F.lit(source).alias("source"), "row_id", "source_file", "event_date")
-            .dropDuplicates(["row_id"])
+            .distinct()
             .withColumn("reason", quarantine_reason("event_date")))
 
 

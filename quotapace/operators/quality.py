@@ -44,7 +44,7 @@ def reexport_groups(raw: DataFrame) -> DataFrame:
     """
     content = content_columns(raw)
     others = [c for c in raw.columns if c not in content]
-    distinct = raw.dropDuplicates(["row_id"])
+    distinct = raw.distinct()
     return distinct.groupBy(*content).agg(
         F.min_by(F.struct(*others), F.struct("loaded_at", "row_id")).alias("_first"),
         F.count(F.lit(1)).alias("copies"))
@@ -106,7 +106,7 @@ def file_quality(raws: dict[str, DataFrame]) -> DataFrame:
 
 def key_spellings(raw: DataFrame, dims=("city", "channel", "region", "coordinator")) -> DataFrame:
     """Every raw spelling behind each cleaned key, with row counts and spelling counts."""
-    distinct = raw.dropDuplicates(["row_id"]).select(*dims)
+    distinct = raw.select("row_id", *dims).distinct().select(*dims)
     long = distinct.unpivot([], list(dims), "dimension", "raw_value")
     counts = (long.groupBy("dimension", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
               .withColumn("clean_value", clean_key("raw_value")))
@@ -154,7 +154,7 @@ def split_keys(raw: DataFrame, dims=("city", "coordinator", "seller")) -> DataFr
     the rows have been aggregated.
     """
     fold = _nfc_fold_udf()
-    distinct = raw.dropDuplicates(["row_id"]).select(*[clean_key(d).alias(d) for d in dims])
+    distinct = raw.select("row_id", *dims).distinct().select(*[clean_key(d).alias(d) for d in dims])
     values = (distinct.unpivot([], list(dims), "dimension", "clean_value")
               .groupBy("dimension", "clean_value").agg(F.count(F.lit(1)).alias("rows")))
     return (values.withColumn("folded", fold("clean_value"))
