@@ -39,7 +39,7 @@ from quotapace.plans import forecast as FC
 from quotapace.plans import formatting as FMT
 from quotapace.plans import history as H
 from quotapace.plans import refresh as RF
-from quotapace.plans.params import ReportParams
+from quotapace.plans.params import ReportParams, ntz
 from quotapace.session import work_path
 from quotapace.sources.schemas import CLEAN_SALES_COLUMNS
 from quotapace.sources.tables import Tables
@@ -445,7 +445,7 @@ def as_of_load_report(spark: SparkSession, data_dir: str,
     """The sign-ups by city report as it read when only rows loaded by ``loaded_by`` existed."""
     p = _params(params, **kw)
     t = Tables(spark, data_dir)
-    raw = t.signups.where(F.col("loaded_at") <= F.lit(loaded_by).cast("timestamp_ntz"))
+    raw = t.signups.where(F.col("loaded_at") <= ntz(loaded_by))
     return R.city_report(clean_sales(raw), clean_targets(t.signup_targets),
                          _day_counts(spark, data_dir, p.as_of), p)
 
@@ -621,9 +621,9 @@ def merge_signups_by_row_id(spark: SparkSession, data_dir: str, rounds: int = 4)
     bounds = _load_rounds(spark, [raw], rounds)
     lower = None
     for upper in bounds + bounds[-1:]:
-        batch = raw.where(F.col("loaded_at") <= F.lit(upper).cast("timestamp_ntz"))
+        batch = raw.where(F.col("loaded_at") <= ntz(upper))
         if lower is not None and upper != lower:
-            batch = batch.where(F.col("loaded_at") > F.lit(lower).cast("timestamp_ntz"))
+            batch = batch.where(F.col("loaded_at") > ntz(lower))
         RF.upsert_rows(spark, path, clean_sales(batch), CLEAN_SALES_COLUMNS)
         if upper != lower:
             lower = upper
@@ -637,10 +637,10 @@ def incremental_city_cycle_refresh(spark: SparkSession, data_dir: str, rounds: i
     bounds = _load_rounds(spark, [t.signups, t.activations], rounds)
     lower = None
     for upper in bounds + bounds[-1:]:
-        up = F.lit(upper).cast("timestamp_ntz")
+        up = ntz(upper)
         loaded = {k: clean_sales(t.__getattr__(k).where(F.col("loaded_at") <= up))
                   for k in ("signups", "activations")}
-        new = [df.where(F.col("loaded_at") > F.lit(lower).cast("timestamp_ntz"))
+        new = [df.where(F.col("loaded_at") > ntz(lower))
                if lower is not None and upper != lower else df for df in loaded.values()]
         cycles = RF.touched_cycles(new[0].select("cycle_start").unionByName(
             new[1].select("cycle_start")))

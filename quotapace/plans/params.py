@@ -76,7 +76,13 @@ def daily_period(as_of: dt.date, start: dt.date | None, end: dt.date | None) ->
 
 
 def ntz(d: dt.date) -> Column:
-    """Midnight of ``d`` as a TIMESTAMP_NTZ literal."""
+    """Midnight of ``d`` (or the wall-clock time of a datetime) as a TIMESTAMP_NTZ literal.
+
+    Built from ISO text: a Python datetime literal would pass through the
+    session and machine time zones and could shift the wall-clock time.
+    """
+    if isinstance(d, dt.datetime):
+        return F.lit(d.isoformat(sep=" ")).cast("timestamp_ntz")
     return F.lit(d).cast("timestamp_ntz")
 
 
