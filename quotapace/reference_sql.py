@@ -808,3 +808,35 @@ FROM s, dc
 SIGNUPS_BY_SELLER_TOTALS_SQL = seller_totals_sql(SIGNUPS_BY_SELLER_SQL, 25.0)
 #: Totals line of the activations by seller report.
 ACTIVATIONS_BY_SELLER_TOTALS_SQL = seller_totals_sql(ACTIVATIONS_BY_SELLER_SQL, 22.0)
+
+#: The merged sign-up table equals the clean ingest over the whole input.
+MERGE_SIGNUPS_BY_ROW_ID_SQL = INGEST_SIGNUPS_SQL
+#: The incrementally refreshed history equals the history over the whole input.
+INCREMENTAL_CITY_CYCLE_REFRESH_SQL = CITY_CYCLE_HISTORY_SQL
+
+#: Stored calendar versions: every input column and the fields a save derives.
+SAVE_CALENDAR_SQL = _PREFIX + """
+SELECT calendar_id, saved_at, start_date, end_date, skip_sundays, holiday_flag, holidays,
+       len(days) AS total_days,
+       len(list_filter(days, lambda d: d < CAST(saved_at AS DATE))) AS elapsed_days,
+       len(days) - len(list_filter(days, lambda d: d < CAST(saved_at AS DATE))) AS remaining_days,
+       list_transform(days, lambda d: strftime(d, '%Y-%m-%d')) AS day_list
+FROM calendar_days
+"""
+
+#: City days far above the city's mean over every non-Sunday day of the twelve cycles.
+DAILY_ANOMALIES_SQL = _PREFIX + """,
+n AS (SELECT count(*) AS days FROM (
+        SELECT unnest(generate_series(TIMESTAMP '2025-01-25', TIMESTAMP '2026-01-24',
+                                      INTERVAL 1 DAY)) AS d) WHERE dayofweek(d) <> 0),
+c AS (SELECT city, CAST(event_ts AS DATE) AS day, count(*) AS count FROM clean_signups
+      WHERE event_ts IS NOT NULL
+        AND CAST(event_ts AS DATE) BETWEEN DATE '2025-01-25' AND DATE '2026-01-24'
+        AND dayofweek(CAST(event_ts AS DATE)) <> 0
+      GROUP BY ALL),
+s AS (SELECT city, sum(count) / (SELECT days FROM n) AS mean,
+             CAST(sum(count * count) AS DOUBLE) AS s2 FROM c GROUP BY city),
+st AS (SELECT city, mean, sqrt(greatest(s2 / (SELECT days FROM n) - mean * mean, 0)) AS std FROM s)
+SELECT c.city, c.day, c.count, st.mean, st.std FROM c JOIN st USING (city)
+WHERE c.count >= 5 AND c.count > st.mean + 3 * st.std
+"""

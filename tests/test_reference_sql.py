@@ -34,6 +34,10 @@ CASES = {
     "revenue_percentiles_by_channel": SQL.REVENUE_PERCENTILES_BY_CHANNEL_SQL,
     "duplicate_rows_report": SQL.DUPLICATE_ROWS_REPORT_SQL,
     "daily_signups_by_channel": SQL.DAILY_SIGNUPS_BY_CHANNEL_SQL,
+    "merge_signups_by_row_id": SQL.MERGE_SIGNUPS_BY_ROW_ID_SQL,
+    "incremental_city_cycle_refresh": SQL.INCREMENTAL_CITY_CYCLE_REFRESH_SQL,
+    "save_calendar": SQL.SAVE_CALENDAR_SQL,
+    "daily_anomalies": SQL.DAILY_ANOMALIES_SQL,
     "ingest_activations": SQL.INGEST_ACTIVATIONS_SQL,
     "load_targets": SQL.LOAD_TARGETS_SQL,
     "activations_facets": SQL.ACTIVATIONS_FACETS_SQL,
