@@ -26,6 +26,8 @@ CELLS = 1 << 18
 #: The opposite of TABLE: letters and digits separate, punctuation stays.
 SIGNS = bytes(i if TABLE[i] == 32 and i > 32 else 32 for i in range(256))
 REPEAT = 77
+#: N-grams of ratio one added to every text, so that a few words don't decide.
+NEUTRAL = 30
 
 
 def ngram_cells(texts: list[bytes], cache: WordHashes) -> tuple[np.ndarray, np.ndarray]:
@@ -60,10 +62,16 @@ def ngram_counts(docs: DataFrame) -> np.ndarray:
     return out
 
 
-def log_ratios(target: np.ndarray, raw: np.ndarray, smoothing: float) -> np.ndarray:
-    """Log ratio of target to raw frequency; few observations pull it towards zero."""
+def log_ratios(target: np.ndarray, raw: np.ndarray, smoothing: float, evidence: float = 3.0) -> np.ndarray:
+    """Log ratio of target to raw frequency, zero at most.
+
+    An n-gram that a small target holds more often than raw text says more
+    about the sample than about quality, so it earns nothing. Neither does one
+    of which the target would hold fewer than ``evidence`` if it were raw.
+    """
     scaled = raw * target.sum() / max(raw.sum(), 1.0)
-    return np.log((target + smoothing) / (scaled + smoothing))
+    ratios = np.minimum(np.log((target + smoothing) / (scaled + smoothing)), 0.0)
+    return np.where(scaled >= evidence, ratios, 0.0)
 
 
 def resample(docs: DataFrame, target: DataFrame, share: float, sharpness: float = 300.0,
@@ -85,7 +93,7 @@ def resample(docs: DataFrame, target: DataFrame, share: float, sharpness: float
         for part in slices(batches):
             cells, row = ngram_cells(raw_texts(part.column("text")), cache)
             sums = np.bincount(row, ratios.value[cells], part.num_rows)
-            mean = sums / np.maximum(np.bincount(row, minlength=part.num_rows), 1)
+            mean = sums / (np.bincount(row, minlength=part.num_rows) + NEUTRAL)
             yield pa.record_batch([part.column("doc_id"), pa.array(mean)], ["doc_id", "importance"])
 
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40)) + 0.5) / float(1 << 40)
