@@ -29,10 +29,10 @@ _DAY_FIRST_TO_ISO = (r"^(\d{1,2})/(\d{1,2})/(\d{4})((?: \d{1,2}:\d{2}(?::\d{2})?
 #: ISO timestamp text Spark can cast; year 0000 has no calendar date.
 _ISO_TIMESTAMP = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}(?: \d{1,2}:\d{2}(?::\d{2})?)?$"
 #: A holiday token: d/M/yyyy only.
-HOLIDAY_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4}$"
+HOLIDAY_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4}\z"
 #: A request date: yyyy-M-d only.
-ISO_DATE_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2}$"
-_ISO_DATE = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}$"
+ISO_DATE_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2}\z"
+_ISO_DATE = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}\z"
 
 
 def _col(c) -> Column:
@@ -67,7 +67,7 @@ def parse_day_first_date(c) -> Column:
     The rewrite to ISO order marks its output with '#', so text that was
     already ISO (or anything else) cannot pass the final shape check.
     """
-    iso = F.regexp_replace(_col(c), r"^(\d{1,2})/(\d{1,2})/(\d{4})$", "#$3-$2-$1")
+    iso = F.regexp_replace(_col(c), r"^(\d{1,2})/(\d{1,2})/(\d{4})\z", "#$3-$2-$1")
     return F.regexp_extract(iso, r"^#((?!0000)\d{4}-\d{1,2}-\d{1,2})$", 1).try_cast("date")
 
 

@@ -51,6 +51,15 @@ def projection(actual, elapsed, total) -> Column:
     return F.when(e > 0, _col(actual).cast("double") / e * _col(total).cast("double"))
 
 
+def projected_total(actual, elapsed, total) -> Column:
+    """Projection of a total, truncated toward zero.
+
+    It multiplies before it divides, so a whole result isn't lost to rounding.
+    """
+    e = _col(elapsed).cast("double")
+    return F.when(e > 0, _col(actual).cast("double") * _col(total).cast("double") / e).cast("long")
+
+
 def attainment_pct(proj, target) -> Column:
     """Projected share of the target in percent, a zero target read as 1."""
     return _col(proj) / nz(target) * 100.0

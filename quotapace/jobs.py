@@ -11,8 +11,9 @@ reports as they read on 2025-06-10.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotapace.functions.metrics import ACTIVATION_SELLER_TARGET, SIGNUP_SELLER_TARGET
@@ -58,6 +59,12 @@ def clean_fact_rows(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return clean_cancellations(raw) if kind == "cancellations" else clean_sales(raw)
 
 
+def table_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Where a job keeps a table made from ``data_dir``; each source folder has tables of its own."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return work_path(spark, source, *parts)
+
+
 def _day_counts(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
     return cal.report_day_counts(Tables(spark, data_dir).calendars, as_of)
 
@@ -66,8 +73,8 @@ def _day_counts(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame
 
 def _ingest(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     raw = Tables(spark, data_dir).__getattr__(kind)
-    return ingest_facts(raw, kind, work_path(spark, "clean", kind),
-                        work_path(spark, "quarantine", kind))
+    return ingest_facts(raw, kind, table_path(spark, data_dir, "clean", kind),
+                        table_path(spark, data_dir, "quarantine", kind))
 
 
 def ingest_signups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +95,7 @@ def ingest_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both target sheets as one clean table; return it."""
     t = Tables(spark, data_dir)
-    path = work_path(spark, "clean", "targets")
+    path = table_path(spark, data_dir, "clean", "targets")
     _load_targets(t.signup_targets, t.activation_targets).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -112,7 +119,7 @@ def calendar_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every calendar save as a version with its derived fields; return the stored table."""
-    path = work_path(spark, "calendars")
+    path = table_path(spark, data_dir, "calendars")
     return cal.save_calendars(Tables(spark, data_dir).calendars, path).select(
         *cal.CALENDAR_COLUMNS, "total_days", "elapsed_days", "remaining_days", "day_list")
 
@@ -293,7 +300,7 @@ def _clean(spark: SparkSession, data_dir: str, kind: str, *columns: str) -> Data
 
 def quarantined_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quarantine of undated fact rows of all three exports; return it."""
-    path = work_path(spark, "quarantine", "all_facts")
+    path = table_path(spark, data_dir, "quarantine", "all_facts")
     Q.quarantined_rows(_raws(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -518,7 +525,8 @@ def export_city_report_json(spark: SparkSession, data_dir: str,
                             params: ReportParams | None = None, **kw) -> DataFrame:
     """Write the sign-ups by city report as JSON lines; return the written records."""
     p = _params(params, **kw)
-    path = work_path(spark, "exports", "signups_by_city", p.as_of.isoformat())
+    path = table_path(spark, data_dir, "exports", "signups_by_city", p.as_of.isoformat(),
+                       hashlib.sha256(repr(p).encode()).hexdigest()[:16])
     return FMT.export_json_records(signups_by_city(spark, data_dir, p), path)
 
 
@@ -591,63 +599,55 @@ def daily_report_refresh(spark: SparkSession, data_dir: str,
     reports a stopped run left unwritten.
     """
     clean = {kind: _ingest(spark, data_dir, kind) for kind in FACT_KINDS}
-    root = work_path(spark, "reports", f"as_of={as_of.isoformat()}")
+    root = table_path(spark, data_dir, "reports", f"as_of={as_of.isoformat()}")
     counts = RF.write_reports(spark, _daily_reports(spark, data_dir, as_of, clean), root,
                               resume=resume)
     return spark.createDataFrame(counts, "report STRING, rows BIGINT")
 
 
-def _load_rounds(spark: SparkSession, raws: list[DataFrame], rounds: int) -> list[dt.datetime]:
-    """Upper load-time bounds splitting the loads into ``rounds`` consecutive groups."""
+def _load_steps(raws: list[DataFrame], single: int) -> list[Column]:
+    """Which rows each step applies: the backlog at once, the last ``single`` loads one by one, the last again."""
     loads = raws[0].select("loaded_at")
     for r in raws[1:]:
         loads = loads.unionByName(r.select("loaded_at"))
-    lo, hi = loads.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    if lo is None:
+    last = sorted(row[0] for row in loads.distinct().orderBy(F.desc("loaded_at")).limit(single).collect())
+    if not last:
         return []
-    step = (hi - lo) / rounds
-    return [lo + step * (i + 1) for i in range(rounds - 1)] + [hi]
+    at = F.col("loaded_at")
+    return [at < ntz(last[0]), *(at == ntz(load) for load in last), at == ntz(last[-1])]
 
 
-def merge_signups_by_row_id(spark: SparkSession, data_dir: str, rounds: int = 4) -> DataFrame:
+def merge_signups_by_row_id(spark: SparkSession, data_dir: str, single: int = 5) -> DataFrame:
     """Upsert loads into the clean sign-up table in load-time order; return the table.
 
-    Loads are applied in ``rounds`` consecutive groups (a group's merge keeps
-    each row id's latest load, which is what applying its loads one by one
-    gives), then the last group is applied once more: a reload changes nothing.
+    The backlog fills the table in one merge, which keeps each row id's latest
+    load. The last ``single`` loads follow one by one, and the very last is
+    applied once more: a reload changes nothing.
     """
     raw = Tables(spark, data_dir).signups
-    path = work_path(spark, "merged", "signups")
-    bounds = _load_rounds(spark, [raw], rounds)
-    lower = None
-    for upper in bounds + bounds[-1:]:
-        batch = raw.where(F.col("loaded_at") <= ntz(upper))
-        if lower is not None and upper != lower:
-            batch = batch.where(F.col("loaded_at") > ntz(lower))
-        RF.upsert_rows(spark, path, clean_sales(batch), CLEAN_SALES_COLUMNS)
-        if upper != lower:
-            lower = upper
-    return spark.read.parquet(path).select(*CLEAN_SALES_COLUMNS)
-
-
-def incremental_city_cycle_refresh(spark: SparkSession, data_dir: str, rounds: int = 4) -> DataFrame:
-    """Keep the city-cycle history current load by load, rewriting only touched cycles."""
+    path = table_path(spark, data_dir, "merged", "signups")
+    for step in _load_steps([raw], single):
+        RF.upsert_rows(spark, path, clean_sales(raw.where(step)), CLEAN_SALES_COLUMNS)
+    return RF.merged_rows(spark, path).select(*CLEAN_SALES_COLUMNS)
+
+
+def incremental_city_cycle_refresh(spark: SparkSession, data_dir: str, single: int = 5) -> DataFrame:
+    """Keep the city-cycle history current load by load, rewriting only touched cycles.
+
+    The backlog is one step, the last ``single`` loads are one each, and the
+    last one is repeated.
+    """
     t = Tables(spark, data_dir)
-    path = work_path(spark, "history", "city_cycle")
-    bounds = _load_rounds(spark, [t.signups, t.activations], rounds)
-    lower = None
-    for upper in bounds + bounds[-1:]:
-        up = ntz(upper)
-        loaded = {k: clean_sales(t.__getattr__(k).where(F.col("loaded_at") <= up))
-                  for k in ("signups", "activations")}
-        new = [df.where(F.col("loaded_at") > ntz(lower))
-               if lower is not None and upper != lower else df for df in loaded.values()]
-        cycles = RF.touched_cycles(new[0].select("cycle_start").unionByName(
-            new[1].select("cycle_start")))
-        RF.refresh_history_cycles(spark, path, distinct_rows(loaded["signups"]),
-                                  distinct_rows(loaded["activations"]), cycles)
-        if upper != lower:
-            lower = upper
+    path = table_path(spark, data_dir, "history", "city_cycle")
+    steps = _load_steps([t.signups, t.activations], single)
+    loaded = F.lit(False)
+    for step in steps:
+        loaded = loaded | step
+        rows = {k: clean_sales(t.__getattr__(k).where(loaded)) for k in ("signups", "activations")}
+        cycles = RF.touched_cycles(rows["signups"].where(step).select("cycle_start").unionByName(
+            rows["activations"].where(step).select("cycle_start")))
+        RF.refresh_history_cycles(spark, path, distinct_rows(rows["signups"]),
+                                  distinct_rows(rows["activations"]), cycles)
     return spark.read.parquet(path).select(
         "city", "channel", "cycle_start", "signups", "activations", "revenue", "sellers",
         "activation_rate")

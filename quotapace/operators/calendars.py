@@ -157,20 +157,15 @@ def saved_versions(saves: DataFrame) -> DataFrame:
 
 
 def save_calendars(saves: DataFrame, table_path: str) -> DataFrame:
-    """Store calendar saves as versions keyed by ``calendar_id``; return the stored table.
+    """Store calendar saves as versions keyed by ``calendar_id``; return the current versions.
 
-    A save with an id already stored replaces that version; other versions
-    are kept, so rerunning the same saves leaves one row per id. The merged
-    table is checkpointed to cut its lineage to the files being replaced.
+    Saves are only ever appended, so a stopped save loses nothing. Of several
+    saves of one id the last one counts, and saving the same again changes
+    nothing.
     """
     spark = saves.sparkSession
-    checkpoint_root(spark)
-    new = saved_versions(saves)
-    if path_exists(spark, table_path):
-        kept = spark.read.parquet(table_path).join(new.select("calendar_id"), "calendar_id",
-                                                   "left_anti")
-        merged = kept.unionByName(new).checkpoint(eager=True)
-    else:
-        merged = new
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    (saved_versions(saves).withColumn("stored_at", F.current_timestamp())
+     .write.mode("append").parquet(table_path))
+    table = spark.read.parquet(table_path)
+    row = F.struct(*[c for c in table.columns if c != "stored_at"])
+    return table.groupBy("calendar_id").agg(F.max_by(row, "stored_at").alias("_row")).select("_row.*")

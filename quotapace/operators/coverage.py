@@ -45,8 +45,8 @@ def duplicate_target_keys(sheet: DataFrame, targets: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.sort_array(F.collect_list("row_id")).alias("row_ids"),
                  F.sum("target").alias("target_sum"),
-                 (F.max((F.col("_raw_channel") == "EXTERNO").cast("int")) +
-                  F.max((F.col("_raw_channel") == "PAP").cast("int")) == 2).alias("raw_channels"))
+                 ((F.count_if(F.col("_raw_channel") == "EXTERNO") > 0) &
+                  (F.count_if(F.col("_raw_channel") == "PAP") > 0)).alias("raw_channels"))
             .where(F.col("rows") >= 2))
 
 

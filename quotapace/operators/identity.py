@@ -59,17 +59,15 @@ def seller_identities(facts: dict[str, DataFrame]) -> DataFrame:
         F.explode(names).alias("name"))
     keyed = (exploded.withColumn("_key", _match_key_udf()(F.col("name")))
              .where(F.col("_key").isNotNull()))
-    display = (keyed.where(~F.col("from_list"))
-               .groupBy("_key", F.col("name"))
-               .agg(F.sum("rows").alias("_n"))
+    # One name per identity: the spelling used most by itself, then most in lists, then by text.
+    own_rows = F.when(F.col("from_list"), 0).otherwise(F.col("rows"))
+    display = (keyed.groupBy("_key", strip_ws("name").alias("name"))
+               .agg(F.sum(own_rows).alias("_own"), F.sum("rows").alias("_all"))
                .groupBy("_key")
-               .agg(F.max_by("name", F.struct("_n", F.col("name"))).alias("seller_name"),
-                    F.count(F.lit(1)).alias("_direct")))
-    ids = keyed.select("raw_seller", "rows", "from_list", "_key", "name").dropDuplicates(
-        ["raw_seller", "_key"])
+               .agg(F.max_by("name", F.struct("_own", "_all", "name")).alias("seller_name")))
+    ids = keyed.select("raw_seller", "rows", "from_list", "_key").distinct()
     spell_counts = ids.groupBy("_key").agg(F.count(F.lit(1)).alias("spellings"))
-    return (ids.join(display, "_key", "left").join(spell_counts, "_key")
+    return (ids.join(display, "_key").join(spell_counts, "_key")
             .select("raw_seller",
                     F.substring(F.sha2("_key", 256), 1, 16).alias("seller_id"),
-                    F.coalesce("seller_name", strip_ws("name")).alias("seller_name"),
-                    "spellings", "rows", "from_list"))
+                    "seller_name", "spellings", "rows", "from_list"))

@@ -204,7 +204,7 @@ def coordinator_scorecard(signups: DataFrame, targets: DataFrame) -> DataFrame:
     actual = (_dated(signups).groupBy("coordinator", "cycle_start")
               .agg(F.count(F.lit(1)).alias("actual")))
     coords = goal.select("coordinator").unionByName(
-        _dated(signups).select("coordinator")).distinct()
+        signups.select("coordinator")).distinct()
     grid = (coords.crossJoin(F.broadcast(_cycles_array(signups)))
             .select("coordinator", F.explode("_cycles").alias("cycle_start")))
     rows = (grid.join(goal, "coordinator", "left")

@@ -59,11 +59,23 @@ def upsert_rows(spark: SparkSession, table_path: str, batch: DataFrame,
         _write_partitions(incoming.select(*columns), table_path)
         return
     incoming = incoming.checkpoint(eager=True)
-    cycles = touched_cycles(incoming)
-    current = spark.read.parquet(table_path).where(_in_cycles(cycles)).select(*columns)
-    kept = current.join(incoming.select("row_id"), "row_id", "left_anti")
+    table = spark.read.parquet(table_path)
+    # A corrected date moves a row, so its old cycle is rewritten as well.
+    held = table.select("row_id", PARTITION).join(incoming.select("row_id"), "row_id", "left_semi")
+    cycles = touched_cycles(incoming.select(PARTITION).union(held.select(PARTITION)))
+    kept = (table.where(_in_cycles(cycles)).select(*columns)
+            .join(incoming.select("row_id"), "row_id", "left_anti"))
     merged = kept.unionByName(incoming.select(*columns)).checkpoint(eager=True)
-    _write_partitions(merged, table_path)
+    # A cycle whose last row moved away gets a row without id, since an empty one isn't overwritten.
+    emptied = (held.select(PARTITION).distinct()
+               .join(merged.select(F.col(PARTITION).alias("_left")).distinct(),
+                     F.col(PARTITION).eqNullSafe(F.col("_left")), "left_anti").checkpoint(eager=True))
+    _write_partitions(merged.unionByName(emptied, allowMissingColumns=True), table_path)
+
+
+def merged_rows(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rows of a table that ``upsert_rows`` keeps."""
+    return spark.read.parquet(table_path).where("row_id IS NOT NULL")
 
 
 def refresh_history_cycles(spark: SparkSession, table_path: str, signups: DataFrame,

@@ -140,7 +140,7 @@ def city_totals(rows: DataFrame, day_counts: DataFrame) -> DataFrame:
     return t.select(
         M.truncate_to_long(target).alias("target"),
         actual.cast("long").alias("actual"),
-        M.truncate_to_long(M.projection(actual, "_E", "_T")).alias("projection"),
+        M.projected_total(actual, "_E", "_T").alias("projection"),
         F.when(has_days, M.ratio_or_zero(F.coalesce("_proj", F.lit(0.0)), target) * 100.0)
         .alias("attainment_pct"),
         M.ratio_or_zero(F.coalesce("_revenue", F.lit(0.0)), actual).alias("avg_ticket"),
@@ -191,7 +191,7 @@ def seller_totals(rows: DataFrame, day_counts: DataFrame,
     return t.select(
         M.truncate_to_long(goal).alias("target"),
         actual.cast("long").alias("actual"),
-        M.truncate_to_long(M.projection(actual, "_E", "_T")).alias("projection"),
+        M.projected_total(actual, "_E", "_T").alias("projection"),
         F.when(F.col("_E") > 0, M.ratio_or_zero(F.coalesce("_proj", F.lit(0.0)), goal) * 100.0)
         .alias("attainment_pct"),
         M.ratio_or_zero(F.coalesce("_revenue", F.lit(0.0)), actual).alias("avg_ticket"),
@@ -234,7 +234,7 @@ def cancellation_totals(rows: DataFrame, day_counts: DataFrame) -> DataFrame:
     return t.select(
         M.truncate_to_long(limit).alias("cancel_limit"),
         M.truncate_to_long(actual).alias("actual"),
-        M.truncate_to_long(M.projection(actual, "_E", "_T")).alias("projection"),
+        M.projected_total(actual, "_E", "_T").alias("projection"),
         F.when(F.col("_E") > 0, M.ratio_or_zero(F.coalesce("_proj", F.lit(0.0)), limit) * 100.0)
         .alias("attainment_pct"))
 

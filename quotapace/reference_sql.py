@@ -552,7 +552,8 @@ g AS (SELECT 'signup' AS kind, s.*, upper({_trim('t.channel')}) AS raw_channel
       FROM activation_goals s JOIN activation_targets t USING (row_id))
 SELECT kind, city, channel, region, coordinator, count(*) AS rows,
        list_sort(list(row_id)) AS row_ids, sum(target) AS target_sum,
-       bool_or(raw_channel = 'EXTERNO') AND bool_or(raw_channel = 'PAP') AS raw_channels
+       coalesce(bool_or(raw_channel = 'EXTERNO'), false) AND coalesce(bool_or(raw_channel = 'PAP'), false)
+       AS raw_channels
 FROM g GROUP BY ALL HAVING count(*) >= 2
 """
 
@@ -662,7 +663,7 @@ COORDINATOR_SCORECARD_SQL = _PREFIX + """,
 c AS (SELECT DISTINCT cycle_start FROM clean_signups WHERE cycle_start IS NOT NULL),
 t AS (SELECT coordinator, sum(target) AS target FROM signup_goals GROUP BY coordinator),
 k AS (SELECT coordinator FROM t UNION
-      SELECT coordinator FROM clean_signups WHERE cycle_start IS NOT NULL),
+      SELECT coordinator FROM clean_signups),
 a AS (SELECT coordinator, cycle_start, count(*) AS n FROM clean_signups
       WHERE cycle_start IS NOT NULL GROUP BY ALL),
 r AS (SELECT k.coordinator, c.cycle_start, coalesce(t.target, 0) AS target,

@@ -42,9 +42,7 @@ def test_load_time_filter_reaches_the_scan(spark, sf001):
 
 def test_stored_clean_table_is_pruned_by_cycle(spark, sf001):
     jobs.ingest_signups(spark, sf001)
-    from quotapace.session import work_path
-
-    clean = read_clean_table(spark, work_path(spark, "clean", "signups"), "signups")
+    clean = read_clean_table(spark, jobs.table_path(spark, sf001, "clean", "signups"), "signups")
     targets = clean_targets(read_table(spark, sf001, "signup_targets"))
     days = report_day_counts(read_table(spark, sf001, "calendars"), dt.date(2025, 6, 10))
     report = R.city_report(clean, targets, days, ReportParams(), deduplicate=False)
