@@ -39,9 +39,12 @@ from quotapace.plans import estimates as E
 from quotapace.plans import forecast as FC
 from quotapace.plans import formatting as FMT
 from quotapace.plans import history as H
+from quotapace.plans import pacing as PC
+from quotapace.plans import pages as PG
 from quotapace.plans import refresh as RF
-from quotapace.plans.params import ReportParams, ntz
-from quotapace.session import work_path
+from quotapace.plans import requests as RQ
+from quotapace.plans.params import PAGES_AS_OF, ReportParams, ntz, period_predicate
+from quotapace.session import stored, work_path
 from quotapace.sources.schemas import CLEAN_SALES_COLUMNS
 from quotapace.sources.tables import Tables
 
@@ -148,60 +151,60 @@ def report_day_counts(spark: SparkSession, data_dir: str,
 # City and seller reports ---------------------------------------------------
 
 def signups_by_city(spark: SparkSession, data_dir: str, params: ReportParams | None = None,
-                    **kw) -> DataFrame:
+                    build=R.city_report, **kw) -> DataFrame:
     p = _params(params, **kw)
     t = Tables(spark, data_dir)
-    return R.city_report(clean_sales(t.signups), clean_targets(t.signup_targets),
-                         _day_counts(spark, data_dir, p.as_of), p)
+    return build(clean_sales(t.signups), clean_targets(t.signup_targets),
+                 _day_counts(spark, data_dir, p.as_of), p)
 
 
 def signups_by_city_totals(spark: SparkSession, data_dir: str, params: ReportParams | None = None,
                            **kw) -> DataFrame:
     p = _params(params, **kw)
-    return R.city_totals(signups_by_city(spark, data_dir, p), _day_counts(spark, data_dir, p.as_of))
+    return R.city_totals(signups_by_city(spark, data_dir, p, R.city_rows),
+                         _day_counts(spark, data_dir, p.as_of))
 
 
 def activations_by_city(spark: SparkSession, data_dir: str, params: ReportParams | None = None,
-                        **kw) -> DataFrame:
+                        build=R.city_report, **kw) -> DataFrame:
     p = _params(params, **kw)
     t = Tables(spark, data_dir)
-    return R.city_report(clean_sales(t.activations), clean_targets(t.activation_targets),
-                         _day_counts(spark, data_dir, p.as_of), p, count_volume=True)
+    return build(clean_sales(t.activations), clean_targets(t.activation_targets),
+                 _day_counts(spark, data_dir, p.as_of), p, count_volume=True)
 
 
 def activations_by_city_totals(spark: SparkSession, data_dir: str,
                                params: ReportParams | None = None, **kw) -> DataFrame:
     p = _params(params, **kw)
-    return R.city_totals(activations_by_city(spark, data_dir, p),
+    return R.city_totals(activations_by_city(spark, data_dir, p, R.city_rows),
                          _day_counts(spark, data_dir, p.as_of))
 
 
 def signups_by_seller(spark: SparkSession, data_dir: str, params: ReportParams | None = None,
-                      **kw) -> DataFrame:
+                      build=R.seller_report, **kw) -> DataFrame:
     p = _params(params, **kw)
-    return R.seller_report(clean_sales(Tables(spark, data_dir).signups),
-                           _day_counts(spark, data_dir, p.as_of), p, target=SIGNUP_SELLER_TARGET)
+    return build(clean_sales(Tables(spark, data_dir).signups),
+                 _day_counts(spark, data_dir, p.as_of), p, target=SIGNUP_SELLER_TARGET)
 
 
 def signups_by_seller_totals(spark: SparkSession, data_dir: str,
                              params: ReportParams | None = None, **kw) -> DataFrame:
     p = _params(params, **kw)
-    return R.seller_totals(signups_by_seller(spark, data_dir, p),
+    return R.seller_totals(signups_by_seller(spark, data_dir, p, R.seller_rows),
                            _day_counts(spark, data_dir, p.as_of), SIGNUP_SELLER_TARGET)
 
 
 def activations_by_seller(spark: SparkSession, data_dir: str, params: ReportParams | None = None,
-                          **kw) -> DataFrame:
+                          build=R.seller_report, **kw) -> DataFrame:
     p = _params(params, **kw)
-    return R.seller_report(clean_sales(Tables(spark, data_dir).activations),
-                           _day_counts(spark, data_dir, p.as_of), p,
-                           target=ACTIVATION_SELLER_TARGET)
+    return build(clean_sales(Tables(spark, data_dir).activations),
+                 _day_counts(spark, data_dir, p.as_of), p, target=ACTIVATION_SELLER_TARGET)
 
 
 def activations_by_seller_totals(spark: SparkSession, data_dir: str,
                                  params: ReportParams | None = None, **kw) -> DataFrame:
     p = _params(params, **kw)
-    return R.seller_totals(activations_by_seller(spark, data_dir, p),
+    return R.seller_totals(activations_by_seller(spark, data_dir, p, R.seller_rows),
                            _day_counts(spark, data_dir, p.as_of), ACTIVATION_SELLER_TARGET)
 
 
@@ -229,6 +232,79 @@ def daily_signups_by_channel(spark: SparkSession, data_dir: str, as_of: dt.date
         region=region, coordinator=coordinator, channels=channels)
 
 
+def signups_by_city_corrected(spark: SparkSession, data_dir: str, params: ReportParams | None = None, *,
+                              whole_end_day: bool = True, merge_duplicate_targets: bool = True,
+                              clean_sellers: bool = True, **kw) -> DataFrame:
+    """Sign-ups by city without lost last-day sales, double-counted target keys and split sellers."""
+    p = _params(params, **{"as_of": PAGES_AS_OF, **kw})
+    t = Tables(spark, data_dir)
+    return R.corrected_city_report(
+        clean_sales(t.signups), clean_targets(t.signup_targets), _day_counts(spark, data_dir, p.as_of), p,
+        whole_end_day=whole_end_day, merge_duplicate_targets=merge_duplicate_targets, clean_sellers=clean_sellers)
+
+
+def report_for_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both city reports for every stored request, each with its own date, period and selections."""
+    t = Tables(spark, data_dir)
+    requests = RQ.resolve_requests(t.report_requests)
+    s = RQ.city_reports(requests, _clean(spark, data_dir, "signups", *REPORT_FACTS),
+                        clean_targets(t.signup_targets), t.calendars)
+    a = RQ.city_reports(requests, _clean(spark, data_dir, "activations", *REPORT_FACTS),
+                        clean_targets(t.activation_targets), t.calendars, count_volume=True)
+    return (s.withColumn("report", F.lit("signups_by_city"))
+            .unionByName(a.withColumn("report", F.lit("activations_by_city")))
+            .select("request_id", "report", *R.CITY_REPORT_COLUMNS))
+
+
+# Report pages --------------------------------------------------------------
+
+REPORT_FACTS = ["event_ts", "cycle_start", "city", "channel", "region", "coordinator", "seller", "revenue", "volume"]
+PAGES = ["signups_by_city", "activations_by_city", "signups_by_seller", "activations_by_seller", "cancellations_by_city"]
+SELLER_TARGETS = {"signups_by_seller": SIGNUP_SELLER_TARGET, "activations_by_seller": ACTIVATION_SELLER_TARGET}
+
+
+def _page_lines(spark: SparkSession, data_dir: str, p: ReportParams, pages: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows and totals of the given pages. A fact table's period is read once, for all its pages."""
+    t, days = Tables(spark, data_dir), _day_counts(spark, data_dir, p.as_of)
+    reports = {}
+    for kind in ("signups", "activations"):
+        city, seller = f"{kind}_by_city", f"{kind}_by_seller"
+        if not {city, seller} & set(pages):
+            continue
+        in_period = clean_sales(t.__getattr__(kind)).where(period_predicate(*p.window_period()))
+        facts = stored(distinct_rows(in_period, REPORT_FACTS))
+        if city in pages:
+            targets = clean_targets(t.__getattr__(f"{kind[:-1]}_targets"))
+            reports[city] = R.city_report(facts, targets, days, p, count_volume=kind == "activations", deduplicate=False)
+        if seller in pages:
+            reports[seller] = R.seller_report(facts, days, p, target=SELLER_TARGETS[seller], deduplicate=False)
+    if "cancellations_by_city" in pages:
+        reports["cancellations_by_city"] = cancellations_by_city(spark, data_dir, p)
+    rows = PG.page_rows(reports)
+    return rows, PG.page_totals(rows, days, SELLER_TARGETS, pages)
+
+
+def report_pages(spark: SparkSession, data_dir: str, params: ReportParams | None = None, **kw) -> DataFrame:
+    """Every pacing report as a whole page: its rows in order, its totals line and its filter choices."""
+    p = _params(params, **{"as_of": PAGES_AS_OF, **kw})
+    rows, totals = _page_lines(spark, data_dir, p, PAGES)
+    choices = [signups_facets(spark, data_dir).withColumn("of", F.lit("signups_by_city")),
+               activations_facets(spark, data_dir).withColumn("of", F.lit("activations_by_city")),
+               seller_report_facets(spark, data_dir).select(
+                   "dimension", "value", F.concat("source", F.lit("_by_seller")).alias("of")),
+               cancellation_facets(spark, data_dir).withColumn("of", F.lit("cancellations_by_city"))]
+    out = rows.unionByName(totals)
+    for choice in choices:
+        out = out.unionByName(PG.on_page(choice, F.col("of"), "choice"))
+    return out
+
+
+def report_display_rows(spark: SparkSession, data_dir: str, params: ReportParams | None = None, **kw) -> DataFrame:
+    """The seller, activation and cancellation pages as the text that users read, totals lines included."""
+    p = _params(params, **{"as_of": PAGES_AS_OF, **kw})
+    return PG.display_rows(*_page_lines(spark, data_dir, p, PAGES[1:]))
+
+
 # Facets --------------------------------------------------------------------
 
 def _aliased(df: DataFrame) -> DataFrame:
@@ -276,9 +352,11 @@ def seller_first_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     f = distinct_rows(clean_sales(Tables(spark, data_dir).signups))
     return (f.select(clean_key("seller").alias("seller"), clean_channel("channel").alias("channel"),
                      "row_id", "region", "coordinator")
+            .groupBy("seller", "channel", "region", "coordinator")
+            .agg(F.min("row_id").alias("row_id"), F.count(F.lit(1)).alias("rows"))
             .groupBy("seller", "channel")
             .agg(F.min_by(F.struct("row_id", "region", "coordinator"), F.col("row_id")).alias("_f"),
-                 F.count(F.lit(1)).alias("rows"))
+                 F.sum("rows").alias("rows"))
             .select("seller", "channel", F.col("_f.row_id").alias("first_row_id"),
                     "_f.region", "_f.coordinator", "rows"))
 
@@ -478,6 +556,24 @@ def approx_distinct_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
         _clean(spark, data_dir, "signups", "city", "cycle_start", "seller"))
 
 
+def required_daily_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-ups that each city and channel still needed per business day, beside those delivered."""
+    return PC.required_daily_pace(_clean(spark, data_dir, "signups", "city", "channel", "cycle_start", "event_ts"),
+                                  clean_targets(Tables(spark, data_dir).signup_targets))
+
+
+def projection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far run-rate projections were from the final sign-ups on every business day of every cycle."""
+    return PC.projection_backtest(_clean(spark, data_dir, "signups", "city", "cycle_start", "event_ts", "loaded_at"))
+
+
+def report_totals_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals line of the sign-ups by city report as users saw it on every past day."""
+    t = Tables(spark, data_dir)
+    return PC.report_totals_history(_clean(spark, data_dir, "signups", *REPORT_FACTS, "loaded_at"),
+                                    clean_targets(t.signup_targets), t.calendars)
+
+
 def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.approx_revenue_quantiles(
         _clean(spark, data_dir, "signups", "channel", "cycle_start", "revenue"))

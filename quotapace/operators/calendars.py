@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotapace.functions.dates import (
@@ -148,6 +148,26 @@ def report_day_counts(calendars: DataFrame, as_of: dt.date) -> DataFrame:
         total.alias("total_days"))
 
 
+def day_counts_by_date(calendars: DataFrame, dates: DataFrame) -> DataFrame:
+    """``report_day_counts`` for every distinct ``as_of`` of ``dates``: (as_of, elapsed_days, total_days).
+
+    Calendars shrink to the newest of each save date first, so the running
+    maximum sees one row per date.
+    """
+    fields = ["calendar_id", *[c for c in CALENDAR_COLUMNS if c != "calendar_id"]]
+    saved = (calendars.groupBy(F.to_date("saved_at").alias("as_of"))
+             .agg(F.max_by(F.struct(*fields), F.col("calendar_id")).alias("c")).withColumn("asked", F.lit(False)))
+    asked = dates.select("as_of").distinct().withColumn("asked", F.lit(True))
+    until = Window.partitionBy().orderBy("as_of").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    known = (saved.unionByName(asked, allowMissingColumns=True).withColumn("c", F.max("c").over(until))
+             .where("asked").select("as_of", "c.*"))
+    days, has = saved_business_days(), F.col("calendar_id").isNotNull()
+    return known.select(
+        "as_of",
+        F.when(has, count_before(days, "as_of")).otherwise(F.lit(FALLBACK_ELAPSED_DAYS)).cast("long").alias("elapsed_days"),
+        F.when(has, F.size(days)).otherwise(F.lit(FALLBACK_TOTAL_DAYS)).cast("long").alias("total_days"))
+
+
 def saved_versions(saves: DataFrame) -> DataFrame:
     """Calendar saves with the derived fields a save stores (evaluated at the save date)."""
     latest_per_id = (saves.groupBy("calendar_id")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotapace.functions.text import alias_values, clean_key, strip_ws
+from quotapace.functions.text import alias_values, strip_ws
 from quotapace.sources.schemas import KEY_COLUMNS
 
 
@@ -78,7 +78,3 @@ def coordinator_changes(clean: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_list("coordinator")).alias("coordinators"),
                  F.sum("_n").cast("long").alias("rows"))
             .where(F.size("coordinators") >= 2))
-
-
-def clean_city(df: DataFrame) -> DataFrame:
-    return df.withColumn("city", clean_key("city"))

@@ -81,12 +81,6 @@ def distinct_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return df.distinct()
 
 
-def clean_facts(raw: DataFrame, kind: str) -> DataFrame:
-    """Clean, de-duplicated fact rows of one kind ('signups', 'activations', 'cancellations')."""
-    cleaner = clean_cancellations if kind == "cancellations" else clean_sales
-    return distinct_rows(cleaner(raw))
-
-
 def quarantine_reason(event_date) -> F.Column:
     """Why a fact row has no event time: 'missing', 'impossible' or 'unreadable'."""
     c = F.col(event_date) if isinstance(event_date, str) else event_date
@@ -114,7 +108,8 @@ def ingest_facts(raw: DataFrame, kind: str, clean_path: str, quarantine_path: st
     spark = raw.sparkSession
     cleaner = clean_cancellations if kind == "cancellations" else clean_sales
     columns = CLEAN_CANCELLATION_COLUMNS if kind == "cancellations" else CLEAN_SALES_COLUMNS
-    clean = distinct_rows(cleaner(raw, keep_unparsed=True))
+    # Rows of a cycle meet before the write, so a task leaves few files; large cycles are split.
+    clean = distinct_rows(cleaner(raw, keep_unparsed=True)).hint("rebalance", "cycle_start")
     (clean.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("cycle_start").parquet(clean_path))
     stored = spark.read.parquet(clean_path)

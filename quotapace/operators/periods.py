@@ -28,8 +28,3 @@ def cycle_business_days(cycles: DataFrame) -> DataFrame:
         cycle_end("cycle_start").alias("cycle_end"),
         F.size(F.filter(days, lambda d: ~is_sunday(d))).cast("long").alias("total_days"),
         F.size(F.filter(days, lambda d: is_sunday(d))).cast("long").alias("sundays"))
-
-
-def cycle_working_days(start_col: str = "cycle_start"):
-    """The non-Sunday dates of a cycle as an ascending array."""
-    return F.filter(date_range(start_col, cycle_end(start_col)), lambda d: ~is_sunday(d))

@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType
 from quotapace.functions.dates import parse_event_ts
 from quotapace.functions.numbers import numeric_text
 from quotapace.functions.text import clean_key, strip_ws
-from quotapace.operators.ingest import clean_facts, undated_rows
+from quotapace.operators.ingest import undated_rows
 from quotapace.sources.schemas import CANCELLATION_CONTENT_COLUMNS, SALES_CONTENT_COLUMNS
 
 
@@ -133,10 +133,6 @@ def late_rows(cleans: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def clean_fact_tables(raws: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {source: clean_facts(raw, source) for source, raw in raws.items()}
-
-
 def _nfc_fold_udf():
     def nfc_fold(values: pd.Series) -> pd.Series:
         """Unicode NFC form with no-break spaces as spaces (one Arrow batch at a time)."""

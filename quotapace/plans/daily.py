@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quotapace.functions.dates import date_range
 from quotapace.functions.text import DAILY_TOTAL_LABEL, clean_key_lower, title_case
 from quotapace.operators.ingest import distinct_rows
-from quotapace.plans.params import DEFAULT_AS_OF, daily_period, ntz
+from quotapace.plans.params import DEFAULT_AS_OF, daily_period, period_predicate
 
 DAILY_COLUMNS = ["channel", "day", "actual"]
 
@@ -51,7 +51,7 @@ def daily_by_channel(facts: DataFrame, *, as_of: dt.date = DEFAULT_AS_OF,
     when nothing matched.
     """
     p_start, p_end = daily_period(as_of, start, end)
-    in_period = facts.where(F.col("event_ts").between(ntz(p_start), ntz(p_end)))
+    in_period = facts.where(period_predicate(p_start, p_end))
     f = daily_facts(in_period, deduplicate=deduplicate)
     if region and region.strip():
         f = f.where(F.col("region") == region.strip().lower())

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotapace.functions.dates import cycle_end, date_range, is_sunday, py_add_months
+from quotapace.session import stored
 
 #: Cycle forecast by default.
 DEFAULT_TEST_CYCLE = dt.date(2025, 12, 25)
@@ -83,7 +84,7 @@ def _mae(df: DataFrame, pred) -> float | None:
 
 def forecast_cycle_end(signups: DataFrame, test_cycle: dt.date = DEFAULT_TEST_CYCLE) -> DataFrame:
     """Forecast, run rate and actual final count of every city with sign-ups in ``test_cycle``."""
-    feats = cycle_features(signups)
+    feats = stored(cycle_features(signups))
     train = feats.where(F.col("cycle_start") < F.lit(test_cycle))
     valid_cycle = py_add_months(test_cycle, -1)
     early = train.where(F.col("cycle_start") < F.lit(valid_cycle))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quotapace.functions import metrics as M
 from quotapace.functions.dates import cycle_end, date_range, is_sunday
 from quotapace.functions.text import alias_values, clean_key
+from quotapace.operators.ranking import running_total
 from quotapace.plans.params import period_predicate
 from quotapace.sources.schemas import KEY_COLUMNS
 
@@ -220,12 +221,25 @@ def coordinator_scorecard(signups: DataFrame, targets: DataFrame) -> DataFrame:
 def revenue_percentiles_by_channel(signups: DataFrame) -> DataFrame:
     """Exact median and 90th percentile of revenue per (channel, cycle), linearly interpolated.
 
-    Spark's ``percentile`` is exact; its partial aggregate is a map of
-    distinct values to counts, which stays small for price-like values.
+    Values are counted first, and running counts over ranges of values tell
+    which ones stand at the wanted positions, so no task holds a whole channel.
     """
-    f = _aliased(_dated(signups)).where(F.col("revenue").isNotNull())
-    return (f.groupBy("channel", "cycle_start")
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.percentile("revenue", [0.5, 0.9]).alias("_p"))
-            .select("channel", "cycle_start", "n", F.col("_p")[0].alias("p50"),
-                    F.col("_p")[1].alias("p90")))
+    group = ["channel", "cycle_start"]
+    counts = (_aliased(_dated(signups)).where(F.col("revenue").isNotNull())
+              .groupBy(*group, "revenue").agg(F.count(F.lit(1)).alias("_n")))
+    placed = running_total(counts, group, [F.col("revenue")], F.col("_n"))
+    sizes = placed.groupBy(*group).agg(F.max("upto").alias("n"))
+
+    def at(position):
+        """The value at a position counted from 0; null for all other values."""
+        return F.when((position < F.col("upto")) & (position >= F.col("upto") - F.col("_n")), F.col("revenue"))
+
+    shares = {"p50": F.lit(0.5), "p90": F.lit(0.9)}
+    wanted = {name: share * (F.col("n") - 1) for name, share in shares.items()}
+    ends = [F.max(at(edge(position))).alias(f"_{name}_{side}") for name, position in wanted.items()
+            for side, edge in (("low", F.floor), ("high", F.ceil))]
+    found = placed.join(sizes, group).groupBy(*group, "n").agg(*ends)
+    return found.select(*group, "n", *[
+        (F.col(f"_{name}_low") + (F.col(f"_{name}_high") - F.col(f"_{name}_low")) * (position - F.floor(position)))
+        .alias(name)
+        for name, position in wanted.items()])

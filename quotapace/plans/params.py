@@ -20,6 +20,9 @@ from quotapace.functions.text import clean_selection
 #: Reference date used when a job is run without one.
 DEFAULT_AS_OF = dt.date(2025, 6, 10)
 
+#: Reference date of the page reports, in the middle of a cycle with a saved calendar.
+PAGES_AS_OF = dt.date(2025, 8, 10)
+
 
 @dataclass(frozen=True)
 class ReportParams:

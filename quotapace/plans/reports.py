@@ -15,14 +15,16 @@ shuffle join otherwise. The only explicit broadcasts are one-row tables
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotapace.functions import metrics as M
-from quotapace.functions.text import alias_values, clean_key
+from quotapace.functions.text import alias_values, clean_key, strip_ws
 from quotapace.operators.ingest import distinct_rows
 from quotapace.operators.targets import clean_limits
-from quotapace.plans.params import ReportParams, period_predicate, selection_predicate
+from quotapace.plans.params import ReportParams, ntz, period_predicate, selection_predicate
 from quotapace.sources.schemas import KEY_COLUMNS
 
 CITY_REPORT_COLUMNS = [
@@ -88,10 +90,25 @@ def report_facts(facts: DataFrame, params: ReportParams, period: tuple, columns:
     return distinct_rows(f, columns) if deduplicate else f.select("row_id", *columns)
 
 
-def city_report(facts: DataFrame, targets: DataFrame, day_counts: DataFrame,
-                params: ReportParams = ReportParams(), *, count_volume: bool = False,
-                deduplicate: bool = True) -> DataFrame:
-    """One row per target row with actuals, projection, ratios and alert band.
+def with_city_metrics(rows: DataFrame) -> DataFrame:
+    """Fill missing actuals and add projection and ratios; ``rows`` carry their day counts as _E and _T."""
+    filled = rows.withColumns({
+        "target": F.coalesce("target", F.lit(0.0)),
+        "actual": F.coalesce("actual", F.lit(0)).cast("long"),
+        "revenue": F.coalesce("revenue", F.lit(0.0)),
+        "sellers": F.coalesce("sellers", F.lit(0)).cast("long")})
+    proj = M.projection("actual", "_E", "_T")
+    return filled.withColumns({
+        "projection": proj,
+        "attainment_pct": M.attainment_pct(proj, "target"),
+        "avg_ticket": M.avg_ticket("revenue", "actual"),
+        "productivity": M.productivity("actual", "sellers")})
+
+
+def city_rows(facts: DataFrame, targets: DataFrame, day_counts: DataFrame,
+              params: ReportParams = ReportParams(), *, count_volume: bool = False,
+              deduplicate: bool = True) -> DataFrame:
+    """One row per target row with actuals, projection and ratios: all that the totals line needs.
 
     ``targets`` are clean target rows (``clean_targets``). ``actual`` counts
     matching facts, or with ``count_volume`` only those whose raw volume is
@@ -107,22 +124,50 @@ def city_report(facts: DataFrame, targets: DataFrame, day_counts: DataFrame,
         F.count_distinct("seller").alias("sellers"))
     t = (targets.where(selection_predicate(params, _SELECTIONS))
          .select(F.col("row_id").alias("target_row_id"), *KEY_COLUMNS, "target"))
-    rows = (t.join(agg, KEY_COLUMNS, "left")
-            .select("target_row_id", *KEY_COLUMNS,
-                    F.coalesce("target", F.lit(0.0)).alias("target"),
-                    F.coalesce("actual", F.lit(0)).cast("long").alias("actual"),
-                    F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
-                    F.coalesce("sellers", F.lit(0)).cast("long").alias("sellers")))
-    rows = _with_day_counts(rows, day_counts)
-    proj = M.projection("actual", "_E", "_T")
-    rows = rows.select(
-        "target_row_id", *KEY_COLUMNS, "target", "actual", "revenue", "sellers",
-        proj.alias("projection"),
-        M.attainment_pct(proj, "target").alias("attainment_pct"),
-        M.avg_ticket("revenue", "actual").alias("avg_ticket"),
-        M.productivity("actual", "sellers").alias("productivity"))
-    rows = _flag_below_average(rows).withColumn("alert", M.goal_alert("attainment_pct"))
-    return rows.select(*CITY_REPORT_COLUMNS)
+    return with_city_metrics(_with_day_counts(t.join(agg, KEY_COLUMNS, "left"), day_counts))
+
+
+def city_report(facts: DataFrame, targets: DataFrame, day_counts: DataFrame,
+                params: ReportParams = ReportParams(), *, count_volume: bool = False,
+                deduplicate: bool = True) -> DataFrame:
+    """``city_rows`` with the below-average flag and the alert band."""
+    rows = city_rows(facts, targets, day_counts, params, count_volume=count_volume, deduplicate=deduplicate)
+    return (_flag_below_average(rows).withColumn("alert", M.goal_alert("attainment_pct"))
+            .select(*CITY_REPORT_COLUMNS))
+
+
+def corrected_city_report(facts: DataFrame, targets: DataFrame, day_counts: DataFrame,
+                          params: ReportParams = ReportParams(), *, whole_end_day: bool = True,
+                          merge_duplicate_targets: bool = True, clean_sellers: bool = True) -> DataFrame:
+    """The city report without its known distortions, each correction with its own switch.
+
+    ``whole_end_day`` counts sales of the last day whatever their time,
+    ``merge_duplicate_targets`` makes one row of target rows with equal keys,
+    and ``clean_sellers`` counts a seller typed in several ways once.
+    ``reported_actual`` is what the plain report shows for the same rows.
+    """
+    start, end = params.window_period()
+    last = end + dt.timedelta(days=1)
+    in_time = F.col("event_ts") < ntz(last) if whole_end_day else F.col("event_ts") <= ntz(end)
+    f = distinct_rows(
+        facts.withColumn("channel", alias_values("channel"))
+        .where(period_predicate(start, last) & in_time & selection_predicate(params, _SELECTIONS)),
+        [*KEY_COLUMNS, "event_ts", "seller", "revenue"])
+    seller = F.upper(strip_ws("seller")) if clean_sellers else F.col("seller")
+    agg = f.groupBy(*KEY_COLUMNS).agg(
+        F.count(F.lit(1)).alias("actual"),
+        F.sum("revenue").alias("revenue"),
+        F.count_distinct(seller).alias("sellers"),
+        F.sum((F.col("event_ts") <= ntz(end)).cast("int")).alias("_reported"))
+    t = targets.where(selection_predicate(params, _SELECTIONS))
+    grain = KEY_COLUMNS if merge_duplicate_targets else ["row_id", *KEY_COLUMNS]
+    t = t.groupBy(*grain).agg(F.min(t["row_id"]).alias("target_row_id"), F.count(F.lit(1)).alias("target_rows"),
+                              F.sum("target").alias("target"))
+    rows = with_city_metrics(_with_day_counts(t.join(agg, KEY_COLUMNS, "left"), day_counts)).withColumn(
+        "reported_actual", F.coalesce(F.col("_reported") * F.col("target_rows"), F.lit(0)))
+    head = ["target_row_id", *KEY_COLUMNS]
+    return (_flag_below_average(rows).withColumn("alert", M.goal_alert("attainment_pct"))
+            .select(*head, "target_rows", "reported_actual", *CITY_REPORT_COLUMNS[len(head):]))
 
 
 def city_totals(rows: DataFrame, day_counts: DataFrame) -> DataFrame:
@@ -147,18 +192,21 @@ def city_totals(rows: DataFrame, day_counts: DataFrame) -> DataFrame:
         M.ratio_or_zero(actual, F.coalesce("_sellers", F.lit(0))).alias("productivity"))
 
 
-def seller_report(facts: DataFrame, day_counts: DataFrame, params: ReportParams = ReportParams(),
-                  *, target: float = M.SIGNUP_SELLER_TARGET, deduplicate: bool = True) -> DataFrame:
-    """One row per cleaned (seller, channel) against a fixed goal.
+def seller_rows(facts: DataFrame, day_counts: DataFrame, params: ReportParams = ReportParams(),
+                *, target: float = M.SIGNUP_SELLER_TARGET, deduplicate: bool = True) -> DataFrame:
+    """One row per cleaned (seller, channel) against a fixed goal: all that the totals line needs.
 
     Region and coordinator are those of the group's first exported row
-    (smallest ``row_id``), found with ``min_by`` inside the same aggregate.
+    (smallest ``row_id``). The facts are first combined by place, which is a
+    hash aggregate; only its few rows per seller go through ``min_by``.
     """
     f = report_facts(facts, params, params.window_period(),
                      ["seller", "channel", "region", "coordinator", "revenue"], clean_seller=True,
                      deduplicate=deduplicate)
-    rows = (f.groupBy("seller", "channel")
-            .agg(F.count(F.lit(1)).alias("actual"),
+    places = f.groupBy("seller", "channel", "region", "coordinator").agg(
+        F.count(F.lit(1)).alias("actual"), F.sum("revenue").alias("revenue"), F.min("row_id").alias("row_id"))
+    rows = (places.groupBy("seller", "channel")
+            .agg(F.sum("actual").alias("actual"),
                  F.sum("revenue").alias("revenue"),
                  F.min_by(F.struct("region", "coordinator"), F.col("row_id")).alias("_first"))
             .select("seller", "channel", "_first.region", "_first.coordinator",
@@ -167,14 +215,20 @@ def seller_report(facts: DataFrame, day_counts: DataFrame, params: ReportParams
                     F.coalesce("revenue", F.lit(0.0)).alias("revenue")))
     rows = _with_day_counts(rows, day_counts)
     proj = M.projection("actual", "_E", "_T")
-    rows = rows.select(
+    return rows.select(
         "seller", "channel", "region", "coordinator", "target", "actual", "revenue",
         proj.alias("projection"),
         M.attainment_pct(proj, "target").alias("attainment_pct"),
         M.avg_ticket("revenue", "actual").alias("avg_ticket"),
         F.col("actual").cast("double").alias("productivity"))
-    rows = _flag_below_average(rows).withColumn("alert", M.goal_alert("attainment_pct"))
-    return rows.select(*SELLER_REPORT_COLUMNS)
+
+
+def seller_report(facts: DataFrame, day_counts: DataFrame, params: ReportParams = ReportParams(),
+                  *, target: float = M.SIGNUP_SELLER_TARGET, deduplicate: bool = True) -> DataFrame:
+    """``seller_rows`` with the below-average flag and the alert band."""
+    rows = seller_rows(facts, day_counts, params, target=target, deduplicate=deduplicate)
+    return (_flag_below_average(rows).withColumn("alert", M.goal_alert("attainment_pct"))
+            .select(*SELLER_REPORT_COLUMNS))
 
 
 def seller_totals(rows: DataFrame, day_counts: DataFrame,

@@ -58,6 +58,10 @@ CALENDAR_PREVIEWS = schema(
     "preview_id BIGINT, requested_at TIMESTAMP_NTZ, start_text STRING, end_text STRING, "
     "skip_sundays_text STRING, holiday_flag_text STRING, holidays STRING")
 
+REPORT_REQUESTS = schema(
+    "request_id BIGINT, as_of DATE, start_date DATE, end_date DATE, "
+    "regions ARRAY<STRING>, coordinators ARRAY<STRING>, channels ARRAY<STRING>")
+
 RAW_SCHEMAS = {
     "signups": SALES_EXPORT,
     "activations": SALES_EXPORT,
@@ -67,6 +71,7 @@ RAW_SCHEMAS = {
     "cancel_limits": CEILING_SHEET,
     "calendars": CALENDARS,
     "calendar_previews": CALENDAR_PREVIEWS,
+    "report_requests": REPORT_REQUESTS,
 }
 
 #: Columns of the clean sign-up and activation tables.
