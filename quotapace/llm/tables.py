@@ -1,21 +1,9 @@
-"""Cutting lineage and reading tables, shared by the operators."""
+"""Reading and sizing tables, shared by the operators."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotapace.session import checkpoint_root
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the session's shared checkpoint folder.
-
-    Later plans read the files, so a lost executor costs no recomputation and
-    a plan that uses the rows twice doesn't build them twice.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
