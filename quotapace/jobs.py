@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,12 @@ from quotapace.sources.tables import Tables
 
 FACT_KINDS = ("signups", "activations", "cancellations")
 DIMENSIONS = ["region", "coordinator", "channel"]
+#: What the daily run writes, in this order.
+DAILY_REPORTS = (
+    "signups_by_city", "signups_by_city_totals", "signups_by_seller", "signups_by_seller_totals",
+    "activations_by_city", "activations_by_city_totals", "activations_by_seller",
+    "activations_by_seller_totals", "cancellations_by_city", "cancellations_totals",
+    "daily_signups_by_channel", "signups_facets", "activations_facets", "cancellation_facets", "daily_facets")
 
 
 def _params(params: ReportParams | None, **kw) -> ReportParams:
@@ -228,7 +235,7 @@ def daily_signups_by_channel(spark: SparkSession, data_dir: str, as_of: dt.date
                              region: str | None = None, coordinator: str | None = None,
                              channels: tuple[str, ...] = ()) -> DataFrame:
     return daily_plans.daily_by_channel(
-        clean_sales(Tables(spark, data_dir).signups), as_of=as_of, start=start, end=end,
+        clean_sales(Tables(spark, data_dir).signups, keep_typed=True), as_of=as_of, start=start, end=end,
         region=region, coordinator=coordinator, channels=channels)
 
 
@@ -343,7 +350,8 @@ def seller_report_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filter choices of the daily matrix: lower-case keys of dated sign-ups."""
-    f = daily_plans.daily_facts(clean_sales(Tables(spark, data_dir).signups), deduplicate=False)
+    f = daily_plans.daily_facts(clean_sales(Tables(spark, data_dir).signups, keep_typed=True),
+                                deduplicate=False)
     return facets(f, DIMENSIONS)
 
 
@@ -602,7 +610,7 @@ def forecast_cycle_end(spark: SparkSession, data_dir: str,
 def seller_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stable seller identities across spellings, accents and pasted name lists."""
     t = Tables(spark, data_dir)
-    return seller_identities({"signups": t.signups, "activations": t.activations})
+    return seller_identities([t.signups, t.activations])
 
 
 # Display, export and scheduled runs ----------------------------------------
@@ -685,19 +693,28 @@ def _daily_reports(spark: SparkSession, data_dir: str, as_of: dt.date,
 
 
 def daily_report_refresh(spark: SparkSession, data_dir: str,
-                         as_of: dt.date = ReportParams().as_of, resume: bool = False) -> DataFrame:
+                         as_of: dt.date = ReportParams().as_of) -> DataFrame:
     """Compute and write every pacing report for ``as_of``; return rows written per report.
 
     The exports are ingested once into the clean tables (partitioned by
     cycle); every report then reads those instead of re-parsing the raw
     exports. Reports go to ``reports/as_of=<date>/<report>`` below the
-    shared folder. A rerun replaces them; ``resume=True`` finishes only the
-    reports a stopped run left unwritten.
+    shared folder. A rerun replaces them. If the last run for ``as_of`` was
+    stopped, only the tables and reports that it left unwritten are made.
     """
-    clean = {kind: _ingest(spark, data_dir, kind) for kind in FACT_KINDS}
-    root = table_path(spark, data_dir, "reports", f"as_of={as_of.isoformat()}")
-    counts = RF.write_reports(spark, _daily_reports(spark, data_dir, as_of, clean), root,
-                              resume=resume)
+    day = f"as_of={as_of.isoformat()}"
+    root = table_path(spark, data_dir, "reports", day)
+    tables = {kind: table_path(spark, data_dir, "clean", kind) for kind in FACT_KINDS}
+
+    def write(name: str) -> None:
+        clean = {kind: spark.read.parquet(path) for kind, path in tables.items()}
+        report = _daily_reports(spark, data_dir, as_of, clean)[name]()
+        report.write.mode("overwrite").parquet(f"{root}/{name}")
+
+    steps = {f"ingest {kind}": partial(_ingest, spark, data_dir, kind) for kind in FACT_KINDS}
+    steps |= {name: partial(write, name) for name in DAILY_REPORTS}
+    RF.run_steps(spark, steps, table_path(spark, data_dir, "runs", day))
+    counts = [(name, spark.read.parquet(f"{root}/{name}").count()) for name in DAILY_REPORTS]
     return spark.createDataFrame(counts, "report STRING, rows BIGINT")
 
 

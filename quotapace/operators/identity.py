@@ -1,73 +1,56 @@
 """Seller identities: one stable id per person across spellings.
 
-Sellers are typed by hand: case, spacing (no-break spaces included),
-accents in composed or decomposed form differ, and now and then a cell
-holds a whole pasted list of names separated by '/'. Rows are first counted
-per raw spelling (so the work below runs on distinct spellings, not rows);
-each spelling is split into names; each name gets a match key (accents
-stripped, case folded, white space collapsed); the key's hash is the seller
-id and its most frequent spelling the display name.
+Sellers are typed by hand: case, spacing (no-break spaces included) and
+accents in composed or decomposed form differ, and now and then a cell holds
+a whole pasted list of names separated by '/'. Rows are first counted per
+cell text, so everything after that runs on distinct texts, not rows.
 """
 
 from __future__ import annotations
 
+import re
 import unicodedata
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from quotapace.functions.text import strip_ws
+from quotapace.functions.text import UNICODE_WHITESPACE, strip_ws
 
-#: Separators of pasted name lists.
-LIST_SEPARATORS = r"\s*[/;|]\s*"
+LIST_SEPARATOR = "/"
+_SPACES = re.compile(f"[{UNICODE_WHITESPACE}]+")
 
 
-def _match_key_udf():
-    def match_key(names: pd.Series) -> pd.Series:
-        """Accent-free, case-folded, space-collapsed key (one Arrow batch at a time)."""
-        def key(name):
-            if name is None:
-                return None
-            bare = "".join(ch for ch in unicodedata.normalize("NFKD", name)
-                           if not unicodedata.combining(ch))
-            return " ".join(bare.casefold().split()) or None
+def seller_id(name: str) -> str:
+    """The name without accents, in capitals, with single spaces."""
+    bare = "".join(ch for ch in unicodedata.normalize("NFD", name) if unicodedata.category(ch)[0] != "M")
+    return _SPACES.sub(" ", bare.upper()).strip(" ")
 
-        return names.map(key)
 
-    return F.pandas_udf(match_key, StringType())
+@F.pandas_udf(StringType())
+def _seller_ids(names: pd.Series) -> pd.Series:
+    return names.map(seller_id)
 
 
-def seller_identities(facts: dict[str, DataFrame]) -> DataFrame:
-    """One row per (raw seller spelling, seller id) with the identity's display name.
+def seller_identities(facts: list[DataFrame]) -> DataFrame:
+    """(spelling, seller_id, display_name, rows, list_rows), one row per distinct spelling.
 
-    Columns: raw_seller, seller_id, seller_name, spellings (raw spellings of
-    the identity), rows (fact rows with this raw spelling), from_list
-    (whether the spelling is a pasted list of several names).
+    ``facts`` are export tables with row_id and seller. A spelling is one name
+    of a cell, trimmed; names that are empty or made of accents alone are
+    dropped. ``rows`` counts the facts whose cell holds the spelling, each
+    once, and ``list_rows`` those of them with a list. The display name is the
+    identity's most frequent spelling, of equally frequent ones the first in
+    code point order.
     """
-    frames = [df.select("row_id", "seller").distinct().select("seller") for df in facts.values()]
-    sellers = frames[0]
-    for f in frames[1:]:
-        sellers = sellers.unionByName(f)
-    spellings = (sellers.where(F.col("seller").isNotNull())
-                 .groupBy(F.col("seller").alias("raw_seller"))
-                 .agg(F.count(F.lit(1)).alias("rows")))
-    names = F.filter(F.split(strip_ws("raw_seller"), LIST_SEPARATORS), lambda n: strip_ws(n) != "")
-    exploded = spellings.select(
-        "raw_seller", "rows", (F.size(names) > 1).alias("from_list"),
-        F.explode(names).alias("name"))
-    keyed = (exploded.withColumn("_key", _match_key_udf()(F.col("name")))
-             .where(F.col("_key").isNotNull()))
-    # One name per identity: the spelling used most by itself, then most in lists, then by text.
-    own_rows = F.when(F.col("from_list"), 0).otherwise(F.col("rows"))
-    display = (keyed.groupBy("_key", strip_ws("name").alias("name"))
-               .agg(F.sum(own_rows).alias("_own"), F.sum("rows").alias("_all"))
-               .groupBy("_key")
-               .agg(F.max_by("name", F.struct("_own", "_all", "name")).alias("seller_name")))
-    ids = keyed.select("raw_seller", "rows", "from_list", "_key").distinct()
-    spell_counts = ids.groupBy("_key").agg(F.count(F.lit(1)).alias("spellings"))
-    return (ids.join(display, "_key").join(spell_counts, "_key")
-            .select("raw_seller",
-                    F.substring(F.sha2("_key", 256), 1, 16).alias("seller_id"),
-                    "seller_name", "spellings", "rows", "from_list"))
+    sellers = reduce(DataFrame.unionByName, [df.select("row_id", "seller").distinct().select("seller") for df in facts])
+    cells = sellers.where(F.col("seller").isNotNull()).groupBy("seller").agg(F.count("*").alias("n"))
+    names = F.array_distinct(F.transform(F.split("seller", LIST_SEPARATOR), strip_ws))
+    listed = F.when(F.contains("seller", F.lit(LIST_SEPARATOR)), F.col("n")).otherwise(0)
+    spellings = (cells.select(F.explode(names).alias("spelling"), "n", listed.alias("listed"))
+                 .groupBy("spelling").agg(F.sum("n").alias("rows"), F.sum("listed").alias("list_rows"))
+                 .withColumn("seller_id", _seller_ids("spelling")).where("seller_id <> ''"))
+    display = spellings.groupBy("seller_id").agg(
+        F.min_by("spelling", F.struct(-F.col("rows"), "spelling")).alias("display_name"))
+    return spellings.join(display, "seller_id").select("spelling", "seller_id", "display_name", "rows", "list_rows")

@@ -13,21 +13,27 @@ from pyspark.sql import functions as F
 
 from quotapace.functions.dates import cycle_start, date_shape_ok, parse_event_ts
 from quotapace.functions.numbers import nan_to_null, numeric_text
-from quotapace.functions.text import clean_key, strip_ws
+from quotapace.functions.text import clean_key, clean_key_lower, strip_ws
 from quotapace.sources.schemas import CLEAN_CANCELLATION_COLUMNS, CLEAN_SALES_COLUMNS
 
 #: Raw event date text kept in the stored clean table only for undated rows,
 #: so the quarantine can be written from the null partition without a second scan.
 UNPARSED_COLUMN = "unparsed_event_date"
+#: Keys in small letters, kept only for rows where they don't follow from the
+#: upper-cased ones ('Straße' becomes 'STRASSE', then 'strasse').
+LOWER_KEYS = "lower_keys"
+DAILY_KEYS = ["channel", "region", "coordinator"]
 
 
-def clean_sales(raw: DataFrame, keep_unparsed: bool = False) -> DataFrame:
+def clean_sales(raw: DataFrame, keep_typed: bool = False) -> DataFrame:
     """Clean sign-up or activation export rows (one output row per input row).
 
     Keys are trimmed of Unicode white space and upper-cased (missing as
     'NAN'); the event date is parsed row by row; ``cycle_start`` is the 25th
     on or before the event date; revenue NaN becomes null; ``volume_num`` is
     the numeric value of the volume text. The channel is not aliased here.
+    ``keep_typed`` adds what the clean columns lose of the typed text:
+    ``UNPARSED_COLUMN`` and ``LOWER_KEYS``.
     """
     event_ts = parse_event_ts("event_date")
     cols = [
@@ -43,12 +49,15 @@ def clean_sales(raw: DataFrame, keep_unparsed: bool = False) -> DataFrame:
         F.col("volume"),
         numeric_text("volume").alias("volume_num"),
     ]
-    if keep_unparsed:
-        cols.append(F.when(event_ts.isNull(), F.col("event_date")).alias(UNPARSED_COLUMN))
+    if keep_typed:
+        lower = F.struct(*[clean_key_lower(k).alias(k) for k in DAILY_KEYS])
+        derived = F.struct(*[clean_key_lower(clean_key(k)).alias(k) for k in DAILY_KEYS])
+        cols += [F.when(event_ts.isNull(), F.col("event_date")).alias(UNPARSED_COLUMN),
+                 F.when(lower != derived, lower).alias(LOWER_KEYS)]
     return raw.select(*cols)
 
 
-def clean_cancellations(raw: DataFrame, keep_unparsed: bool = False) -> DataFrame:
+def clean_cancellations(raw: DataFrame, keep_typed: bool = False) -> DataFrame:
     """Clean cancellation export rows: keys, event date, cycle and NaN volume."""
     event_ts = parse_event_ts("event_date")
     cols = [
@@ -60,7 +69,7 @@ def clean_cancellations(raw: DataFrame, keep_unparsed: bool = False) -> DataFram
         clean_key("coordinator").alias("coordinator"),
         nan_to_null("volume").alias("volume"),
     ]
-    if keep_unparsed:
+    if keep_typed:
         cols.append(F.when(event_ts.isNull(), F.col("event_date")).alias(UNPARSED_COLUMN))
     return raw.select(*cols)
 
@@ -109,7 +118,7 @@ def ingest_facts(raw: DataFrame, kind: str, clean_path: str, quarantine_path: st
     cleaner = clean_cancellations if kind == "cancellations" else clean_sales
     columns = CLEAN_CANCELLATION_COLUMNS if kind == "cancellations" else CLEAN_SALES_COLUMNS
     # Rows of a cycle meet before the write, so a task leaves few files; large cycles are split.
-    clean = distinct_rows(cleaner(raw, keep_unparsed=True)).hint("rebalance", "cycle_start")
+    clean = distinct_rows(cleaner(raw, keep_typed=True)).hint("rebalance", "cycle_start")
     (clean.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("cycle_start").parquet(clean_path))
     stored = spark.read.parquet(clean_path)

@@ -1,8 +1,9 @@
 """Day-by-day sign-up volume per channel, with a daily total line.
 
 The long form (channel, day, actual) is the main output; a pivot with one
-column per day is available as a last, display-only step. Keys are
-lower-cased here and the EXTERNO alias is not applied, as in the daily view.
+column per day is available as a last, display-only step. Keys are the typed
+ones in small letters, and the EXTERNO alias is not applied, as in the daily
+view.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quotapace.functions.dates import date_range
 from quotapace.functions.text import DAILY_TOTAL_LABEL, clean_key_lower, title_case
-from quotapace.operators.ingest import distinct_rows
+from quotapace.operators.ingest import DAILY_KEYS, LOWER_KEYS, distinct_rows
 from quotapace.plans.params import DEFAULT_AS_OF, daily_period, period_predicate
 
 DAILY_COLUMNS = ["channel", "day", "actual"]
@@ -23,19 +24,15 @@ DAILY_COLUMNS = ["channel", "day", "actual"]
 def daily_facts(facts: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Dated clean fact rows with lower-case keys and the volume read as a number (null as 0).
 
-    The clean keys are already trimmed with missing cells as 'NAN'; lower-casing
-    them and turning no-break spaces into spaces gives the daily view's keys.
+    ``facts`` is what ``clean_sales`` gives with ``keep_typed``, or a table
+    stored from it.
     """
     f = facts.where(F.col("event_ts").isNotNull())
     if deduplicate:
-        f = distinct_rows(f, ["event_ts", "cycle_start", "city", "channel", "region",
-                              "coordinator", "volume_num"])
+        f = distinct_rows(f, ["event_ts", "cycle_start", *DAILY_KEYS, LOWER_KEYS, "volume_num"])
     return f.select(
         "row_id", "event_ts", "cycle_start",
-        clean_key_lower("city").alias("city"),
-        clean_key_lower("channel").alias("channel"),
-        clean_key_lower("region").alias("region"),
-        clean_key_lower("coordinator").alias("coordinator"),
+        *[F.coalesce(F.col(LOWER_KEYS)[k], clean_key_lower(k)).alias(k) for k in DAILY_KEYS],
         F.coalesce(F.col("volume_num"), F.lit(0.0)).alias("value"))
 
 

@@ -6,8 +6,8 @@
   costs a few cycles, not the history. Re-applying a batch changes nothing.
 * ``refresh_history_cycles`` recomputes the city-cycle history for the
   cycles a load touched and overwrites just those partitions.
-* ``write_reports`` writes each report of a run to its own folder and can
-  resume a stopped run.
+* ``run_steps`` runs the steps of a job and takes up a stopped run where it
+  ended.
 
 Merged data is checkpointed to the shared checkpoint folder before the
 overwrite, which cuts its lineage to the files being replaced.
@@ -90,18 +90,19 @@ def refresh_history_cycles(spark: SparkSession, table_path: str, signups: DataFr
     _write_partitions(fresh, table_path)
 
 
-def write_reports(spark: SparkSession, reports: dict[str, Callable[[], DataFrame]], root: str,
-                  resume: bool = False) -> list[tuple[str, int]]:
-    """Write each report to ``<root>/<name>`` and return (name, rows) per report.
+def run_steps(spark: SparkSession, steps: dict[str, Callable[[], None]], log_path: str) -> None:
+    """Run named steps in order and log each; after a stop, the next call runs only what is missing.
 
-    Each write replaces its folder, so rerunning a day never appends. With
-    ``resume``, reports whose folder already holds a committed write
-    (``_SUCCESS``) are kept and only the missing ones are computed.
+    Once all steps are logged, the next call starts anew.
     """
-    out = []
-    for name, build in reports.items():
-        path = f"{root.rstrip('/')}/{name}"
-        if not (resume and path_exists(spark, f"{path}/_SUCCESS")):
-            build().write.mode("overwrite").parquet(path)
-        out.append((name, spark.read.parquet(path).count()))
-    return out
+    log = "step STRING"
+    done = set()
+    if path_exists(spark, f"{log_path}/_SUCCESS"):
+        done = {row.step for row in spark.read.schema(log).parquet(log_path).collect()}
+    if not done or done >= set(steps):
+        done = set()
+        spark.createDataFrame([], log).write.mode("overwrite").parquet(log_path)
+    for name, step in steps.items():
+        if name not in done:
+            step()
+            spark.createDataFrame([(name,)], log).coalesce(1).write.mode("append").parquet(log_path)

@@ -24,6 +24,10 @@ def _key(x: str) -> str:
     return f"upper({_trim(f'coalesce({x}, {chr(39)}nan{chr(39)})')})"
 
 
+def _lower_key(x: str) -> str:
+    return f"replace(lower({_trim(f'coalesce({x}, {chr(39)}nan{chr(39)})')}), chr(160), ' ')"
+
+
 def _ts_from(s: str, pattern: str, y: int, m: int, d: int) -> str:
     def g(i: int) -> str:
         return f"regexp_extract({s}, '^{pattern}$', {i})"
@@ -148,6 +152,10 @@ day_counts AS (
 
 _PREFIX = _prefix()
 
+#: Sign-up keys of the daily matrix: as typed, in small letters.
+_TYPED_SIGNUP_KEYS = (f"SELECT DISTINCT row_id, {_lower_key('channel')} AS channel, {_lower_key('region')} AS region, "
+                      f"{_lower_key('coordinator')} AS coordinator FROM signups")
+
 
 def city_report_sql(facts: str, goals: str, actual: str, as_of: str = _DEFAULT_AS_OF,
                     start: str = "2025-05-25", end: str = "2025-06-24") -> str:
@@ -446,9 +454,8 @@ def _title(x: str) -> str:
 
 #: Every day of the default cycle per channel of kept sign-ups, plus the daily total line.
 DAILY_SIGNUPS_BY_CHANNEL_SQL = _PREFIX + f""",
-f AS (SELECT replace(lower(channel), chr(160), ' ') AS channel, CAST(event_ts AS DATE) AS day,
-             coalesce(volume_num, 0) AS v
-      FROM clean_signups
+f AS (SELECT typed.channel, CAST(event_ts AS DATE) AS day, coalesce(volume_num, 0) AS v
+      FROM clean_signups JOIN ({_TYPED_SIGNUP_KEYS}) typed USING (row_id)
       WHERE event_ts BETWEEN TIMESTAMP '2025-05-25 00:00:00' AND TIMESTAMP '2025-06-24 00:00:00'),
 days AS (SELECT CAST(unnest(generate_series(TIMESTAMP '2025-05-25', TIMESTAMP '2025-06-24',
                                              INTERVAL 1 DAY)) AS DATE) AS day),
@@ -496,14 +503,33 @@ SELECT DISTINCT source, dimension, value FROM (
 """
 
 #: Daily matrix filter choices: lower-case keys of dated sign-ups.
-DAILY_FACETS_SQL = _PREFIX + """
+DAILY_FACETS_SQL = _PREFIX + f""",
+f AS (SELECT typed.* FROM clean_signups JOIN ({_TYPED_SIGNUP_KEYS}) typed USING (row_id)
+      WHERE event_ts IS NOT NULL)
 SELECT DISTINCT dimension, value FROM (
-  SELECT 'region' AS dimension, replace(lower(region), chr(160), ' ') AS value FROM clean_signups
-  WHERE event_ts IS NOT NULL
-  UNION ALL SELECT 'coordinator', replace(lower(coordinator), chr(160), ' ') FROM clean_signups
-  WHERE event_ts IS NOT NULL
-  UNION ALL SELECT 'channel', replace(lower(channel), chr(160), ' ') FROM clean_signups
-  WHERE event_ts IS NOT NULL)
+  SELECT 'region' AS dimension, region AS value FROM f
+  UNION ALL SELECT 'coordinator', coordinator FROM f
+  UNION ALL SELECT 'channel', channel FROM f)
+"""
+
+#: Seller spellings with the identity they belong to and its display name.
+SELLER_IDENTITY_CLUSTERS_SQL = f"""
+WITH cells AS (
+  SELECT seller, count(*) AS n
+  FROM (SELECT DISTINCT row_id, seller FROM signups UNION ALL SELECT DISTINCT row_id, seller FROM activations)
+  WHERE seller IS NOT NULL GROUP BY seller),
+names AS (
+  SELECT DISTINCT seller, n, {_trim('name')} AS spelling
+  FROM (SELECT seller, n, unnest(string_split(seller, '/')) AS name FROM cells)),
+spellings AS (
+  SELECT spelling, trim(regexp_replace(upper(strip_accents(spelling)), '{_WS}+', ' ', 'g')) AS seller_id,
+         CAST(sum(n) AS BIGINT) AS rows,
+         CAST(sum(CASE WHEN contains(seller, '/') THEN n ELSE 0 END) AS BIGINT) AS list_rows
+  FROM names GROUP BY spelling)
+SELECT spelling, seller_id,
+       first_value(spelling) OVER (PARTITION BY seller_id ORDER BY rows DESC, spelling) AS display_name,
+       rows, list_rows
+FROM spellings WHERE seller_id <> ''
 """
 
 #: First exported row's region and coordinator per cleaned seller and channel.

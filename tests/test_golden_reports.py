@@ -58,7 +58,7 @@ def frames(spark):
         [(1, dt.datetime(2025, 6, 1, 9, 0), dt.date(2025, 5, 25), dt.date(2025, 6, 24),
           True, False, "")], CALENDARS)
     return {
-        "sales": clean_sales(sales),
+        "sales": clean_sales(sales, keep_typed=True),
         "cancels": clean_cancellations(cancels),
         "targets": clean_targets(spark.createDataFrame(TARGETS, TARGET_SHEET)),
         "limits": spark.createDataFrame(LIMITS, CEILING_SHEET),
@@ -160,6 +160,14 @@ def test_cancellations_by_city(frames):
     assert round(t.attainment_pct, 2) == 83.33
 
 
+def test_daily_keys_are_the_typed_ones_in_small_letters(spark):
+    # A made-up sale of a channel whose capitals don't lead back to its small letters.
+    raw = spark.createDataFrame(
+        [(1, "export.xlsx", LOADED, "02/06/2025", "Recife", " Straße\u00a0Nord", None, "C1", "ana", 1.0, "1")], SALES_EXPORT)
+    days = daily_by_channel(clean_sales(raw, keep_typed=True), as_of=AS_OF, channels=("straße nord",))
+    assert {r.channel for r in days.collect()} == {"Straße Nord", "Total Realizado"}
+
+
 def test_daily_by_channel(frames):
     rows = daily_by_channel(frames["sales"], as_of=AS_OF).collect()
     assert len(rows) == 5 * 31

@@ -7,6 +7,7 @@ import json
 import math
 import unicodedata
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from quotapace import jobs
 from quotapace.operators.identity import seller_identities
 from quotapace.plans.estimates import sample_per_file
+from quotapace.plans.refresh import run_steps
+from quotapace.session import fresh_work_path
 from quotapace.sources.schemas import SALES_EXPORT
 
 
@@ -165,22 +168,14 @@ def test_split_key_candidates_match_brute_force(spark, sf001):
 
 
 def test_seller_identities_merge_spellings(spark):
-    # Made-up seller spellings of two people, one cell holding a pasted list.
-    spellings = ["Ana Souza", " ana  souza", "ANA SOUZA", "\u00c1na Souza", "A\u0301na Souza",
-                 "Ana\u00a0Souza", "Bia Lima", "Ana Souza / Bia Lima"]
-    rows = [(i + 1, "f.xlsx", dt.datetime(2025, 1, 1), "01/01/2025", "X", "PAP", "R", "C", s, 1.0, "1")
-            for i, s in enumerate(spellings)]
-    df = spark.createDataFrame(rows, SALES_EXPORT)
-    got = seller_identities({"signups": df}).collect()
-    ids = defaultdict(set)
-    for r in got:
-        ids[r.raw_seller].add(r.seller_id)
-    ana = ids["Ana Souza"]
-    assert len(ana) == 1
-    for s in spellings[1:6]:
-        assert ids[s] == ana, s
-    assert ids["Bia Lima"] != ana
-    assert ids["Ana Souza / Bia Lima"] == ana | ids["Bia Lima"]
+    # Made-up sellers: one with many spellings, one found in lists alone, and cells without a name.
+    cells = ["Ana Souza", "Ana Souza", " ana  souza", "\u00c1na Souza", "A\u0301na\u00a0Souza", "Ana Souza / bia lima/Ana Souza",
+             "Bia Lima/", "/", "\u0301", None]
+    df = spark.createDataFrame([(i, cell) for i, cell in enumerate(cells)], "row_id long, seller string")
+    got = {r.spelling: tuple(r)[1:] for r in seller_identities([df, df.limit(1)]).collect()}
+    ana, bia = ("ANA SOUZA", "Ana Souza"), ("BIA LIMA", "Bia Lima")
+    assert got == {"Ana Souza": (*ana, 4, 1), "ana  souza": (*ana, 1, 0), "\u00c1na Souza": (*ana, 1, 0),
+                   "A\u0301na\u00a0Souza": (*ana, 1, 0), "bia lima": (*bia, 1, 1), "Bia Lima": (*bia, 1, 1)}
 
 
 def test_merge_equals_ingest(spark, sf001):
@@ -243,11 +238,23 @@ def test_formatted_report_rows(spark, sf001):
     assert len(totals) == 1
 
 
-def test_daily_refresh_counts_and_resume(spark, sf001):
+def test_daily_refresh_counts(spark, sf001):
     first = {r.report: r.rows for r in jobs.daily_report_refresh(spark, sf001).collect()}
     assert len(first) == 15
     for name, rows in first.items():
         assert rows == getattr(jobs, name)(spark, sf001).count(), name
-    again = {r.report: r.rows for r in
-             jobs.daily_report_refresh(spark, sf001, resume=True).collect()}
-    assert again == first
+
+
+def test_stopped_run_makes_only_missing_steps(spark):
+    log, ran = fresh_work_path(spark, "steps"), []
+
+    def stop():
+        raise RuntimeError("stopped for the test")
+
+    steps = {name: partial(ran.append, name) for name in "abc"}
+    with pytest.raises(RuntimeError):
+        run_steps(spark, {**steps, "b": stop}, log)
+    run_steps(spark, steps, log)
+    assert ran == ["a", "b", "c"]
+    run_steps(spark, steps, log)
+    assert ran == ["a", "b", "c"] * 2

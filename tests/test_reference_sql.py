@@ -63,6 +63,7 @@ CASES = {
     "deduplicate_reexports": SQL.DEDUPLICATE_REEXPORTS_SQL,
     "date_quality_by_file": SQL.DATE_QUALITY_BY_FILE_SQL,
     "key_spelling_audit": SQL.KEY_SPELLING_AUDIT_SQL,
+    "seller_identity_clusters": SQL.SELLER_IDENTITY_CLUSTERS_SQL,
     "cancellations_totals": SQL.CANCELLATIONS_TOTALS_SQL,
     "signups_by_seller_totals": SQL.SIGNUPS_BY_SELLER_TOTALS_SQL,
     "activations_by_seller_totals": SQL.ACTIVATIONS_BY_SELLER_TOTALS_SQL,
