@@ -747,20 +747,20 @@ def merge_signups_by_row_id(spark: SparkSession, data_dir: str, single: int = 5)
 def incremental_city_cycle_refresh(spark: SparkSession, data_dir: str, single: int = 5) -> DataFrame:
     """Keep the city-cycle history current load by load, rewriting only touched cycles.
 
-    The backlog is one step, the last ``single`` loads are one each, and the
-    last one is repeated.
+    Each load is merged into the clean tables, and the cycles that it touches
+    are counted from there. The backlog is one step, the last ``single`` loads
+    are one each, and the last one is repeated.
     """
     t = Tables(spark, data_dir)
+    raw = {"signups": t.signups, "activations": t.activations}
     path = table_path(spark, data_dir, "history", "city_cycle")
-    steps = _load_steps([t.signups, t.activations], single)
-    loaded = F.lit(False)
-    for step in steps:
-        loaded = loaded | step
-        rows = {k: clean_sales(t.__getattr__(k).where(loaded)) for k in ("signups", "activations")}
-        cycles = RF.touched_cycles(rows["signups"].where(step).select("cycle_start").unionByName(
-            rows["activations"].where(step).select("cycle_start")))
-        RF.refresh_history_cycles(spark, path, distinct_rows(rows["signups"]),
-                                  distinct_rows(rows["activations"]), cycles)
+    clean = {kind: table_path(spark, data_dir, "history", kind) for kind in raw}
+    for step in _load_steps(list(raw.values()), single):
+        cycles = set()
+        for kind, rows in raw.items():
+            cycles.update(RF.upsert_rows(spark, clean[kind], clean_sales(rows.where(step)), CLEAN_SALES_COLUMNS))
+        RF.refresh_history_cycles(spark, path, RF.merged_rows(spark, clean["signups"]),
+                                  RF.merged_rows(spark, clean["activations"]), list(cycles))
     return spark.read.parquet(path).select(
         "city", "channel", "cycle_start", "signups", "activations", "revenue", "sellers",
         "activation_rate")

@@ -45,9 +45,10 @@ def _in_cycles(cycles: list):
 
 
 def upsert_rows(spark: SparkSession, table_path: str, batch: DataFrame,
-                columns: list[str]) -> None:
-    """Merge clean rows into the table by ``row_id``: insert new ids, replace existing ones.
+                columns: list[str]) -> list:
+    """Merge clean rows into the table by ``row_id``; return the cycles that were rewritten.
 
+    New ids are inserted, existing ones replaced.
     Within the batch, a ``row_id`` seen more than once keeps its latest
     ``loaded_at`` (copies are identical, so any one would do).
     """
@@ -57,12 +58,14 @@ def upsert_rows(spark: SparkSession, table_path: str, batch: DataFrame,
                 .select("_r.*"))
     if not path_exists(spark, table_path):
         _write_partitions(incoming.select(*columns), table_path)
-        return
+        return touched_cycles(spark.read.parquet(table_path))
     incoming = incoming.checkpoint(eager=True)
     table = spark.read.parquet(table_path)
     # A corrected date moves a row, so its old cycle is rewritten as well.
     held = table.select("row_id", PARTITION).join(incoming.select("row_id"), "row_id", "left_semi")
     cycles = touched_cycles(incoming.select(PARTITION).union(held.select(PARTITION)))
+    if not cycles:
+        return []
     kept = (table.where(_in_cycles(cycles)).select(*columns)
             .join(incoming.select("row_id"), "row_id", "left_anti"))
     merged = kept.unionByName(incoming.select(*columns)).checkpoint(eager=True)
@@ -71,6 +74,7 @@ def upsert_rows(spark: SparkSession, table_path: str, batch: DataFrame,
                .join(merged.select(F.col(PARTITION).alias("_left")).distinct(),
                      F.col(PARTITION).eqNullSafe(F.col("_left")), "left_anti").checkpoint(eager=True))
     _write_partitions(merged.unionByName(emptied, allowMissingColumns=True), table_path)
+    return cycles
 
 
 def merged_rows(spark: SparkSession, table_path: str) -> DataFrame:
