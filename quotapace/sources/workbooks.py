@@ -2,7 +2,7 @@
 
 Spark has no Excel source, so each workbook is read whole with the
 ``binaryFile`` source and decoded on an executor (the file is a zip of XML
-parts; only the first sheet is read). A workbook cannot be split, so the
+parts; only the first sheet is read, row by row). A workbook cannot be split, so the
 unit of parallelism is the file: the files are range-partitioned by path,
 one file per task.
 
@@ -18,6 +18,7 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -36,6 +37,8 @@ SALES_WORKBOOK_COLUMNS = ["event_date", "city", "channel", "region", "coordinato
                           "revenue", "volume"]
 #: Columns read as numbers; every other column is read as text.
 NUMERIC_COLUMNS = {"revenue"}
+#: Sheet rows held at a time.
+BATCH_ROWS = 10_000
 
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -74,35 +77,39 @@ def _first_sheet_path(zf: zipfile.ZipFile) -> str:
     raise WorkbookError("workbook has no first sheet")
 
 
-def read_sheet_rows(data: bytes) -> list[list]:
-    """The cell values of the first sheet, row by row (skipped cells as None)."""
+def read_sheet_rows(data: bytes) -> Iterator[list]:
+    """The cell values of the first sheet, one row at a time (skipped cells as None)."""
     with zipfile.ZipFile(io.BytesIO(data)) as zf:
         shared = []
         if "xl/sharedStrings.xml" in zf.namelist():
             sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
             shared = [_text_of(si) for si in sst.iter(f"{_NS}si")]
-        sheet = ET.fromstring(zf.read(_first_sheet_path(zf)))
-    rows = []
-    for row in sheet.iter(f"{_NS}row"):
-        values: dict[int, object] = {}
-        for c in row.iter(f"{_NS}c"):
-            m = _CELL_REF.match(c.get("r", ""))
-            col = _column_index(m.group(1)) if m else len(values)
-            kind = c.get("t")
-            v = c.find(f"{_NS}v")
-            if kind == "inlineStr":
-                values[col] = _text_of(c.find(f"{_NS}is"))
-            elif kind == "s" and v is not None:
-                values[col] = shared[int(v.text)]
-            elif kind in ("str", "e") and v is not None:
-                values[col] = v.text
-            elif kind == "b" and v is not None:
-                values[col] = v.text == "1"
-            elif v is not None and v.text is not None:
-                values[col] = float(v.text)
-        width = max(values) + 1 if values else 0
-        rows.append([values.get(i) for i in range(width)])
-    return rows
+        with zf.open(_first_sheet_path(zf)) as sheet:
+            for _, node in ET.iterparse(sheet):
+                if node.tag == f"{_NS}row":
+                    yield _cell_values(node, shared)
+                    node.clear()
+
+
+def _cell_values(row: ET.Element, shared: list[str]) -> list:
+    values: dict[int, object] = {}
+    for c in row.iter(f"{_NS}c"):
+        m = _CELL_REF.match(c.get("r", ""))
+        col = _column_index(m.group(1)) if m else len(values)
+        kind = c.get("t")
+        v = c.find(f"{_NS}v")
+        if kind == "inlineStr":
+            values[col] = _text_of(c.find(f"{_NS}is"))
+        elif kind == "s" and v is not None:
+            values[col] = shared[int(v.text)]
+        elif kind in ("str", "e") and v is not None:
+            values[col] = v.text
+        elif kind == "b" and v is not None:
+            values[col] = v.text == "1"
+        elif v is not None and v.text is not None:
+            values[col] = float(v.text)
+    width = max(values) + 1 if values else 0
+    return [values.get(i) for i in range(width)]
 
 
 def map_headers(header: list, required: list[str]) -> dict[str, int]:
@@ -152,19 +159,17 @@ def _decoder(required: list[str]):
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 rows = read_sheet_rows(bytes(content))
-                if not rows:
+                header = next(rows, None)
+                if header is None:
                     continue
-                where = map_headers(rows[0], required)
-                out = {"source_file": [], "row_number": []}
-                for c in required:
-                    out[c] = []
-                for n, row in enumerate(rows[1:], start=1):
-                    out["source_file"].append(posixpath.basename(path))
-                    out["row_number"].append(n)
+                where, done = map_headers(header, required), 0
+                while part := list(islice(rows, BATCH_ROWS)):
+                    out = {"source_file": posixpath.basename(path), "row_number": range(done + 1, done + len(part) + 1)}
                     for c, i in where.items():
-                        v = row[i] if i < len(row) else None
-                        out[c].append(_as_number(v) if c in NUMERIC_COLUMNS else _as_text(v))
-                yield pd.DataFrame(out)
+                        read = _as_number if c in NUMERIC_COLUMNS else _as_text
+                        out[c] = [read(row[i]) if i < len(row) else None for row in part]
+                    done += len(part)
+                    yield pd.DataFrame(out)
 
     return decode
 
