@@ -49,7 +49,7 @@ def daily_by_channel(facts: DataFrame, *, as_of: dt.date = DEFAULT_AS_OF,
     """
     p_start, p_end = daily_period(as_of, start, end)
     in_period = facts.where(period_predicate(p_start, p_end))
-    f = daily_facts(in_period, deduplicate=deduplicate)
+    f = daily_facts(in_period, deduplicate=False)
     if region and region.strip():
         f = f.where(F.col("region") == region.strip().lower())
     if coordinator and coordinator.strip():
@@ -57,6 +57,9 @@ def daily_by_channel(facts: DataFrame, *, as_of: dt.date = DEFAULT_AS_OF,
     chosen = [c.strip().lower() for c in channels or () if c and c.strip()]
     if chosen:
         f = f.where(F.col("channel").isin(chosen))
+    if deduplicate:
+        # Copies are equal, so they can go last, when few columns are left to shuffle.
+        f = distinct_rows(f, ["event_ts", "channel", "value"])
 
     daily = (f.groupBy("channel", F.to_date("event_ts").alias("day"))
              .agg(F.sum("value").alias("actual")))
