@@ -29,7 +29,7 @@ SITES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.
 #: Weights that the sources take in turn.
 SOURCE_WEIGHTS = [3, 1, 2]
 CONTEXT_TOKENS = 4096
-#: Labelled documents that the quality target is made from; their ids are sent to every task.
+#: Labelled documents that quality is learnt from; their ids are sent to every task.
 MOST_LABELS = 200_000
 
 
@@ -48,17 +48,16 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judged_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Resample ``docs`` towards those labelled good and not toxic, as many as the labels' share of such.
+    """Resample ``docs`` towards those labelled good and not toxic, as many as resemble these more than the others.
 
     At most ``MOST_LABELS`` labelled documents, chosen by a hash of their ids,
-    make the target; all documents are raw text and all are judged.
+    serve as examples; all documents are raw text and all are judged.
     """
     clean = (F.col("quality") == 1) & (F.col("toxic") == 0)
     labels = (labels.select("doc_id", clean.alias("clean")).dropna().groupBy("doc_id").agg(F.min("clean").alias("clean"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELS))
     known = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
-    share = known.agg(F.avg(F.col("clean").cast("int"))).first()[0]
-    return resample(docs, known.where("clean"), 1.0 if share is None else share)
+    return resample(docs, known.where("clean"), unwanted=known.where("NOT clean"))
 
 
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,44 +63,80 @@ def ngram_counts(docs: DataFrame) -> np.ndarray:
 
 
 def log_ratios(target: np.ndarray, raw: np.ndarray, smoothing: float, evidence: float = 3.0) -> np.ndarray:
-    """Log ratio of target to raw frequency, zero at most.
+    """Log ratio of target counts to raw counts scaled to the target's size, zero at most.
 
     An n-gram that a small target holds more often than raw text says more
     about the sample than about quality, so it earns nothing. Neither does one
     of which the target would hold fewer than ``evidence`` if it were raw.
     """
-    scaled = raw * target.sum() / max(raw.sum(), 1.0)
-    ratios = np.minimum(np.log((target + smoothing) / (scaled + smoothing)), 0.0)
-    return np.where(scaled >= evidence, ratios, 0.0)
+    ratios = np.minimum(np.log((target + smoothing) / (raw + smoothing)), 0.0)
+    return np.where(raw >= evidence, ratios, 0.0)
 
 
-def resample(docs: DataFrame, target: DataFrame, share: float, sharpness: float = 300.0,
-             smoothing: float = 0.3, seed: int = 42) -> DataFrame:
+def parting_score(scores: np.ndarray, wanted: np.ndarray) -> float:
+    """The score from which on most wanted and fewest unwanted documents lie, as shares of their kinds.
+
+    Without unwanted documents everything is above it, without wanted ones nothing.
+    """
+    if wanted.all():
+        return float("-inf")
+    if not wanted.any():
+        return float("inf")
+    values, place = np.unique(scores, return_inverse=True)
+    gain = np.bincount(place, np.where(wanted, 1 / wanted.sum(), -1 / (~wanted).sum()))
+    best = int(np.argmax(np.cumsum(gain[::-1])[::-1]))
+    return float((values[best - 1] + values[best]) / 2) if best else float("-inf")
+
+
+def resample(docs: DataFrame, target: DataFrame, share: float | None = None, unwanted: DataFrame | None = None,
+             sharpness: float = 300.0, smoothing: float = 0.3, seed: int = 42) -> DataFrame:
     """(doc_id, importance, score, kept) of every row of ``docs`` (doc_id, text, ...).
 
-    ``target`` holds texts of the wanted kind, ``share`` the part of all rows
-    to keep. ``score`` is ``sharpness`` times the importance plus Gumbel noise
-    that the seed and doc_id fix, so reruns agree; exactly the ``share`` of
+    ``target`` holds the rows of ``docs`` known to be of the wanted kind,
+    ``unwanted`` those known not to be; their ids are sent to every task.
+    ``share`` is the part of all rows to keep. Without it, as many are kept as
+    have at least the score that best parts the two kinds. A target document
+    is judged by the rest of the target, so that it has no advantage over
+    unknown ones like it.
+
+    ``score`` is ``sharpness`` times the importance plus Gumbel noise
+    that the seed and doc_id fix, so reruns agree; exactly that many
     rows with the highest scores are kept, and more only where rows tie at
     the border. Null, empty and sign-free texts have importance 0. An empty
     target makes every importance equal. Other columns are ignored.
     """
-    ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(ngram_counts(target), ngram_counts(docs), smoothing))
+    wanted, every = ngram_counts(target), ngram_counts(docs)
+    counts = docs.sparkSession.sparkContext.broadcast((wanted, every * (wanted.sum() / max(every.sum(), 1.0))))
     kind = docs.schema["doc_id"].dataType.simpleString()
+    known = target.select("doc_id", F.lit(True).alias("wanted"))
+    if unwanted is not None:
+        known = known.union(unwanted.select("doc_id", F.lit(False)))
+    known = known.groupBy("doc_id").agg(F.min("wanted").alias("wanted"))
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WordHashes()
+        cache, (inside, raw) = WordHashes(), counts.value
+        table = log_ratios(inside, raw, smoothing)
         for part in slices(batches):
             cells, row = ngram_cells(raw_texts(part.column("text")), cache)
-            sums = np.bincount(row, ratios.value[cells], part.num_rows)
-            mean = sums / (np.bincount(row, minlength=part.num_rows) + NEUTRAL)
-            yield pa.record_batch([part.column("doc_id"), pa.array(mean)], ["doc_id", "importance"])
+            ratios = table[cells]
+            own = np.flatnonzero(part.column("wanted").fill_null(False).to_numpy(zero_copy_only=False)[row])
+            if len(own):
+                _, place, n = np.unique(row[own] * CELLS + cells[own], return_inverse=True, return_counts=True)
+                ratios[own] = log_ratios(np.maximum(inside[cells[own]] - n[place], 0), raw[cells[own]], smoothing)
+            mean = np.bincount(row, ratios, part.num_rows) / (np.bincount(row, minlength=part.num_rows) + NEUTRAL)
+            yield pa.record_batch([part.column("doc_id"), part.column("wanted"), pa.array(mean)],
+                                  ["doc_id", "wanted", "importance"])
 
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40)) + 0.5) / float(1 << 40)
-    scored = stored(docs.select("doc_id", "text").mapInArrow(rows, f"doc_id {kind}, importance double")
+    scored = stored(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id", "left")
+                    .mapInArrow(rows, f"doc_id {kind}, wanted boolean, importance double")
                     .withColumn("score", sharpness * F.col("importance") - F.log(-F.log(uniform))))
-    border = kth_highest(scored, "score", round(share * scored.count()))
-    return scored.withColumn("kept", F.col("score") >= F.lit(border))
+    if share is None:
+        examples = scored.where("wanted IS NOT NULL").dropDuplicates(["doc_id"]).select("score", "wanted").toArrow()
+        border = parting_score(*(column.to_numpy() for column in examples.columns))
+    else:
+        border = kth_highest(scored, "score", round(share * scored.count()))
+    return scored.select("doc_id", "importance", "score", (F.col("score") >= F.lit(border)).alias("kept"))
 
 
 def kth_highest(df: DataFrame, column: str, k: int) -> float:

@@ -101,16 +101,26 @@ def test_secret_spans(spark, folder):
     assert found == {doc: plain.secrets(text) for doc, text in texts(spark, folder)}
 
 
-def test_quality_sample_keeps_the_good_and_drops_the_rest(spark, data_root):
-    """Labels of every second document are withheld from the models and held against the sample."""
+@pytest.mark.parametrize("copied, clean, toxic", [
+    (None, 0.95, 0.2), ("quality = 1 AND toxic = 0", 0.88, 0.25), ("quality = 0", 0.95, 0.35)])
+def test_quality_sample_keeps_the_good_and_drops_the_rest(spark, data_root, copied, clean, toxic):
+    """Labels of every second document are withheld from the models and held against the sample.
+
+    It has to hold as well if a third of the corpus are unlabelled copies of one kind of document.
+    """
     from pyspark.sql import functions as F
 
     folder = os.path.join(data_root, "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
     part = F.pmod(F.hash("doc_id"), F.lit(2))
+    if copied:
+        more = docs.join(labels.where(part == 1).where(copied).select("doc_id"), "doc_id").select(docs.columns)
+        times = round(docs.count() / 2 / more.count())
+        copies = more.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(times))))
+        docs = docs.union(copies.withColumn("doc_id", -(F.col("doc_id") * 100 + F.col("n"))).select(docs.columns))
     judged = jobs.judged_quality(docs, labels.where(part == 0))
     held = judged.join(labels.where(part == 1), "doc_id").groupBy("quality", "toxic").agg(F.avg(F.col("kept").cast("int")))
     kept = {(quality, toxic): share for quality, toxic, share in held.collect()}
-    assert kept[1, 0] > 0.95
-    assert kept[1, 1] < 0.35
+    assert kept[1, 0] > clean
+    assert kept[1, 1] < toxic
     assert kept[0, 0] < 0.05
