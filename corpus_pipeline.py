@@ -18,8 +18,6 @@ from quotapace.llm.simhash import near_duplicates
 from quotapace.llm.tables import read_table
 from quotapace.session import fresh_work_path
 
-BLANK = r"\x20\x09-\x0D"
-
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without those whose doc_id is in ``dropped``; its columns can't clash."""
@@ -52,20 +50,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix itself: a row for each pass over a document, with the column ``pass``.
-
-    The last pass may take only the first words of a text.
-    """
-    taken = (mix_sources(docs, jobs.SOURCE_WEIGHTS, passes=2, total=1.5).where("taken > 0")
+    """The mix itself: a row for each pass over a document, with the column ``pass``; texts stay whole."""
+    taken = (mix_sources(docs, jobs.SOURCE_WEIGHTS, passes=2, total=1.5, whole=True).where("taken > 0")
              .dropDuplicates(["doc_id"]).select(F.struct("doc_id", "size", "taken").alias("share")))
-    whole, wanted = F.col("share.size"), F.col("share.taken")
     rows = (docs.select(F.struct(*docs.columns).alias("doc")).join(taken, F.col("doc.doc_id") == F.col("share.doc_id"))
-            .withColumn("pass", F.explode(F.sequence(F.lit(1), F.ceil(wanted / whole).cast("int")))))
-    words = F.least(whole, wanted - (F.col("pass") - 1) * whole)
-    pieces = F.split(F.regexp_replace("doc.text", f"^[{BLANK}]+", ""), f"(?<=[{BLANK}])(?=[^{BLANK}])")
-    text = F.when(words == whole, F.col("doc.text")).otherwise(F.array_join(F.slice(pieces, 1, words.cast("int")), ""))
-    kept = [F.col("doc")[name].alias(name) for name in docs.columns if name not in ("text", "n_chars", "pass")]
-    return rows.select(*kept, text.alias("text"), F.length(text).cast("bigint").alias("n_chars"), "pass")
+            .withColumn("pass", F.explode(F.expr("sequence(1, CAST(share.taken DIV share.size AS INT))"))))
+    return rows.select(*[F.col("doc")[name].alias(name) for name in docs.columns if name != "pass"], "pass")
 
 
 STAGES = [

@@ -73,8 +73,27 @@ def sainte_lague(claims: DataFrame, group: list[str], seats: Column) -> DataFram
             .select(*names, (F.col("certain") + F.col("won")).alias("quota")))
 
 
+def whole_passes(located: DataFrame, seed: int) -> DataFrame:
+    """``taken`` rounded to whole passes over each document, within half a document for every source.
+
+    The words that a source takes from documents in part are given to the
+    first of these in seeded order, as whole documents. There are about two
+    such documents in a shard.
+    """
+    rest = F.col("taken") % F.greatest("size", F.lit(1))
+    cut = located.withColumn("rest", rest).withColumn("in_part", rest > 0)
+    source = Window.partitionBy("source", "in_part")
+    line = source.orderBy(F.xxhash64(F.lit(seed + 3), "doc_id"), "doc_id", "start").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    parts = cut.where("in_part")
+    # A document is taken if more than half of it lies before the end of the wanted words.
+    full = F.sum("size").over(line) - F.col("size") / 2 < F.sum("rest").over(source)
+    rounded = parts.withColumn("taken", F.col("taken") - F.col("rest") + F.when(full, F.col("size")).otherwise(0))
+    return cut.where("NOT in_part").union(rounded.select(cut.columns))
+
+
 def mix_sources(docs: DataFrame, weights: list[float], passes: int = 2, total: float = 1.5,
-                seed: int = 42) -> DataFrame:
+                seed: int = 42, whole: bool = False) -> DataFrame:
     """(doc_id, size, source_size, target, taken) of every row of ``docs`` (doc_id, source, text, ...).
 
     ``size`` counts the words of a text, ``source_size`` and ``target`` belong
@@ -82,7 +101,7 @@ def mix_sources(docs: DataFrame, weights: list[float], passes: int = 2, total: f
     takes; beyond ``size`` they repeat, up to ``passes`` times. Null and empty
     texts have size 0 and give nothing. Null is a source of its own. Repeated
     rows count as often as they occur and share the same place. Other columns
-    are ignored.
+    are ignored. With ``whole``, documents are taken in whole passes only.
     """
     sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
                         .cast("bigint").alias("size"))
@@ -120,4 +139,7 @@ def mix_sources(docs: DataFrame, weights: list[float], passes: int = 2, total: f
 
     taken = (F.floor(F.col("words") / size) * F.col("size") + overlap(begin, F.least(begin + part, size))
              + overlap(F.lit(0), begin + part - size))
-    return located.select("doc_id", "size", "source_size", "target", taken.cast("bigint").alias("taken"))
+    located = located.withColumn("taken", taken.cast("bigint"))
+    if whole:
+        located = whole_passes(stored(located.select("doc_id", "source", "size", "source_size", "target", "start", "taken")), seed)
+    return located.select("doc_id", "size", "source_size", "target", "taken")

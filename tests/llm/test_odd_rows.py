@@ -137,3 +137,15 @@ def test_pipeline_keeps_the_columns(spark, data_root):
         count = docs.count()
     mix = corpus_pipeline.mix(spark, docs, f"{data_root}/odd")
     assert set(mix.columns) == {*columns, "pass"} and mix.count() > 0
+
+
+def test_mix_takes_whole_texts(spark, data_root):
+    docs = docs_of(spark, *[(i, f"{i} " + "word " * (50 + i * 37 % 400), "abc"[i % 3]) for i in range(300)])
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    rows = corpus_pipeline.mix(spark, docs, data_root).collect()
+    assert all(r.text == texts[r.doc_id] for r in rows)
+    assert len({(r.doc_id, r["pass"]) for r in rows}) == len(rows)
+    targets = {r.doc_id: r.target for r in mix_sources(docs, [3, 1, 2], passes=2, total=1.5).collect()}
+    for first, source in enumerate("abc"):
+        words = sum(len(r.text.split()) for r in rows if r.source == source)
+        assert abs(words - targets[first]) <= 450
