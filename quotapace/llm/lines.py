@@ -3,9 +3,11 @@
 ``LineIndex`` keeps, for every long enough line, which documents hold it: an
 exact reference table. One cuckoo filter per shard of the line hashes stands
 before it. A line that its filter doesn't know is new, so only possible
-repeats are looked up in the table when documents are added. Deleting
-documents takes their references out again, and a line that loses its last
-one leaves the filter; a line that falls back to one holder is whole again.
+repeats are looked up in the table when documents are added. Every line in the
+table has a tag of its own in one filter, even if the filter took it for known
+before. Deleting documents takes their references out again, and a line that
+loses its last one takes its tag along; a line that falls back to one holder
+is whole again.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ BLANKS = b" \t\n\v\f\r"
 SHARD_LINES = 1 << 19
 SLOTS = 4
 REFERENCE = "low bigint, high bigint, doc_id bigint"
+TAGGED = "low bigint, high bigint, filter int"
 
 
 class CuckooFilter:
@@ -103,6 +106,24 @@ class CuckooFilter:
                     break
 
 
+def filters_of(row: pa.Table) -> list[CuckooFilter]:
+    """The filters of a shard, from its row or none."""
+    return [CuckooFilter.read(slots) for slots in row.column("slots")[0].as_py()] if row.num_rows else []
+
+
+def with_filters(lines: pa.Table, shard: int, filters: list[CuckooFilter]) -> pa.Table:
+    """``lines`` and one more row, null but for the columns ``shard`` and ``slots``, that holds the filters."""
+    own = pa.table([pa.array([shard], pa.int32()), pa.array([[one.slots.tobytes() for one in filters]], pa.list_(pa.binary()))],
+                   ["shard", "slots"])
+    return pa.concat_tables([lines, own], promote_options="default").select([*lines.column_names, "shard", "slots"])
+
+
+def tag_lines(low: np.ndarray, filters: list[CuckooFilter]) -> int:
+    """Add lines to the last filter, or to a new one if it is full; gives that filter's number."""
+    filters[-1:] = filters[-1].with_more(low) if filters else [CuckooFilter.holding(low)]
+    return len(filters) - 1
+
+
 def line_hashes(text: bytes, least: int) -> tuple[list[bytes], list[bytes | None]]:
     """The lines of a text, and a 128-bit hash of each that is long enough to compare."""
     lines, hashes = text.split(b"\n"), []
@@ -131,9 +152,10 @@ def line_references(docs: DataFrame, least: int = 10) -> DataFrame:
 
 @dataclass
 class LineIndex:
-    """References of all lines, their filters by shard, and the number of shards."""
+    """References of all lines, the filter that has each line's tag, the filters by shard, and the number of shards."""
 
     references: DataFrame
+    tagged: DataFrame
     filters: DataFrame
     shards: int
     least: int = 10
@@ -142,8 +164,8 @@ class LineIndex:
     def empty(cls, spark: SparkSession, lines: int = 0, least: int = 10) -> LineIndex:
         """An index without documents, with shards for about ``lines`` distinct lines."""
         shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(lines / SHARD_LINES))
-        return cls(spark.createDataFrame([], REFERENCE), spark.createDataFrame([], "shard int, slots array<binary>"),
-                   shards, least)
+        return cls(spark.createDataFrame([], REFERENCE), spark.createDataFrame([], TAGGED),
+                   spark.createDataFrame([], "shard int, slots array<binary>"), shards, least)
 
     def _shard(self) -> Column:
         return F.pmod("high", F.lit(self.shards)).cast("int").alias("shard")
@@ -159,55 +181,61 @@ class LineIndex:
         held = fresh.groupBy("low", "high").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
 
         def admit(key: tuple, lines: pa.Table, old: pa.Table) -> pa.Table:
-            low = lines.column("low").to_numpy()
-            known = [CuckooFilter.read(slots) for slots in old.column("slots")[0].as_py()] if old.num_rows else []
+            low, filters = lines.column("low").to_numpy(), filters_of(old)
             seen = np.zeros(len(low), bool)
-            for one in known:
+            for one in filters:
                 seen |= one.has(low)
-            known[-1:] = known[-1].with_more(low[~seen]) if known else [CuckooFilter.holding(low)]
-            size = lines.num_rows
-            return pa.table(
-                [pa.array([key[0].as_py()] * (size + 1), pa.int32()),
-                 *(pa.concat_arrays([lines.column(name).combine_chunks(), pa.nulls(1, pa.int64())])
-                   for name in ("low", "high", "owner", "last")),
-                 pa.array([*seen.tolist(), None], pa.bool_()),
-                 pa.array([None] * size + [[one.slots.tobytes() for one in known]], pa.list_(pa.binary()))],
-                ["shard", "low", "high", "owner", "last", "seen", "slots"])
+            number = tag_lines(low[~seen], filters)
+            lines = lines.select(["low", "high", "owner", "last"]).append_column(
+                "filter", pa.array(np.full(len(low), number), pa.int32(), mask=seen))
+            return with_filters(lines, key[0].as_py(), filters)
 
         admitted = stored(
             held.withColumn("shard", self._shard()).groupBy("shard").cogroup(self.filters.groupBy("shard"))
-            .applyInArrow(admit, "shard int, low bigint, high bigint, owner bigint, last bigint, "
-                                 "seen boolean, slots array<binary>"))
-        possible = admitted.where("seen").select("low", "high")
-        known = (self.references.join(possible, ["low", "high"]).groupBy("low", "high")
-                 .agg(F.min("doc_id").alias("first_known"), F.max("doc_id").alias("last_known")))
-        repeated = (admitted.where("slots IS NULL").join(known, ["low", "high"], "left")
+            .applyInArrow(admit, "low bigint, high bigint, owner bigint, last bigint, filter int, "
+                                 "shard int, slots array<binary>"))
+        lines = admitted.where("slots IS NULL")
+        possible = lines.where("filter IS NULL").select("low", "high")
+        known = stored(self.references.join(possible, ["low", "high"]).groupBy("low", "high")
+                       .agg(F.min("doc_id").alias("first_known"), F.max("doc_id").alias("last_known")))
+        repeated = (lines.join(known, ["low", "high"], "left")
                     .select("low", "high", F.least("owner", "first_known").alias("owner"),
                             F.greatest("last", "last_known").alias("last"))
                     .where("owner < last").select("low", "high", "owner"))
+
+        def admit_mistaken(key: tuple, lines: pa.Table, old: pa.Table) -> pa.Table:
+            low, filters = lines.column("low").to_numpy(), filters_of(old)
+            number = tag_lines(low, filters) if len(low) else 0
+            lines = lines.select(["low", "high"]).append_column("filter", pa.array(np.full(len(low), number), pa.int32()))
+            return with_filters(lines, key[0].as_py(), filters)
+
+        # New lines that a filter took for known share a tag with another line, and need their own.
+        mistaken = possible.join(known, ["low", "high"], "left_anti").withColumn("shard", self._shard())
         filters = admitted.where("slots IS NOT NULL").select("shard", "slots")
-        return LineIndex(self.references.union(fresh), filters, self.shards, self.least), repeated
+        late = stored(mistaken.groupBy("shard").cogroup(filters.groupBy("shard"))
+                      .applyInArrow(admit_mistaken, f"{TAGGED}, shard int, slots array<binary>"))
+        tagged = (self.tagged.union(lines.where("filter IS NOT NULL").select("low", "high", "filter"))
+                  .union(late.where("slots IS NULL").select("low", "high", "filter")))
+        return LineIndex(self.references.union(fresh), tagged, late.where("slots IS NOT NULL").select("shard", "slots"),
+                         self.shards, self.least), repeated
 
     def remove(self, doc_ids: DataFrame) -> LineIndex:
         """The index without the documents named in the column ``doc_id``."""
         gone = doc_ids.select("doc_id").distinct()
         left = stored(self.references.join(gone, "doc_id", "left_anti").select("low", "high", "doc_id"))
-        orphans = (self.references.join(gone, "doc_id", "left_semi").select("low", "high").distinct()
-                   .join(left, ["low", "high"], "left_anti"))
+        orphans = stored(self.references.join(gone, "doc_id", "left_semi").select("low", "high").distinct()
+                         .join(left, ["low", "high"], "left_anti").join(self.tagged, ["low", "high"]))
 
         def discard(key: tuple, lines: pa.Table, old: pa.Table) -> pa.Table:
-            known, low = [CuckooFilter.read(slots) for slots in old.column("slots")[0].as_py()], lines.column("low").to_numpy()
-            for one in known:
-                there = one.has(low)
-                one.remove(low[there])
-                low = low[~there]
-            return pa.table([pa.array([key[0].as_py()], pa.int32()),
-                             pa.array([[one.slots.tobytes() for one in known]], pa.list_(pa.binary()))],
-                            ["shard", "slots"])
+            low, number, filters = lines.column("low").to_numpy(), lines.column("filter").to_numpy(), filters_of(old)
+            for place, one in enumerate(filters):
+                one.remove(low[number == place])
+            return with_filters(lines.slice(0, 0).select(["low"]), key[0].as_py(), filters).select(["shard", "slots"])
 
         filters = stored(orphans.withColumn("shard", self._shard()).groupBy("shard")
                          .cogroup(self.filters.groupBy("shard")).applyInArrow(discard, "shard int, slots array<binary>"))
-        return LineIndex(left, filters, self.shards, self.least)
+        tagged = stored(self.tagged.join(orphans.select("low", "high"), ["low", "high"], "left_anti"))
+        return LineIndex(left, tagged, filters, self.shards, self.least)
 
 
 def drop_repeated_lines(docs: DataFrame, index: LineIndex, repeated: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 import corpus_pipeline
 from quotapace.llm import graph, vectors
 from quotapace.llm.decontaminate import find_benchmark_passages
-from quotapace.llm.lines import CuckooFilter, LineIndex, drop_repeated_lines
+from quotapace.llm.lines import CuckooFilter, LineIndex, drop_repeated_lines, line_hashes
 from quotapace.llm.mixing import mix_sources
 from quotapace.llm.passages import remove_repeated_passages
 from quotapace.llm.quality import kth_highest, resample
@@ -91,6 +91,33 @@ def test_removed_documents_give_their_lines_back(spark):
     assert repeated.collect() == []
 
 
+def lines_with_one_tag(shards: int) -> tuple[str, str]:
+    """Two lines of one shard that the smallest filter can't tell apart."""
+    lines = [f"a line of its own, number {n}" for n in range(20_000)]
+    hashes = np.frombuffer(b"".join(line_hashes(line.encode(), 10)[1][0] for line in lines), np.int64).reshape(-1, 2)
+    tags, first, second = CuckooFilter(np.zeros((16, 4), np.uint16)).places(hashes[:, 0].copy())
+    seen = {}
+    for line, *place in zip(lines, tags, np.minimum(first, second), hashes[:, 1] % shards):
+        if tuple(place) in seen:
+            return seen[tuple(place)], line
+        seen[tuple(place)] = line
+    raise AssertionError("no such lines")
+
+
+@pytest.mark.parametrize("removed, others", [(1, 0), (2, 0), (1, 1000), (2, 1000)])
+def test_lines_that_share_a_tag_are_removed_apart(spark, removed, others):
+    """The second line looks known to the filter; many others in its batch make a second filter necessary."""
+    index = LineIndex.empty(spark)
+    texts = dict(enumerate(lines_with_one_tag(index.shards), 1))
+    index, _ = index.add(docs_of(spark, (1, texts[1], "a")))
+    more = "\n".join([texts[2], *(f"one of many other lines, {n}" for n in range(others))])
+    index, repeated = index.add(docs_of(spark, (2, more, "a")))
+    assert repeated.collect() == []
+    index = index.remove(spark.createDataFrame([(removed,)], "doc_id long"))
+    _, repeated = index.add(docs_of(spark, (3, texts[3 - removed], "a")))
+    assert [r.owner for r in repeated.collect()] == [3 - removed]
+
+
 def test_cuckoo_filter_keeps_and_forgets():
     hashes = np.random.default_rng(1).integers(0, 1 << 62, 100_000)
     known = CuckooFilter.holding(hashes[:50_000])
