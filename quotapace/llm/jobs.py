@@ -8,6 +8,7 @@ compare.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -31,6 +32,8 @@ SOURCE_WEIGHTS = [3, 1, 2]
 CONTEXT_TOKENS = 4096
 #: Labelled documents that quality is learnt from; their ids are sent to every task.
 MOST_LABELS = 200_000
+#: Steps in which documents enter a new line index; each looks up the lines of those before.
+LINE_BATCHES = 2
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +97,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``drop_repeated_lines`` for documents that form an index of their own."""
+    """``drop_repeated_lines`` for documents that form an index of their own, added in ``LINE_BATCHES`` steps."""
     lines = docs.selectExpr("coalesce(sum(length(text) - length(replace(text, '\\n', '')) + 1), 0) AS n").first().n
-    index, repeated = LineIndex.empty(docs.sparkSession, lines).add(docs)
-    return drop_repeated_lines(docs, index, repeated)
+    index, found = LineIndex.empty(docs.sparkSession, lines), []
+    for batch in range(LINE_BATCHES):
+        index, repeated = index.add(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(LINE_BATCHES)) == batch))
+        found.append(repeated)
+    # A later batch may bring a smaller doc_id, which then owns the line.
+    owners = reduce(DataFrame.union, found).groupBy("low", "high").agg(F.min("owner").alias("owner"))
+    return drop_repeated_lines(docs, index, owners)
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

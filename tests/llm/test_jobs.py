@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 
 from quotapace.llm import jobs
+from quotapace.llm.lines import LineIndex, drop_repeated_lines
 from tests.llm import plain
 
 
@@ -77,6 +78,15 @@ def test_repeated_lines(spark, folder):
     assert found == plain.repeated_lines(texts(spark, folder))
 
 
+def test_lines_repeated_across_batches(spark, data_root, monkeypatch):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text")
+    once = drop_repeated_lines(docs, *LineIndex.empty(spark).add(docs)).collect()
+    add, sizes = LineIndex.add, []
+    monkeypatch.setattr(LineIndex, "add", lambda index, batch: sizes.append(batch.count()) or add(index, batch))
+    assert sorted(jobs.without_repeated_lines(docs).collect()) == sorted(once)
+    assert len(sizes) > 1 and all(sizes) and sum(sizes) == len(once)
+
+
 def test_source_mix(spark, folder):
     rows = jobs.source_mix(spark, folder).collect()
     assert sorted(map(tuple, rows)) == sorted(map(tuple, jobs.source_mix(spark, folder).collect()))
