@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from quotapace.llm.decontaminate import find_benchmark_passages
 from quotapace.llm.lines import LineIndex, drop_repeated_lines
 from quotapace.llm.mixing import mix_sources
+from quotapace.llm.neighbours import MultiIndex, nearest, whole_vectors
 from quotapace.llm.passages import remove_repeated_passages
 from quotapace.llm.quality import resample
 from quotapace.llm.secrets import KINDS, find_secrets
@@ -44,6 +45,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def nearest_directions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 nearest other vectors found, by cosine, for every 50th vector."""
+    vectors = whole_vectors(read_table(spark, data_dir, "embeddings"))
+    return nearest(MultiIndex.of(vectors), vectors.where("vec_id % 50 = 0"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and the component of near copies it belongs to."""
     found = near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, max_distance=4)
