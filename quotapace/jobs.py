@@ -730,17 +730,13 @@ def _load_steps(raws: list[DataFrame], single: int) -> list[Column]:
     return [at < ntz(last[0]), *(at == ntz(load) for load in last), at == ntz(last[-1])]
 
 
-def merge_signups_by_row_id(spark: SparkSession, data_dir: str, single: int = 5) -> DataFrame:
-    """Upsert loads into the clean sign-up table in load-time order; return the table.
+def merge_signups_by_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert loads into the clean sign-up table one by one, in load-time order; return the table.
 
-    The backlog fills the table in one merge, which keeps each row id's latest
-    load. The last ``single`` loads follow one by one, and the very last is
-    applied once more: a reload changes nothing.
+    A further call applies only loads that came since, and the newest one again, which changes nothing.
     """
-    raw = Tables(spark, data_dir).signups
     path = table_path(spark, data_dir, "merged", "signups")
-    for step in _load_steps([raw], single):
-        RF.upsert_rows(spark, path, clean_sales(raw.where(step)), CLEAN_SALES_COLUMNS)
+    RF.merge_loads(spark, path, clean_sales(Tables(spark, data_dir).signups), CLEAN_SALES_COLUMNS)
     return RF.merged_rows(spark, path).select(*CLEAN_SALES_COLUMNS)
 
 

@@ -1,9 +1,9 @@
 """Stored tables kept current by merges and partition overwrites.
 
-* ``upsert_rows`` merges a batch of clean rows into a table partitioned by
-  ``cycle_start``, keyed on ``row_id``: only the cycles the batch touches
-  are read and rewritten (dynamic partition overwrite), so a daily load
-  costs a few cycles, not the history. Re-applying a batch changes nothing.
+* ``merge_loads`` merges loads one by one into a table partitioned by
+  ``cycle_start``, keyed on ``row_id``. A load of new ids is appended; one that
+  corrects or repeats rows goes through ``upsert_rows``, which reads and rewrites
+  only the cycles concerned (dynamic partition overwrite).
 * ``refresh_history_cycles`` recomputes the city-cycle history for the
   cycles a load touched and overwrites just those partitions.
 * ``run_steps`` runs the steps of a job and takes up a stopped run where it
@@ -15,12 +15,14 @@ overwrite, which cuts its lineage to the files being replaced.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotapace.plans.history import city_cycle_history
+from quotapace.plans.params import ntz
 from quotapace.session import checkpoint_root, path_exists
 
 PARTITION = "cycle_start"
@@ -44,13 +46,64 @@ def _in_cycles(cycles: list):
     return pred
 
 
+#: What a merge leaves behind for the next one: which row ids of which cycle a load brought.
+RANGES = "load TIMESTAMP_NTZ, cycle_start DATE, low BIGINT, high BIGINT"
+
+
+def id_ranges(rows: DataFrame) -> list:
+    """Lowest and highest ``row_id`` per load and cycle: a few small rows, however large the loads."""
+    return (rows.groupBy(F.col("loaded_at").alias("load"), PARTITION)
+            .agg(F.min("row_id").alias("low"), F.max("row_id").alias("high")).collect())
+
+
+def merge_loads(spark: SparkSession, table_path: str, rows: DataFrame, columns: list[str]) -> None:
+    """Merge clean ``rows`` into the table by ``row_id``, one load at a time, oldest first.
+
+    Only loads that the table lacks are applied, and the newest one that it holds
+    once more, since that run may have been stopped halfway. The rows are first
+    laid out by load, so a step reads only its own.
+
+    The table keeps the range of ids of each load and cycle. A load whose ids lie
+    outside all of them is new throughout and is appended. Any other is merged
+    with ``upsert_rows``, which then reads only the cycles whose ranges it meets.
+    """
+    checkpoint_root(spark)
+    log, held = f"{table_path}_ids", []
+    if path_exists(spark, log) and path_exists(spark, table_path):
+        newest = spark.read.parquet(table_path).agg(F.max("loaded_at")).first()[0]
+        if newest is not None:
+            rows = rows.where(F.col("loaded_at") >= ntz(newest))
+            held = spark.read.schema(RANGES).parquet(log).where(F.col("load") < ntz(newest)).distinct().collect()
+    staged = f"{table_path}_loads/{uuid.uuid4().hex}"
+    by_load = rows.withColumn("load", F.date_format("loaded_at", "yyyyMMddHHmmssSSSSSS")).distinct()
+    by_load.repartition("load").write.partitionBy("load").parquet(staged)
+    ranges: dict = {}
+    for r in id_ranges(spark.read.schema(rows.schema).parquet(staged)):
+        ranges.setdefault(r.load, []).append(r)
+    # Noted before the rows are written: a range too many costs a look, one too few would cost a row.
+    spark.createDataFrame([r for own in ranges.values() for r in own], RANGES).coalesce(1).write.mode("append").parquet(log)
+    reader, fresh = spark.read.schema(rows.schema), False
+    for load in sorted(ranges):
+        own = ranges[load]
+        met = {r[PARTITION] for r in held for o in own if r.low <= o.high and o.low <= r.high}
+        batch = reader.parquet(f"{staged}/load={load:%Y%m%d%H%M%S%f}")
+        if fresh and not met:
+            batch.select(*columns).coalesce(1).write.mode("append").partitionBy(PARTITION).parquet(table_path)
+        else:
+            # The first load of a run may be there in part.
+            upsert_rows(spark, table_path, batch, columns, within=[*met, *(r[PARTITION] for r in own)])
+            fresh = True
+        held += own
+
+
 def upsert_rows(spark: SparkSession, table_path: str, batch: DataFrame,
-                columns: list[str]) -> list:
+                columns: list[str], within: list | None = None) -> list:
     """Merge clean rows into the table by ``row_id``; return the cycles that were rewritten.
 
-    New ids are inserted, existing ones replaced.
-    Within the batch, a ``row_id`` seen more than once keeps its latest
-    ``loaded_at`` (copies are identical, so any one would do).
+    New ids are inserted, existing ones replaced, and rows that the table holds
+    as they are write nothing. Within the batch, a ``row_id`` seen more than once
+    keeps its latest ``loaded_at`` (copies are identical, so any one would do).
+    ``within`` names the only cycles that can hold these ids already.
     """
     checkpoint_root(spark)
     incoming = (batch.groupBy("row_id")
@@ -59,10 +112,12 @@ def upsert_rows(spark: SparkSession, table_path: str, batch: DataFrame,
     if not path_exists(spark, table_path):
         _write_partitions(incoming.select(*columns), table_path)
         return touched_cycles(spark.read.parquet(table_path))
-    incoming = incoming.checkpoint(eager=True)
     table = spark.read.parquet(table_path)
+    searched = table if within is None else table.where(_in_cycles(within))
+    # What is the same already drops out, so a repeated load ends here.
+    incoming = incoming.select(*columns).exceptAll(searched.select(*columns)).checkpoint(eager=True)
     # A corrected date moves a row, so its old cycle is rewritten as well.
-    held = table.select("row_id", PARTITION).join(incoming.select("row_id"), "row_id", "left_semi")
+    held = searched.select("row_id", PARTITION).join(incoming.select("row_id"), "row_id", "left_semi")
     cycles = touched_cycles(incoming.select(PARTITION).union(held.select(PARTITION)))
     if not cycles:
         return []

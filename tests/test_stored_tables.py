@@ -62,6 +62,25 @@ def test_corrected_date_moves_a_row(spark):
     assert [(r.row_id, r.cycle_start) for r in rows] == [(1, dt.date(2025, 4, 25)), (2, dt.date(2025, 4, 25))]
 
 
+def test_loads_are_merged_one_by_one(spark):
+    """Made-up loads: new rows, a corrected date, a correction within its cycle, a repeated file, and a late file."""
+    loads = [[(1, "01/02/2025", "A"), (2, "01/02/2025", "B")], [(3, "01/03/2025", "A"), (3, "01/03/2025", "A")],
+             [(1, "01/05/2025", "A"), (4, "01/05/2025", None)], [(5, "02/02/2025", "C")], [(2, "01/02/2025", "Z"), (6, None, "A")],
+             [(7, "01/06/2025", "D")]]
+    path, held, expected = fresh_work_path(spark, "loads"), [], {}
+    for day, load in enumerate(loads, 1):
+        at = dt.datetime(2025, 6, day, 8, 30)
+        held += [(i, "made-up.xlsx", at, sold, city, "PAP", "R", "C", "S", 1.0, "1") for i, sold, city in load]
+        if day in (1, 4):
+            continue
+        # Several new loads at a time, and a call that brings nothing new.
+        for _ in range(2):
+            refresh.merge_loads(spark, path, clean_sales(spark.createDataFrame(held, SALES_EXPORT)), CLEAN_SALES_COLUMNS)
+        expected = {r.row_id: r for r in clean_sales(spark.createDataFrame(held, SALES_EXPORT)).orderBy("loaded_at").collect()}
+        rows = refresh.merged_rows(spark, path).select(*CLEAN_SALES_COLUMNS).collect()
+        assert len(rows) == len(expected) and {r.row_id: r for r in rows} == expected
+
+
 def _streams(spark, folder):
     """Each stream as a function of the folder for its tables, with the side table it writes."""
     landed = {kind: fresh_work_path(spark, "landed") for kind in ("signups", "cancellations")}
