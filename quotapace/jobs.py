@@ -35,6 +35,8 @@ from quotapace.operators import coverage as C
 from quotapace.operators import periods as P
 from quotapace.operators import quality as Q
 from quotapace.operators.identity import seller_identities
+from quotapace.operators.repair import repair_missing_keys as _repair
+from quotapace.plans import activity as AC
 from quotapace.plans import anomalies as A
 from quotapace.plans import estimates as E
 from quotapace.plans import forecast as FC
@@ -557,6 +559,39 @@ def revenue_percentiles_by_channel(spark: SparkSession, data_dir: str) -> DataFr
         _clean(spark, data_dir, "signups", "channel", "cycle_start", "revenue"))
 
 
+def repair_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts without a region or coordinator, filled as their city last had it."""
+    return _repair({kind: _clean(spark, data_dir, kind, "city", "event_ts", "region", "coordinator") for kind in FACT_KINDS})
+
+
+def master_business_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All saved calendars as one: per date, what the last one saved says, and how many disagree."""
+    return cal.master_calendar(Tables(spark, data_dir).calendars)
+
+
+def city_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-ups of the last ten business days against the ten before, per city and business day."""
+    return AC.city_momentum(_clean(spark, data_dir, "signups", "city", "event_ts"),
+                            master_business_calendar(spark, data_dir))
+
+
+def seller_activity_spells(spark: SparkSession, data_dir: str, max_gap: int = AC.SPELL_GAP) -> DataFrame:
+    """Each seller's spells of steady selling, and how long they paused before."""
+    return AC.seller_spells(_clean(spark, data_dir, "signups", "seller", "event_ts", "revenue"), max_gap)
+
+
+def seller_retention_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sellers of each cycle still sold in every later one, from a small stored summary per cycle."""
+    path = table_path(spark, data_dir, "summaries", "sellers")
+    AC.seller_summaries(clean_fact_rows(spark, data_dir, "signups")).write.mode("overwrite").parquet(path)
+    return AC.retention_estimates(spark.read.parquet(path))
+
+
+def daily_page(spark: SparkSession, data_dir: str, label: str = "10/06", **kw) -> DataFrame:
+    """The day-by-day sign-up page: a line per channel, the total line and the filter choices."""
+    return daily_plans.daily_page(clean_sales(Tables(spark, data_dir).signups, keep_typed=True), label, **kw)
+
+
 # Estimates, sampling, anomalies, forecast, identities ----------------------
 
 def approx_distinct_sellers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from quotapace.functions.dates import (
     business_days,
     count_before,
+    date_range,
     holiday_tokens,
     holidays_lenient,
     holidays_strict,
+    is_sunday,
     parse_day_first_date,
     parse_iso_date,
 )
@@ -113,6 +115,22 @@ def business_day_table(calendars: DataFrame) -> DataFrame:
                     (F.col("_pos") + 1).cast("long").alias("ordinal")))
 
 
+def master_calendar(calendars: DataFrame) -> DataFrame:
+    """One row per date that a saved calendar covers: what the last one saved says of it, and how many disagree.
+
+    Each calendar is laid out by day, and the days are counted map-side, so the
+    result has no more rows than there are dates.
+    """
+    holidays = F.col("holiday_flag") & F.array_contains("_holidays", F.col("day"))
+    said = (calendars.select("calendar_id", "skip_sundays", "holiday_flag", holidays_strict("holidays").alias("_holidays"),
+                             F.explode(date_range("start_date", "end_date")).alias("day"))
+            .select("day", "calendar_id", (~(F.col("skip_sundays") & is_sunday("day")) & ~holidays).alias("open")))
+    return (said.groupBy("day").agg(F.max(F.struct("calendar_id", "open")).alias("last"), F.count("*").alias("calendars"),
+                                    F.count_if("open").alias("opened"))
+            .select("day", "last.calendar_id", F.col("last.open").alias("business_day"), "calendars",
+                    F.when(F.col("last.open"), F.col("calendars") - F.col("opened")).otherwise(F.col("opened")).alias("against")))
+
+
 def latest_calendar(calendars: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """The calendar record reports use: the highest id saved on or before ``as_of``.
 
@@ -184,8 +202,17 @@ def save_calendars(saves: DataFrame, table_path: str) -> DataFrame:
     nothing.
     """
     spark = saves.sparkSession
-    (saved_versions(saves).withColumn("stored_at", F.current_timestamp())
-     .write.mode("append").parquet(table_path))
-    table = spark.read.parquet(table_path)
+    checkpoint_root(spark)
+    versions = saved_versions(saves)
+    if path_exists(spark, table_path):
+        versions = versions.exceptAll(_current_versions(spark.read.parquet(table_path)).select(versions.columns))
+    # Stored first, since what is new can't be told while the table changes.
+    fresh = versions.checkpoint()
+    if not (path_exists(spark, table_path) and fresh.isEmpty()):
+        fresh.withColumn("stored_at", F.current_timestamp()).write.mode("append").parquet(table_path)
+    return _current_versions(spark.read.parquet(table_path))
+
+
+def _current_versions(table: DataFrame) -> DataFrame:
     row = F.struct(*[c for c in table.columns if c != "stored_at"])
     return table.groupBy("calendar_id").agg(F.max_by(row, "stored_at").alias("_row")).select("_row.*")

@@ -27,3 +27,20 @@ def running_total(rows: DataFrame, group: list[str], order: list, amount) -> Dat
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (dealt.withColumn("_within", F.sum(amount).over(within)).join(parts, [*group, "_part"])
             .select(*rows.columns, (F.col("_before") + F.col("_within")).cast("long").alias("upto")))
+
+
+def last_known(rows: DataFrame, group: list[str], order: list[str], values: list[str]) -> DataFrame:
+    """Fill each of ``values`` with the latest one that is not null, up to and with this row in ``order``.
+
+    Each task looks through its own part of a group; what the parts before it
+    last knew is added. ``group`` and ``order`` hold no nulls and tell all rows apart.
+    """
+    dealt = stored(rows.repartitionByRange(*group, *order).withColumn("_part", F.spark_partition_id()))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    latest = {v: F.max(F.when(F.col(v).isNotNull(), F.struct(*order, F.col(v).alias("_value")))).alias(v) for v in values}
+    parts = (dealt.groupBy(*group, "_part").agg(*latest.values())
+             .select(*group, "_part", *[F.max(v).over(before)["_value"].alias(f"_{v}") for v in values]))
+    within = (Window.partitionBy(*group, "_part").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    filled = dealt.withColumns({v: F.last(v, ignorenulls=True).over(within) for v in values}).join(parts, [*group, "_part"])
+    return filled.withColumns({v: F.coalesce(v, f"_{v}") for v in values}).select(*rows.columns)

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from quotapace.functions.dates import date_range
 from quotapace.functions.text import DAILY_TOTAL_LABEL, clean_key_lower, title_case
+from quotapace.operators.facets import facets
 from quotapace.operators.ingest import DAILY_KEYS, LOWER_KEYS, distinct_rows
+from quotapace.operators.ranking import running_total
 from quotapace.plans.params import DEFAULT_AS_OF, daily_period, period_predicate
 
 DAILY_COLUMNS = ["channel", "day", "actual"]
@@ -79,16 +81,48 @@ def daily_by_channel(facts: DataFrame, *, as_of: dt.date = DEFAULT_AS_OF,
 
 def pivot_days(daily: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Display form: one row per channel, one dd/MM column per day (ISO labels if dd/MM repeats)."""
-    n = (end - start).days + 1
-    days = [start + dt.timedelta(days=i) for i in range(max(n, 0))]
-    short = [d.strftime("%d/%m") for d in days]
-    labels = short if len(set(short)) == len(short) else [d.isoformat() for d in days]
-    wide = (daily.withColumn("_label", F.date_format("day", "dd/MM") if labels is short
-                             else F.date_format("day", "yyyy-MM-dd"))
+    labels = day_labels(start, end)
+    wide = (daily.withColumn("_label", F.date_format("day", "dd/MM" if labels and len(labels[0]) == 5 else "yyyy-MM-dd"))
             .groupBy("channel").pivot("_label", labels).agg(F.sum("actual")))
     return wide.fillna(0.0)
 
 
+def day_labels(start: dt.date, end: dt.date) -> list[str]:
+    """The period's days as dd/MM, or in ISO form if that would name two days alike."""
+    days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    short = [d.strftime("%d/%m") for d in days]
+    return short if len(set(short)) == len(short) else [d.isoformat() for d in days]
+
+
+def daily_page(facts: DataFrame, label: str = "10/06", *, as_of: dt.date = DEFAULT_AS_OF, start: dt.date | None = None,
+               end: dt.date | None = None, **selections) -> DataFrame:
+    """The day-by-day page: a line per channel with one cell per day, the total line and the filter choices.
+
+    ``labels`` and ``cells`` go by date, so the columns stay the same for every
+    period. ``picked`` is the cell under ``label``, empty if the period has no
+    such day. Choices come from all dated facts. ``section`` is 'row', 'total' or
+    'choice'; positions start at 1 in each section and dimension.
+    """
+    labels = F.lit(day_labels(*daily_period(as_of, start, end))).cast("array<string>")
+    daily = daily_by_channel(facts, as_of=as_of, start=start, end=end, **selections)
+    # The total line is there even if the period has no days.
+    total = daily.sparkSession.range(1).select(F.lit(DAILY_TOTAL_LABEL).alias("channel"))
+    days = F.sort_array(F.collect_list(F.when(F.col("day").isNotNull(), F.struct("day", "actual"))))
+    text = F.transform(days, lambda d: F.round(d["actual"]).cast("decimal(38,0)").cast("string"))
+    lines = (daily.unionByName(total, allowMissingColumns=True).groupBy("channel").agg(text.alias("cells"))
+             .select(F.when(F.col("channel") == DAILY_TOTAL_LABEL, "total").otherwise("row").alias("section"),
+                     F.lit("").alias("dimension"), F.lower("channel").alias("order"), "channel", labels.alias("labels"), "cells",
+                     F.coalesce(F.try_element_at(F.map_from_arrays(labels, "cells"), F.lit(label)), F.lit("")).alias("picked")))
+    choices = facets(daily_facts(facts, deduplicate=False), ["region", "coordinator", "channel"]).select(
+        F.lit("choice").alias("section"), "dimension", F.col("value").alias("order"), "value")
+    # Lines and total are one list, in which the total comes last.
+    listed = (lines.unionByName(choices, allowMissingColumns=True)
+              .withColumn("list", F.col("dimension")).withColumn("last", F.col("section") == "total"))
+    return running_total(listed, ["list"], ["last", "order"], F.lit(1)).select(
+        "section", F.nullif("dimension", F.lit("")).alias("dimension"), F.col("upto").alias("position"), "channel", "labels",
+        "cells", "picked", "value")
+
+
 def sort_daily(daily: DataFrame) -> DataFrame:
     """Display order: channels by lower-case name, the total line last, days ascending."""
     return daily.orderBy((F.col("channel") == DAILY_TOTAL_LABEL).cast("int"),

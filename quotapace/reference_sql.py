@@ -867,3 +867,63 @@ st AS (SELECT city, mean, sqrt(greatest(s2 / (SELECT days FROM n) - mean * mean,
 SELECT c.city, c.day, c.count, st.mean, st.std FROM c JOIN st USING (city)
 WHERE c.count >= 5 AND c.count > st.mean + 3 * st.std
 """
+
+#: One row per date that a saved calendar covers.
+_MASTER_CALENDAR = """,
+covered AS (SELECT calendar_id, CAST(unnest(generate_series(CAST(start_date AS TIMESTAMP), CAST(end_date AS TIMESTAMP),
+                   INTERVAL 1 DAY)) AS DATE) AS day, days FROM calendar_days),
+said AS (SELECT day, calendar_id, list_contains(days, day) AS open,
+                first_value(list_contains(days, day)) OVER (PARTITION BY day ORDER BY calendar_id DESC) AS last FROM covered),
+master AS (SELECT day, max(calendar_id) AS calendar_id, bool_or(last) AS business_day, count(*) AS calendars,
+                  count(*) FILTER (open <> last) AS against FROM said GROUP BY day)
+"""
+MASTER_BUSINESS_CALENDAR_SQL = _PREFIX + _MASTER_CALENDAR + "SELECT * FROM master"
+
+#: Sign-ups of the last ten business days per city and business day, and of the ten before.
+CITY_MOMENTUM_SQL = _PREFIX + _MASTER_CALENDAR + """,
+sold AS (SELECT city, CAST(event_ts AS DATE) AS day FROM clean_signups WHERE event_ts IS NOT NULL),
+span AS (SELECT CAST(unnest(generate_series(CAST(min(day) AS TIMESTAMP), CAST(max(day) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day
+         FROM sold),
+open_days AS (SELECT day, row_number() OVER (ORDER BY day) AS n FROM span LEFT JOIN master USING (day)
+              WHERE coalesce(business_day, dayofweek(day) <> 0)),
+placed AS (SELECT city, (SELECT min(n) FROM open_days o WHERE o.day >= s.day) AS n FROM sold s),
+counts AS (SELECT city, n, count(*) AS c FROM placed GROUP BY ALL),
+sums AS (SELECT a.city, o.day, o.n,
+                (SELECT coalesce(sum(c), 0) FROM counts x WHERE x.city = a.city AND x.n BETWEEN o.n - 9 AND o.n) AS last_ten,
+                (SELECT coalesce(sum(c), 0) FROM counts x WHERE x.city = a.city AND x.n BETWEEN o.n - 19 AND o.n - 10) AS previous_ten
+         FROM (SELECT DISTINCT city FROM sold) a, open_days o)
+SELECT city, day, CAST(CASE WHEN n >= 10 THEN last_ten END AS BIGINT) AS last_ten,
+       CAST(CASE WHEN n >= 20 THEN previous_ten END AS BIGINT) AS previous_ten,
+       CASE WHEN n >= 20 AND previous_ten > 0 THEN (last_ten - previous_ten) / previous_ten * 100 END AS change_pct
+FROM sums
+"""
+
+#: Spells of selling days at most 14 days apart, per seller.
+SELLER_ACTIVITY_SPELLS_SQL = _PREFIX + f""",
+f AS (SELECT {_key('seller')} AS seller, CAST(event_ts AS DATE) AS day, revenue FROM clean_signups
+      WHERE event_ts IS NOT NULL AND {_key('seller')} <> 'NAN'),
+days AS (SELECT seller, day, lag(day) OVER (PARTITION BY seller ORDER BY day) AS previous FROM (SELECT DISTINCT seller, day FROM f)),
+starts AS (SELECT seller, day AS spell_start, previous FROM days WHERE previous IS NULL OR day - previous > 14)
+SELECT f.seller, spell_start, max(day) AS spell_end, count(DISTINCT day) AS selling_days, count(*) AS signups,
+       coalesce(sum(revenue), 0) AS revenue, CAST(spell_start - any_value(previous) AS BIGINT) AS idle_before
+FROM f ASOF JOIN starts s ON f.seller = s.seller AND f.day >= s.spell_start GROUP BY f.seller, spell_start
+"""
+
+#: Regions and coordinators that are missing, taken from the city's latest sale up to then.
+REPAIR_MISSING_KEYS_SQL = _PREFIX + """,
+facts AS (SELECT 'signups' AS source, row_id, city, event_ts, region, coordinator FROM clean_signups
+          UNION ALL SELECT 'activations', row_id, city, event_ts, region, coordinator FROM clean_activations
+          UNION ALL SELECT 'cancellations', row_id, city, event_ts, region, coordinator FROM clean_cancellations),
+gaps AS (SELECT * FROM facts WHERE region IN ('NAN', '') OR coordinator IN ('NAN', '')),
+regions AS (SELECT g.source, g.row_id, arg_max(f.row_id, (f.event_ts, f.row_id)) AS id, arg_max(f.region, (f.event_ts, f.row_id)) AS v
+            FROM gaps g JOIN facts f ON f.source = g.source AND f.city = g.city AND f.event_ts <= g.event_ts
+            WHERE g.city NOT IN ('NAN', '') AND g.region IN ('NAN', '') AND f.region NOT IN ('NAN', '') GROUP BY ALL),
+people AS (SELECT g.source, g.row_id, arg_max(f.row_id, (f.event_ts, f.row_id)) AS id, arg_max(f.coordinator, (f.event_ts, f.row_id)) AS v
+           FROM gaps g JOIN facts f ON f.source = g.source AND f.city = g.city AND f.event_ts <= g.event_ts
+           WHERE g.city NOT IN ('NAN', '') AND g.coordinator IN ('NAN', '') AND f.coordinator NOT IN ('NAN', '') GROUP BY ALL)
+SELECT g.source, g.row_id, g.city, g.event_ts,
+       CASE WHEN g.region NOT IN ('NAN', '') THEN g.region ELSE coalesce(r.v, 'NAN') END AS region,
+       CASE WHEN g.coordinator NOT IN ('NAN', '') THEN g.coordinator ELSE coalesce(p.v, 'NAN') END AS coordinator,
+       r.id AS region_row_id, p.id AS coordinator_row_id
+FROM gaps g LEFT JOIN regions r USING (source, row_id) LEFT JOIN people p USING (source, row_id)
+"""

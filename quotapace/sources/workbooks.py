@@ -3,8 +3,8 @@
 Spark has no Excel source, so each workbook is read whole with the
 ``binaryFile`` source and decoded on an executor (the file is a zip of XML
 parts; only the first sheet is read, row by row). A workbook cannot be split, so the
-unit of parallelism is the file: the files are range-partitioned by path,
-one file per task.
+unit of parallelism is the file: each one is read and decoded in a task of its own,
+and no file contents are shuffled.
 
 Header names are trimmed and lower-cased; two headers that become equal, or
 a missing required column, fail the job with a clear message.
@@ -177,11 +177,15 @@ def _decoder(required: list[str]):
 def read_workbooks(spark: SparkSession, folder: str,
                    required: list[str] = SALES_WORKBOOK_COLUMNS) -> DataFrame:
     """Raw rows of every ``*.xlsx`` in ``folder``: file name, row number and the declared columns."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+    # Spark packs small files into one task by these sizes; at one byte, each file gets its own.
+    # They are set on a session beside the caller's, so that its other scans keep theirs.
+    scan = spark.newSession()
+    scan.conf.set("spark.sql.files.maxPartitionBytes", "1")
+    for name in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
+        scan.conf.set(name, spark.conf.get(name))
+    files = (scan.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(folder))
-    count = files.select("path").count()
-    one_per_task = files.select("path", "content").repartitionByRange(max(count, 1), "path")
-    return one_per_task.mapInPandas(_decoder(required), workbook_schema(required))
+    return files.select("path", "content").mapInPandas(_decoder(required), workbook_schema(required))
 
 
 def clean_workbook_rows(raw: DataFrame) -> DataFrame:

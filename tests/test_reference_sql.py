@@ -66,6 +66,10 @@ CASES = {
     "seller_identity_clusters": SQL.SELLER_IDENTITY_CLUSTERS_SQL,
     "cancellations_totals": SQL.CANCELLATIONS_TOTALS_SQL,
     "signups_by_seller_totals": SQL.SIGNUPS_BY_SELLER_TOTALS_SQL,
+    "master_business_calendar": SQL.MASTER_BUSINESS_CALENDAR_SQL,
+    "city_momentum": SQL.CITY_MOMENTUM_SQL,
+    "seller_activity_spells": SQL.SELLER_ACTIVITY_SPELLS_SQL,
+    "repair_missing_keys": SQL.REPAIR_MISSING_KEYS_SQL,
     "activations_by_seller_totals": SQL.ACTIVATIONS_BY_SELLER_TOTALS_SQL,
 }
 
