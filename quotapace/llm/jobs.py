@@ -18,7 +18,7 @@ from quotapace.llm.mixing import mix_sources
 from quotapace.llm.neighbours import MultiIndex, nearest, whole_vectors
 from quotapace.llm.passages import remove_repeated_passages
 from quotapace.llm.quality import resample
-from quotapace.llm.secrets import KINDS, find_secrets
+from quotapace.llm.secrets import KINDS, find_secrets, looks_live
 from quotapace.llm.simhash import near_duplicates
 from quotapace.llm.tables import read_table
 from quotapace.llm.tokens import count_tokens
@@ -138,4 +138,4 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[F.expr(f"CAST(size(filter(secrets, s -> s.kind = '{name}')) AS BIGINT)").alias(f"n_{name}") for name in base],
         F.sha2(F.expr(listed(f"filter(secrets, s -> s.kind <> '{KINDS[-1][0]}')")), 256).alias("base_sha256"),
         F.expr(listed("secrets")).alias("spans"),
-        F.expr("CAST(size(filter(secrets, s -> s.owners <= 1)) AS BIGINT)").alias("n_live"))
+        F.expr(f"CAST(size(filter(secrets, s -> {looks_live('s.')})) AS BIGINT)").alias("n_live"))

@@ -3,9 +3,9 @@
 Patterns name the candidates: assignments to password-like names, cloud access
 keys and long hexadecimal strings. The corpus then tells how widely each is
 held. Candidate values are hashed and counted by distinct repositories and
-distinct owners: a value that several owners hold is a copied example, one
-that a single owner holds looks live. Long mixed tokens that no pattern names
-are reported as well, but only if they belong to one owner.
+distinct owners: a value that several owners or many repositories hold is a
+copied example, one that a single owner holds in a few looks live. Long mixed
+tokens that no pattern names are reported as well, but only if they look live.
 
 Everything is built from Spark's own functions. Texts are scanned once and not
 shuffled; only candidates are.
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from quotapace.session import stored
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-#: Kind, pattern and group with the value. The last kind needs a single owner to be reported.
+#: Kind, pattern and group with the value. The last kind must look live to be reported.
 KINDS = [
     ("assign", ASSIGN, 2),
     ("access", r"AKIA[A-Z0-9]{14,}+", 0),
@@ -26,6 +26,9 @@ KINDS = [
     ("owned", r"(?<![\w-])(?=[a-z0-9_-]*+[A-Z])(?=[A-Z0-9_-]*+[a-z])(?=[A-Za-z_-]*+[0-9])[\w-]{24,}+", 0),
 ]
 LEAST_VALUE = 12
+#: A value in more repositories than this is a copied example, even if all have one owner.
+FEW_REPOSITORIES = 20
+RUN = 256
 SPAN = "struct<start:int,stop:int,kind:int,value:bigint>"
 
 
@@ -33,21 +36,29 @@ def spans(found: str, values: str, gaps: str, kind: int, least: int) -> Column:
     """Start, stop, kind and value hash of each match, in code points.
 
     ``gaps`` holds the text between the matches, which fills the distances from
-    one match to the next.
+    one match to the next. The matches are taken ``RUN`` at a time, since each
+    step copies the list it adds to; the runs are joined once at the end.
     """
     return F.expr(f"""
-        CASE WHEN size({found}) > 0 THEN aggregate(
-            arrays_zip({', '.join(dict.fromkeys((found, values, gaps)))}),
-            named_struct('at', 0, 'spans', CAST(array() AS array<{SPAN}>)),
-            (acc, m) -> named_struct(
-                'at', acc.at + length(m.{gaps}) + length(m.{found}),
-                'spans', CASE WHEN length(m.{values}) >= {least} THEN concat(acc.spans, array(named_struct(
-                    'start', acc.at + length(m.{gaps}), 'stop', acc.at + length(m.{gaps}) + length(m.{found}),
-                    'kind', {kind}, 'value', xxhash64(m.{values})))) ELSE acc.spans END),
-            acc -> acc.spans)
+        CASE WHEN size({found}) > 0 THEN flatten(transform(aggregate(
+            sequence(0, (size({found}) - 1) div {RUN}),
+            array(named_struct('at', 0, 'spans', CAST(array() AS array<{SPAN}>))),
+            (runs, n) -> concat(runs, array(aggregate(
+                slice(arrays_zip({', '.join(dict.fromkeys((found, values, gaps)))}), CAST(n * {RUN} + 1 AS INT), {RUN}),
+                named_struct('at', element_at(runs, -1).at, 'spans', CAST(array() AS array<{SPAN}>)),
+                (acc, m) -> named_struct(
+                    'at', acc.at + length(m.{gaps}) + length(m.{found}),
+                    'spans', CASE WHEN length(m.{values}) >= {least} THEN concat(acc.spans, array(named_struct(
+                        'start', acc.at + length(m.{gaps}), 'stop', acc.at + length(m.{gaps}) + length(m.{found}),
+                        'kind', {kind}, 'value', xxhash64(m.{values})))) ELSE acc.spans END))))), run -> run.spans))
         ELSE CAST(array() AS array<{SPAN}>) END""")
 
 
+def looks_live(secret: str = "") -> str:
+    """The SQL condition that a secret belongs to one owner and isn't copied around."""
+    return f"{secret}owners <= 1 AND {secret}repositories <= {FEW_REPOSITORIES}"
+
+
 def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
     """(doc_id, secrets) of every row of ``docs`` (doc_id, text, and the two named columns).
 
@@ -77,7 +88,7 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     holders = stored(single.groupBy(F.col("value").alias("held")).agg(
         F.count_distinct("repository").alias("repositories"), F.count_distinct("owner").alias("owners")))
     reported = (single.join(holders, F.col("value") == F.col("held"))
-                .where((F.col("kind") < len(KINDS) - 1) | (F.col("owners") <= 1)))
+                .where((F.col("kind") < len(KINDS) - 1) | F.expr(looks_live())))
     names = F.element_at(F.array(*[F.lit(name) for name, *_ in KINDS]), F.col("kind") + 1)
     by_doc = (reported.groupBy(F.col("doc_id").alias("secret_doc"))
               .agg(F.array_sort(F.collect_set(F.struct("start", F.col("kind").alias("place"), "stop", names.alias("kind"),

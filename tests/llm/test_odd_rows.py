@@ -76,6 +76,20 @@ def test_pages_and_vectors_may_be_empty(spark):
     assert vectors.top_products(rows.where("false"), rows).count() == 0
 
 
+def test_a_text_full_of_secrets_takes_linear_time(spark):
+    """100,000 made-up keys in one text, which a copy of the list at every match would take minutes for."""
+    text = " ".join(f"é{n:016x}" for n in range(100_000))
+    found = find_secrets(docs_of(spark, (1, text, "a"))).selectExpr("size(secrets) AS n", "secrets[99999].start AS start").first()
+    assert tuple(found) == (100_000, 99_999 * 18 + 1)
+
+
+def test_a_key_in_many_documents_is_an_example(spark):
+    """The tokens are made up. All documents have one source."""
+    copied, own = "Copied0Token0In0Many0Documents", "Live0Token0In0One0Document00"
+    docs = docs_of(spark, *[(n, copied if n else f"{copied} {own}", "a") for n in range(30)])
+    assert [len(r.secrets) for r in find_secrets(docs).orderBy("doc_id").collect()] == [1] + [0] * 29
+
+
 def test_removed_documents_give_their_lines_back(spark):
     text = "a line long enough"
     docs = docs_of(spark, (1, text, "a"), (2, f"{text}\nand one of its own", "a"))
