@@ -174,13 +174,16 @@ def near_words(words: DataFrame) -> DataFrame:
 
     members = placed.select(F.substring("vector", 1, depth).alias("part"), "word", "n")
     visits = placed.mapInArrow(visit, "part binary, word string, n bigint")
-    cells = (members.groupBy("part").agg(F.ceil(F.count("*") / PART_WORDS).alias("rows"))
-             .join(visits.groupBy("part").agg(F.ceil(F.count("*") / PART_WORDS).alias("columns")), "part"))
+    # Only parts that are cut are listed: at most one for every PART_WORDS visits, so the list can be sent to all tasks.
+    size = F.ceil(F.count("*") / PART_WORDS)
+    cut = F.broadcast(visits.groupBy("part").agg(size.alias("columns"))
+                      .join(members.groupBy("part").agg(size.alias("rows")), "part").where("rows > 1 OR columns > 1"))
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         """Each row in one line of its part's grid, and there in every cell."""
-        return (rows.join(cells, "part").withColumn(own, F.pmod(F.xxhash64("word"), F.col(own)))
-                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1))))
+        one = F.lit(1).cast("bigint")
+        return (rows.join(cut, "part", "left").withColumn(own, F.pmod(F.xxhash64("word"), F.coalesce(own, one)))
+                .withColumn(other, F.explode(F.sequence(one - 1, F.coalesce(other, one) - 1))))
 
     def search(key, visiting: pa.Table, held: pa.Table) -> pa.Table:
         found = [[], [], [], []]
