@@ -111,7 +111,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
         index, repeated = index.add(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(LINE_BATCHES)) == batch))
         found.append(repeated)
     # A later batch may bring a smaller doc_id, which then owns the line.
-    owners = reduce(DataFrame.union, found).groupBy("low", "high").agg(F.min("owner").alias("owner"))
+    owners = (reduce(DataFrame.union, found).groupBy("low", "high")
+              .agg(F.min("owner").alias("owner"), F.max("holders").alias("holders")))
     return drop_repeated_lines(docs, index, owners)
 
 

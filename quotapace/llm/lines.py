@@ -29,6 +29,8 @@ BLANKS = b" \t\n\v\f\r"
 #: Distinct lines that one shard is meant for; it takes further filters if there are more.
 SHARD_LINES = 1 << 19
 SLOTS = 4
+#: A line with more than this part of all references to repeated lines is not gathered in one task.
+COMMON_PART = 10_000
 REFERENCE = "low bigint, high bigint, doc_id bigint"
 TAGGED = "low bigint, high bigint, filter int"
 
@@ -150,6 +152,35 @@ def line_references(docs: DataFrame, least: int = 10) -> DataFrame:
             .mapInArrow(rows, REFERENCE))
 
 
+def holders_of(references: DataFrame) -> DataFrame:
+    """(low, high, owner, last, holders): the first and last document of each line, and its number of references.
+
+    Every task first counts its own references, so a line that a third of all
+    documents share reaches the next task as a few rows.
+    """
+    return references.groupBy("low", "high").agg(
+        F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"), F.count("*").alias("holders"))
+
+
+def lost_lines(references: DataFrame, repeated: DataFrame) -> DataFrame:
+    """(doc_id, low): the lines that each document loses to their owners.
+
+    A line is common if it has more than one in ``COMMON_PART`` of all references
+    to repeated lines. There can't be ``COMMON_PART`` such lines, so their owners
+    are sent to all tasks, and their references stay where they are. Only those
+    of the other lines meet by line.
+    """
+    owners = stored(repeated)
+    total = owners.agg(F.coalesce(F.sum("holders"), F.lit(0))).first()[0]
+    common = F.col("holders") > total / COMMON_PART
+    marked = references.join(F.broadcast(owners.where(common).select("low", "high", F.col("owner").alias("common_owner"))),
+                             ["low", "high"], "left")
+    rest = (marked.where("common_owner IS NULL").select(*references.columns)
+            .join(owners.where(~common), ["low", "high"]).where("doc_id <> owner"))
+    return (marked.where("doc_id <> common_owner").select("doc_id", "low")
+            .union(rest.select("doc_id", "low")))
+
+
 @dataclass
 class LineIndex:
     """References of all lines, the filter that has each line's tag, the filters by shard, and the number of shards."""
@@ -170,15 +201,32 @@ class LineIndex:
     def _shard(self) -> Column:
         return F.pmod("high", F.lit(self.shards)).cast("int").alias("shard")
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, from which ``open`` reads it in any later session."""
+        self.references.write.parquet(f"{path}/references")
+        self.tagged.write.parquet(f"{path}/tagged")
+        self.filters.write.parquet(f"{path}/filters")
+        # Written last, so a save that was stopped halfway can't be opened.
+        (self.references.sparkSession.createDataFrame([(self.shards, self.least)], "shards int, least int")
+         .coalesce(1).write.parquet(f"{path}/settings"))
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> LineIndex:
+        """The index that ``save`` wrote to ``path``."""
+        settings = spark.read.parquet(f"{path}/settings").first()
+        references, tagged, filters = (spark.read.parquet(f"{path}/{part}") for part in ("references", "tagged", "filters"))
+        return cls(references, tagged, filters, settings.shards, settings.least)
+
     def add(self, docs: DataFrame) -> tuple[LineIndex, DataFrame]:
         """The index with ``docs`` added, and the lines of ``docs`` that more than one document holds.
 
-        The second table has (low, high, owner): owner is the smallest doc_id
-        among all holders. Documents already in the index must not be added
-        again; remove them first.
+        The second table has (low, high, owner, holders): owner is the smallest
+        doc_id among all holders, and holders their number, in which rows that
+        repeat a doc_id count again. Documents already in the index must not be
+        added again; remove them first.
         """
         fresh = stored(line_references(docs, self.least))
-        held = fresh.groupBy("low", "high").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+        held = holders_of(fresh)
 
         def admit(key: tuple, lines: pa.Table, old: pa.Table) -> pa.Table:
             low, filters = lines.column("low").to_numpy(), filters_of(old)
@@ -186,22 +234,23 @@ class LineIndex:
             for one in filters:
                 seen |= one.has(low)
             number = tag_lines(low[~seen], filters)
-            lines = lines.select(["low", "high", "owner", "last"]).append_column(
+            lines = lines.select(["low", "high", "owner", "last", "holders"]).append_column(
                 "filter", pa.array(np.full(len(low), number), pa.int32(), mask=seen))
             return with_filters(lines, key[0].as_py(), filters)
 
         admitted = stored(
             held.withColumn("shard", self._shard()).groupBy("shard").cogroup(self.filters.groupBy("shard"))
-            .applyInArrow(admit, "low bigint, high bigint, owner bigint, last bigint, filter int, "
+            .applyInArrow(admit, "low bigint, high bigint, owner bigint, last bigint, holders bigint, filter int, "
                                  "shard int, slots array<binary>"))
         lines = admitted.where("slots IS NULL")
         possible = lines.where("filter IS NULL").select("low", "high")
-        known = stored(self.references.join(possible, ["low", "high"]).groupBy("low", "high")
-                       .agg(F.min("doc_id").alias("first_known"), F.max("doc_id").alias("last_known")))
+        known = stored(holders_of(self.references).join(possible, ["low", "high"])
+                       .select("low", "high", F.struct("owner", "last", "holders").alias("known")))
         repeated = (lines.join(known, ["low", "high"], "left")
-                    .select("low", "high", F.least("owner", "first_known").alias("owner"),
-                            F.greatest("last", "last_known").alias("last"))
-                    .where("owner < last").select("low", "high", "owner"))
+                    .select("low", "high", F.least("owner", "known.owner").alias("owner"),
+                            F.greatest("last", "known.last").alias("last"),
+                            (F.col("holders") + F.coalesce("known.holders", F.lit(0))).alias("holders"))
+                    .where("owner < last").drop("last"))
 
         def admit_mistaken(key: tuple, lines: pa.Table, old: pa.Table) -> pa.Table:
             low, filters = lines.column("low").to_numpy(), filters_of(old)
@@ -224,7 +273,8 @@ class LineIndex:
         gone = doc_ids.select("doc_id").distinct()
         left = stored(self.references.join(gone, "doc_id", "left_anti").select("low", "high", "doc_id"))
         orphans = stored(self.references.join(gone, "doc_id", "left_semi").select("low", "high").distinct()
-                         .join(left, ["low", "high"], "left_anti").join(self.tagged, ["low", "high"]))
+                         .join(left.select("low", "high").distinct(), ["low", "high"], "left_anti")
+                         .join(self.tagged, ["low", "high"]))
 
         def discard(key: tuple, lines: pa.Table, old: pa.Table) -> pa.Table:
             low, number, filters = lines.column("low").to_numpy(), lines.column("filter").to_numpy(), filters_of(old)
@@ -241,7 +291,7 @@ class LineIndex:
 def drop_repeated_lines(docs: DataFrame, index: LineIndex, repeated: DataFrame) -> DataFrame:
     """``docs`` without repeated lines, with the columns n_lines (before) and n_dropped.
 
-    ``index`` and ``repeated`` (low, high, owner) are what ``LineIndex.add``
+    ``index`` and ``repeated`` (low, high, owner, holders) are what ``LineIndex.add``
     gave for these documents; every document but the owner loses the line,
     however often it holds it. Lines are compared without ASCII white space at
     both ends and with A-Z as a-z; shorter ones than the index's ``least``
@@ -252,8 +302,8 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, repeated: DataFrame)
     """
     others = [name for name in docs.columns if name not in ("doc_id", "text", "n_lines", "n_dropped")]
     packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("of"), *others).alias("rest"))
-    owners, least = stored(repeated), index.least
-    gone = (index.references.join(owners, ["low", "high"]).where("doc_id <> owner")
+    least = index.least
+    gone = (lost_lines(index.references, repeated)
             .groupBy(F.col("doc_id").alias("line_doc")).agg(F.collect_set("low").alias("gone")))
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from quotapace.llm import graph, vectors
+from quotapace.llm import graph, lines, vectors
 from quotapace.llm.decontaminate import find_benchmark_passages
 from quotapace.llm.lines import CuckooFilter, LineIndex, drop_repeated_lines, line_hashes
 from quotapace.llm.mixing import mix_sources
@@ -190,3 +190,23 @@ def test_mix_takes_whole_texts(spark, data_root):
     for first, source in enumerate("abc"):
         words = sum(len(r.text.split()) for r in rows if r.source == source)
         assert abs(words - targets[first]) <= 450
+
+
+def test_line_index_lasts(spark, tmp_path):
+    """A saved index takes documents in and out as if it had never been closed."""
+    shared = "a line that several documents hold"
+    index, _ = LineIndex.empty(spark).add(docs_of(spark, (1, shared, "a"), (2, shared, "a")))
+    index.save(f"{tmp_path}/first")
+    without = LineIndex.open(spark, f"{tmp_path}/first").remove(docs_of(spark, (1, None, "a")))
+    without.save(f"{tmp_path}/second")
+    _, repeated = LineIndex.open(spark, f"{tmp_path}/second").add(docs_of(spark, (3, shared, "a"), (4, "of its own, this one", "a")))
+    assert [(r.owner, r.holders) for r in repeated.collect()] == [(2, 2)]
+
+
+@pytest.mark.parametrize("common_part", [1, 4, 10_000])
+def test_common_lines_are_lost_like_others(spark, monkeypatch, common_part):
+    """No line, one line, or every line counts as common."""
+    monkeypatch.setattr(lines, "COMMON_PART", common_part)
+    docs = docs_of(spark, *[(i, f"everyone has this line\nshared by few: {i // 2}\nonly in number {i}", "a") for i in range(40)])
+    left = drop_repeated_lines(docs, *LineIndex.empty(spark).add(docs))
+    assert {r.doc_id: r.n_dropped for r in left.collect()} == {i: (i > 0) + i % 2 for i in range(40)}
