@@ -14,7 +14,7 @@ import datetime as dt
 import hashlib
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotapace.functions.metrics import ACTIVATION_SELLER_TARGET, SIGNUP_SELLER_TARGET
@@ -38,6 +38,7 @@ from quotapace.operators.identity import seller_identities
 from quotapace.operators.repair import repair_missing_keys as _repair
 from quotapace.plans import activity as AC
 from quotapace.plans import anomalies as A
+from quotapace.plans import conversion as CV
 from quotapace.plans import estimates as E
 from quotapace.plans import forecast as FC
 from quotapace.plans import formatting as FMT
@@ -47,6 +48,7 @@ from quotapace.plans import pages as PG
 from quotapace.plans import refresh as RF
 from quotapace.plans import requests as RQ
 from quotapace.plans.params import PAGES_AS_OF, ReportParams, ntz, period_predicate
+from quotapace.plans.reconciliation import signup_totals_reconciliation as reconcile
 from quotapace.session import stored, work_path
 from quotapace.sources.schemas import CLEAN_SALES_COLUMNS
 from quotapace.sources.tables import Tables
@@ -605,6 +607,24 @@ def required_daily_pace(spark: SparkSession, data_dir: str) -> DataFrame:
                                   clean_targets(Tables(spark, data_dir).signup_targets))
 
 
+def goal_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City goals whose alert band changed from one day to the next, over the whole history."""
+    t = Tables(spark, data_dir)
+    return PC.goal_alert_changes(_clean(spark, data_dir, "signups", *REPORT_FACTS, "loaded_at"),
+                                 clean_targets(t.signup_targets), t.calendars)
+
+
+def signup_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the sign-up reports of each cycle show different totals, step by step from the exported rows."""
+    t = Tables(spark, data_dir)
+    return reconcile(t.signups, clean_targets(t.signup_targets))
+
+
+def signup_to_activation(spark: SparkSession, data_dir: str, as_of: dt.date = CV.DEFAULT_AS_OF) -> DataFrame:
+    """Every sign-up with the activation it led to, the days between, and whether it is still open or lost."""
+    return CV.signup_to_activation(clean_fact_rows(spark, data_dir, "signups"), clean_fact_rows(spark, data_dir, "activations"), as_of)
+
+
 def projection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far run-rate projections were from the final sign-ups on every business day of every cycle."""
     return PC.projection_backtest(_clean(spark, data_dir, "signups", "city", "cycle_start", "event_ts", "loaded_at"))
@@ -753,18 +773,6 @@ def daily_report_refresh(spark: SparkSession, data_dir: str,
     return spark.createDataFrame(counts, "report STRING, rows BIGINT")
 
 
-def _load_steps(raws: list[DataFrame], single: int) -> list[Column]:
-    """Which rows each step applies: the backlog at once, the last ``single`` loads one by one, the last again."""
-    loads = raws[0].select("loaded_at")
-    for r in raws[1:]:
-        loads = loads.unionByName(r.select("loaded_at"))
-    last = sorted(row[0] for row in loads.distinct().orderBy(F.desc("loaded_at")).limit(single).collect())
-    if not last:
-        return []
-    at = F.col("loaded_at")
-    return [at < ntz(last[0]), *(at == ntz(load) for load in last), at == ntz(last[-1])]
-
-
 def merge_signups_by_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert loads into the clean sign-up table one by one, in load-time order; return the table.
 
@@ -775,23 +783,9 @@ def merge_signups_by_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return RF.merged_rows(spark, path).select(*CLEAN_SALES_COLUMNS)
 
 
-def incremental_city_cycle_refresh(spark: SparkSession, data_dir: str, single: int = 5) -> DataFrame:
-    """Keep the city-cycle history current load by load, rewriting only touched cycles.
-
-    Each load is merged into the clean tables, and the cycles that it touches
-    are counted from there. The backlog is one step, the last ``single`` loads
-    are one each, and the last one is repeated.
-    """
-    t = Tables(spark, data_dir)
-    raw = {"signups": t.signups, "activations": t.activations}
-    path = table_path(spark, data_dir, "history", "city_cycle")
-    clean = {kind: table_path(spark, data_dir, "history", kind) for kind in raw}
-    for step in _load_steps(list(raw.values()), single):
-        cycles = set()
-        for kind, rows in raw.items():
-            cycles.update(RF.upsert_rows(spark, clean[kind], clean_sales(rows.where(step)), CLEAN_SALES_COLUMNS))
-        RF.refresh_history_cycles(spark, path, RF.merged_rows(spark, clean["signups"]),
-                                  RF.merged_rows(spark, clean["activations"]), list(cycles))
-    return spark.read.parquet(path).select(
-        "city", "channel", "cycle_start", "signups", "activations", "revenue", "sellers",
-        "activation_rate")
+def incremental_city_cycle_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the city-cycle history current load by load, rewriting only touched cycles; return its newest state."""
+    root = table_path(spark, data_dir, "history", "by_load")
+    RF.refresh_history(spark, root, *[clean_fact_rows(spark, data_dir, kind) for kind in ("signups", "activations")],
+                       CLEAN_SALES_COLUMNS)
+    return RF.history_after(spark, root)

@@ -36,15 +36,38 @@ def _cycles_array(clean: DataFrame) -> DataFrame:
     return cycles.agg(F.sort_array(F.collect_list("cycle_start")).alias("_cycles"))
 
 
-def city_cycle_history(signups: DataFrame, activations: DataFrame) -> DataFrame:
-    """Sign-ups, activations, revenue and sellers per (city, channel, cycle), in one aggregate."""
-    s = _aliased(_dated(signups)).select(*KEY_COLUMNS[:2], "cycle_start", "revenue", "seller",
+def _signups_and_activations(signups: DataFrame, activations: DataFrame, *more: str) -> DataFrame:
+    """Dated sales of both kinds with ``_s`` 1 for sign-ups and 0 for activations, which have no revenue or seller here."""
+    s = _aliased(_dated(signups)).select(*KEY_COLUMNS[:2], "cycle_start", *more, "revenue", "seller",
                                          F.lit(1).alias("_s"))
-    a = _aliased(_dated(activations)).select(*KEY_COLUMNS[:2], "cycle_start",
+    a = _aliased(_dated(activations)).select(*KEY_COLUMNS[:2], "cycle_start", *more,
                                              F.lit(None).cast("double").alias("revenue"),
                                              F.lit(None).cast("string").alias("seller"),
                                              F.lit(0).alias("_s"))
-    return (s.unionByName(a)
+    return s.unionByName(a)
+
+
+def city_cycle_history_by_load(signups: DataFrame, activations: DataFrame) -> DataFrame:
+    """``city_cycle_history`` as it stood after every load, with a row for each load that touched a group.
+
+    What a load adds to a group is counted first; the sums over loads then see
+    one small row per group and load. A seller is new in the first load that names it.
+    """
+    group = ["city", "channel", "cycle_start"]
+    by_seller = (_signups_and_activations(signups, activations, "loaded_at").groupBy(*group, "seller", "loaded_at")
+                 .agg(F.sum("_s").alias("signups"), F.sum(1 - F.col("_s")).alias("activations"), F.sum("revenue").alias("revenue")))
+    first = F.row_number().over(Window.partitionBy(*group, "seller").orderBy("loaded_at")) == 1
+    sums = ["signups", "activations", "revenue", "sellers"]
+    gains = (by_seller.withColumn("sellers", (first & F.col("seller").isNotNull()).cast("int"))
+             .groupBy(*group, "loaded_at").agg(*[F.sum(name).alias(name) for name in sums]))
+    so_far = Window.partitionBy(*group).orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (gains.withColumns({name: F.coalesce(F.sum(name).over(so_far), F.lit(0)) for name in sums})
+            .withColumn("activation_rate", F.when(F.col("signups") > 0, F.col("activations") / F.col("signups"))))
+
+
+def city_cycle_history(signups: DataFrame, activations: DataFrame) -> DataFrame:
+    """Sign-ups, activations, revenue and sellers per (city, channel, cycle), in one aggregate."""
+    return (_signups_and_activations(signups, activations)
             .groupBy("city", "channel", "cycle_start")
             .agg(F.sum("_s").cast("long").alias("signups"),
                  F.sum(1 - F.col("_s")).cast("long").alias("activations"),

@@ -70,12 +70,11 @@ def projection_backtest(signups: DataFrame) -> DataFrame:
             .select("cycle_start", "day", "business_day", "cities", "final", "known_error_pct", "seen_error_pct"))
 
 
-def report_totals_history(signups: DataFrame, targets: DataFrame, calendars: DataFrame) -> DataFrame:
-    """The totals line of the sign-ups by city report as it read on each day, from what was loaded by then.
+def _report_days(signups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every day of the loads with its report period, and the sales of each period with the ``day`` they enter it.
 
     A sale enters a report period on the day it is loaded, or on the period's
-    first reference date if that is later. So each period needs only its
-    daily gains, which add up to the totals of each day.
+    first reference date if that is later.
     """
     bounds = signups.agg(F.min(F.to_date("loaded_at")).alias("lo"), F.max(F.to_date("loaded_at")).alias("hi"))
     dates = (bounds.where("lo IS NOT NULL").select(F.explode(F.sequence("lo", "hi")).alias("as_of"))
@@ -89,6 +88,41 @@ def report_totals_history(signups: DataFrame, targets: DataFrame, calendars: Dat
              .crossJoin(F.broadcast(listed))
              .select(*KEY_COLUMNS, "seller", "revenue", F.to_date("loaded_at").alias("loaded"), F.inline(inside))
              .withColumn("day", F.greatest("loaded", "opens")).where("day <= closes"))
+    return dates, sales
+
+
+def goal_alert_changes(signups: DataFrame, targets: DataFrame, calendars: DataFrame) -> DataFrame:
+    """Target rows whose alert band in the sign-ups by city report differs from the day before, for every past day.
+
+    Each day is judged by what was loaded by then, so later loads change no earlier day.
+    """
+    dates, sales = _report_days(signups)
+    gains = sales.groupBy("start", "end", *KEY_COLUMNS, F.col("day").alias("as_of")).agg(F.count("*").alias("actual"))
+    # One small row per day of the history, held in one array.
+    listed = dates.agg(F.collect_list(F.struct("as_of", "start", "end")).alias("_dates"))
+    so_far = (Window.partitionBy("start", "end", *KEY_COLUMNS).orderBy("as_of")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    daily = (targets.select(*KEY_COLUMNS).distinct().crossJoin(F.broadcast(listed)).select(*KEY_COLUMNS, F.inline("_dates"))
+             .join(gains, ["start", "end", *KEY_COLUMNS, "as_of"], "left")
+             .withColumn("actual", F.coalesce(F.sum("actual").over(so_far), F.lit(0)).cast("long")))
+    projected = M.projection("actual", "elapsed_days", "total_days")
+    rows = (targets.withColumnRenamed("row_id", "target_row_id").join(daily, KEY_COLUMNS)
+            .join(day_counts_by_date(calendars, dates), "as_of")
+            .withColumn("projection", projected)
+            .withColumn("attainment_pct", M.attainment_pct("projection", "target"))
+            .withColumn("alert", M.goal_alert("attainment_pct")))
+    before = F.lag("alert").over(Window.partitionBy("target_row_id").orderBy("as_of"))
+    return (rows.withColumn("previous_alert", before).where("previous_alert <> alert")
+            .select("as_of", "target_row_id", *KEY_COLUMNS, "previous_alert", "alert", "target", "actual", "projection",
+                    "attainment_pct"))
+
+
+def report_totals_history(signups: DataFrame, targets: DataFrame, calendars: DataFrame) -> DataFrame:
+    """The totals line of the sign-ups by city report as it read on each day, from what was loaded by then.
+
+    Each report period needs only its daily gains, which add up to the totals of each day.
+    """
+    dates, sales = _report_days(signups)
     by_seller = (sales.groupBy("start", "end", *KEY_COLUMNS, "seller", "day")
                  .agg(F.count(F.lit(1)).alias("actual"), F.sum("revenue").alias("revenue")))
     first = Window.partitionBy("start", "end", *KEY_COLUMNS, "seller").orderBy("day")

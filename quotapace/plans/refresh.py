@@ -4,8 +4,8 @@
   ``cycle_start``, keyed on ``row_id``. A load of new ids is appended; one that
   corrects or repeats rows goes through ``upsert_rows``, which reads and rewrites
   only the cycles concerned (dynamic partition overwrite).
-* ``refresh_history_cycles`` recomputes the city-cycle history for the
-  cycles a load touched and overwrites just those partitions.
+* ``refresh_history`` keeps the city-cycle history as it stood after each load,
+  and overwrites only the cycles that new loads touch.
 * ``run_steps`` runs the steps of a job and takes up a stopped run where it
   ended.
 
@@ -15,13 +15,14 @@ overwrite, which cuts its lineage to the files being replaced.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotapace.plans.history import city_cycle_history
+from quotapace.plans.history import city_cycle_history_by_load
 from quotapace.plans.params import ntz
 from quotapace.session import checkpoint_root, path_exists
 
@@ -137,16 +138,44 @@ def merged_rows(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).where("row_id IS NOT NULL")
 
 
-def refresh_history_cycles(spark: SparkSession, table_path: str, signups: DataFrame,
-                           activations: DataFrame, cycles: list) -> None:
-    """Recompute the city-cycle history of ``cycles`` and overwrite only those partitions."""
+def refresh_history(spark: SparkSession, root: str, signups: DataFrame, activations: DataFrame, columns: list[str]) -> None:
+    """Bring the city-cycle history below ``root`` up to date with clean sign-up and activation rows.
+
+    New loads, and the newest one that was applied before, are merged into fact
+    tables by ``row_id``. The cycles that they touch are counted again from there,
+    load by load in one pass, and only those partitions are overwritten. The table
+    holds each group as it stood after every load that touched it, so
+    ``history_after`` can tell what it read after any load.
+    """
     checkpoint_root(spark)
-    known = [c for c in cycles if c is not None]
-    if not known:
-        return
-    pred = F.col(PARTITION).isin(known)
-    fresh = city_cycle_history(signups.where(pred), activations.where(pred))
-    _write_partitions(fresh, table_path)
+    log, last = f"{root}/applied", None
+    if path_exists(spark, f"{log}/_SUCCESS"):
+        last = spark.read.parquet(log).agg(F.max("load")).first()[0]
+    cycles, tables = set(), []
+    for kind, rows in {"signups": signups, "activations": activations}.items():
+        path = f"{root}/{kind}"
+        cycles.update(upsert_rows(spark, path, rows if last is None else rows.where(F.col("loaded_at") >= ntz(last)), columns))
+        tables.append(merged_rows(spark, path))
+        # A run that was stopped may have merged loads without counting them.
+        cycles.update(touched_cycles(tables[-1] if last is None else tables[-1].where(F.col("loaded_at") > ntz(last))))
+    known = [cycle for cycle in cycles if cycle is not None]
+    if known:
+        touched = [table.where(_in_cycles(known)) for table in tables]
+        # A row without load marks each cycle, since one that lost all its sales would not be overwritten.
+        marks = spark.createDataFrame([(cycle,) for cycle in known], f"{PARTITION} DATE")
+        _write_partitions(city_cycle_history_by_load(*touched).unionByName(marks, allowMissingColumns=True), f"{root}/city_cycles")
+    newest = tables[0].select("loaded_at").union(tables[1].select("loaded_at")).agg(F.max("loaded_at").alias("load"))
+    newest.write.mode("append").parquet(log)
+
+
+def history_after(spark: SparkSession, root: str, load: dt.datetime | None = None) -> DataFrame:
+    """The city-cycle history as it stood after ``load`` (by default the newest), from the table of ``refresh_history``."""
+    steps = spark.read.parquet(f"{root}/city_cycles").where("loaded_at IS NOT NULL")
+    if load is not None:
+        steps = steps.where(F.col("loaded_at") <= ntz(load))
+    group, measures = ["city", "channel", PARTITION], ["signups", "activations", "revenue", "sellers", "activation_rate"]
+    return (steps.groupBy(*group).agg(F.max_by(F.struct(*measures), "loaded_at").alias("_now"))
+            .select(*group, *[F.col("_now")[name].alias(name) for name in measures]))
 
 
 def run_steps(spark: SparkSession, steps: dict[str, Callable[[], None]], log_path: str) -> None:
