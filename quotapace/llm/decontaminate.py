@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from quotapace.llm.words import MULTIPLIERS, WordHashes, inside, raw_texts, slices, split_words, window_hashes
 from quotapace.session import stored
@@ -114,18 +114,17 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 10,
     scanned = stored(docs.select("doc_id", "text").mapInArrow(rows, f"doc_id {kind}, n_words bigint, hits {found}"))
     hits = scanned.where(F.size("hits") > 0).select(F.col("doc_id").alias("hit_id"), F.inline("hits"))
     equal = hits.join(windows, ["size", "fingerprint", "hash"])
-    # Merge overlapping windows in start order: (spans so far, the last one still open).
-    merged = F.expr("""
-        aggregate(array_sort(places), CAST(array() AS ARRAY<STRUCT<start: INT, stop: INT>>), (spans, p) ->
-            CASE WHEN size(spans) > 0 AND element_at(spans, -1).stop >= p.start
-                 THEN concat(slice(spans, 1, size(spans) - 1),
-                             array(named_struct('start', element_at(spans, -1).start,
-                                                'stop', greatest(element_at(spans, -1).stop, p.stop))))
-                 ELSE concat(spans, array(p)) END)""")
-    by_doc = (equal.groupBy("hit_id")
-              .agg(F.collect_set(F.struct("start", (F.col("start") + F.col("size")).alias("stop"))).alias("places"),
-                   F.array_sort(F.collect_set("item_id")).alias("item_ids"))
-              .select("hit_id", merged.alias("spans"), "item_ids"))
+    # A window opens a new passage if all earlier ones end before it.
+    in_order = Window.partitionBy("hit_id").orderBy("start", "stop")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    passages = (equal.select("hit_id", "item_id", "start", (F.col("start") + F.col("size")).alias("stop"))
+                .withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+                .withColumn("passage", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+                .groupBy("hit_id", "passage")
+                .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.collect_set("item_id").alias("ids")))
+    by_doc = passages.groupBy("hit_id").agg(
+        F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("item_ids"))
     return (scanned.select("doc_id", "n_words").join(by_doc, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left")
             .select("doc_id", "n_words",
                     F.coalesce("spans", F.expr("CAST(array() AS ARRAY<STRUCT<start: INT, stop: INT>>)")).alias("spans"),

@@ -210,3 +210,10 @@ def test_common_lines_are_lost_like_others(spark, monkeypatch, common_part):
     docs = docs_of(spark, *[(i, f"everyone has this line\nshared by few: {i // 2}\nonly in number {i}", "a") for i in range(40)])
     left = drop_repeated_lines(docs, *LineIndex.empty(spark).add(docs))
     assert {r.doc_id: r.n_dropped for r in left.collect()} == {i: (i > 0) + i % 2 for i in range(40)}
+
+
+def test_many_benchmark_passages_in_one_text(spark):
+    items = spark.createDataFrame([("b1", LONG), ("b2", "seven eight")], "item_id string, text string")
+    found = find_benchmark_passages(docs_of(spark, (1, f"{LONG} apart " * 50_000, "a")), items, window=10).first()
+    assert [(s.start, s.stop) for s in found.spans] == [(13 * i, 13 * i + 12) for i in range(50_000)]
+    assert found.item_ids == ["b1", "b2"]
