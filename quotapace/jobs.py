@@ -662,6 +662,13 @@ def forecast_cycle_end(spark: SparkSession, data_dir: str,
         _clean(spark, data_dir, "signups", "city", "cycle_start", "event_ts"), test_cycle)
 
 
+def target_reach_probability(spark: SparkSession, data_dir: str, cycle: dt.date = FC.DEFAULT_TEST_CYCLE) -> DataFrame:
+    """How likely each city and channel was, on the tenth business day of a cycle, to reach its sign-up target."""
+    return FC.target_reach_probability(
+        _clean(spark, data_dir, "signups", "city", "channel", "cycle_start", "event_ts", "loaded_at"),
+        clean_targets(Tables(spark, data_dir).signup_targets), cycle)
+
+
 def seller_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stable seller identities across spellings, accents and pasted name lists."""
     t = Tables(spark, data_dir)
