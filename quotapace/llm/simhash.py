@@ -15,7 +15,7 @@ distances to any reference differ by more than the limit can't be within it
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -32,6 +32,10 @@ SEED = 42
 PIVOTS = np.random.default_rng(SEED).integers(0, 1 << 64, 16, dtype=np.uint64)
 #: Longer buckets are linked by a spanning forest instead of pair by pair.
 SHORT_RUN = 16
+#: Still longer buckets are cut again first.
+LONG_RUN = 256
+#: More blocks would mean too many choices of blocks to agree on.
+MOST_BLOCKS = 12
 
 
 def fingerprint_texts(texts: list[bytes], shingle_words: int) -> np.ndarray:
@@ -99,37 +103,81 @@ def link_short_runs(prints: np.ndarray, run: np.ndarray, max_distance: int) -> t
     return np.concatenate([empty, *lefts]), np.concatenate([empty, *rights])
 
 
-def link_long_run(prints: np.ndarray, max_distance: int) -> tuple[list[int], list[int]]:
-    """A spanning forest of one bucket: fewer links than members, however many pairs are close."""
+def split_runs(run: np.ndarray) -> tuple[np.ndarray, list[slice]]:
+    """Rows that stand in short runs of equal ``run``, and where each longer run lies; single rows are left out."""
+    starts = np.flatnonzero(np.diff(run, prepend=-1))
+    lengths = np.diff(starts, append=len(run))
+    short = np.flatnonzero(np.repeat((lengths > 1) & (lengths <= SHORT_RUN), lengths))
+    return short, [slice(starts[k], starts[k] + lengths[k]) for k in np.flatnonzero(lengths > SHORT_RUN)]
+
+
+def link_forest(prints: np.ndarray, group: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join all rows within reach: fewer links than rows, however many pairs are close.
+
+    Rows of equal ``group`` are joined already.
+    """
     table = pivot_table(prints)
     order = np.argsort(table[:, 0], kind="stable")
-    prints, table = prints[order], table[order]
-    group, lefts, rights = np.arange(len(prints)), [], []
+    prints, table, own = prints[order], table[order], group[order]
+    lefts, rights = [], []
     lows = np.searchsorted(table[:, 0], table[:, 0] - max_distance)
     highs = np.searchsorted(table[:, 0], table[:, 0] + max_distance, side="right")
     for i in range(len(prints)):
-        others = np.arange(lows[i], highs[i])
-        others = others[group[others] != group[i]]
+        if (own == own[i]).all():
+            break
+        others = lows[i] + np.flatnonzero(own[lows[i]:highs[i]] != own[i])
         near = others[linked(prints, table, np.full(len(others), i), others, max_distance)]
         if len(near):
-            joined, picks = np.unique(group[near], return_index=True)
-            lefts += [int(order[i])] * len(picks)
+            joined, picks = np.unique(own[near], return_index=True)
+            lefts += [order[i]] * len(picks)
             rights += order[near[picks]].tolist()
-            group[np.isin(group, joined)] = group[i]
-            if (group == group[i]).all():
-                break
-    return lefts, rights
+            own[np.isin(own, joined)] = own[i]
+    return np.array(lefts, np.int64), np.array(rights, np.int64)
+
+
+def joined_groups(group: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``group`` after joining the groups of linked rows; a group is named for its first row."""
+    while (group[left] != group[right]).any():
+        ends = group[left], group[right]
+        parent = np.arange(len(group))
+        np.minimum.at(parent, np.maximum(*ends), np.minimum(*ends))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+        group = parent[group]
+    return group
+
+
+def link_long_run(prints: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """One link from each row of a bucket to the first row that it reaches, if that is another.
+
+    A bucket of many rows is cut again, by blocks of the bits in which its rows
+    differ, so distant fingerprints that share a bucket are rarely compared.
+    """
+    masks = np.zeros(1, np.int64)
+    if len(prints) > LONG_RUN:
+        varying = int(np.bitwise_or.reduce(prints ^ prints[0]))
+        masks = np.array(block_masks(len(prints), max_distance, [k for k in range(64) if varying >> k & 1]), np.int64)
+    group = np.arange(len(prints))
+    for mask in masks.view(np.uint64):
+        order = np.argsort(prints & mask, kind="stable")
+        key = prints[order] & mask
+        run = np.cumsum(np.diff(key, prepend=key[:1]) != 0)
+        short, long = split_runs(run)
+        left, right = link_short_runs(prints[order[short]], run[short], max_distance)
+        group = joined_groups(group, order[short[left]], order[short[right]])
+        for part in long:
+            rows = order[part]
+            left, right = link_forest(prints[rows], group[rows], max_distance)
+            group = joined_groups(group, rows[left], rows[right])
+    others = np.flatnonzero(group != np.arange(len(group)))
+    return others, group[others]
 
 
 def _links(prints: np.ndarray, ids: np.ndarray, run: np.ndarray, max_distance: int) -> pa.RecordBatch:
-    starts = np.flatnonzero(np.diff(run, prepend=-1))
-    lengths = np.diff(starts, append=len(run))
-    short = np.repeat((lengths > 1) & (lengths <= SHORT_RUN), lengths)
-    kept = np.flatnonzero(short)
-    left, right = link_short_runs(prints[kept], run[kept], max_distance)
-    lefts, rights = [ids[kept[left]]], [ids[kept[right]]]
-    for k in np.flatnonzero(lengths > SHORT_RUN):
-        own = slice(starts[k], starts[k] + lengths[k])
+    short, long = split_runs(run)
+    left, right = link_short_runs(prints[short], run[short], max_distance)
+    lefts, rights = [ids[short[left]]], [ids[short[right]]]
+    for own in long:
         a, b = link_long_run(prints[own], max_distance)
         lefts.append(ids[own][a])
         rights.append(ids[own][b])
@@ -168,17 +216,18 @@ def link_buckets(max_distance: int):
     return rows
 
 
-def block_masks(count: int, max_distance: int) -> list[int]:
-    """Masks of the blocks to agree on, as signed longs.
+def block_masks(count: int, max_distance: int, bits: Sequence[int] = range(64)) -> list[int]:
+    """Masks of the blocks of ``bits`` to agree on, as signed longs.
 
     More blocks give longer keys, which keeps buckets of unrelated
     fingerprints at a few rows however many there are. Every choice finds
-    every pair; only the work differs.
+    every pair; only the work differs. Too few bits to cut give one empty mask.
     """
-    blocks = next(b for b in range(max_distance + 2, 65)
-                  if b == 64 or count <= 1 << (64 * (b - max_distance) // b + 3))
-    edges = [64 * k // blocks for k in range(blocks + 1)]
-    parts = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+    most = min(len(bits), MOST_BLOCKS)
+    blocks = next((b for b in range(max_distance + 2, most + 1)
+                   if b == most or count <= 1 << (len(bits) * (b - max_distance) // b + 3)), max_distance)
+    edges = [len(bits) * k // blocks for k in range(blocks + 1)] if blocks else [0]
+    parts = [sum(1 << k for k in bits[low:high]) for low, high in zip(edges, edges[1:])]
     masks = [sum(chosen) for chosen in combinations(parts, blocks - max_distance)]
     return [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
 

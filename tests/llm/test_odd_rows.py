@@ -8,14 +8,14 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from quotapace.llm import graph, lines, vectors
+from quotapace.llm import graph, lines, mixing, simhash, vectors
 from quotapace.llm.decontaminate import find_benchmark_passages
 from quotapace.llm.lines import CuckooFilter, LineIndex, drop_repeated_lines, line_hashes
 from quotapace.llm.mixing import mix_sources
 from quotapace.llm.passages import remove_repeated_passages
 from quotapace.llm.quality import kth_highest, resample
 from quotapace.llm.secrets import find_secrets
-from quotapace.llm.simhash import link_long_run, near_duplicates
+from quotapace.llm.simhash import link_long_run, linked, near_duplicates
 from quotapace.llm.tokens import count_tokens
 from quotapace.llm.urls import judge_urls
 
@@ -141,9 +141,17 @@ def test_cuckoo_filter_keeps_and_forgets():
     assert known.has(hashes[1000:50_000]).all() and known.has(hashes[:1000]).mean() < 0.01
 
 
-def test_long_bucket_is_linked_like_all_pairs():
+def bits_set(random, rows: int, width: int, times: int) -> np.ndarray:
+    """Fingerprints with up to ``times`` of the lowest ``width`` bits set."""
+    return np.bitwise_or.reduce(np.uint64(1) << random.integers(0, width, (rows, times), dtype=np.uint64), axis=1)
+
+
+@pytest.mark.parametrize("rows, width, times", [(200, 40, 4), (900, 40, 4), (1500, 43, 30), (900, 12, 6), (600, 4, 2), (300, 1, 1)])
+def test_long_bucket_is_linked_like_all_pairs(rows, width, times):
     random = np.random.default_rng(3)
-    prints = np.uint64(0) + (np.uint64(1) << random.integers(0, 40, (300, 4), dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
+    prints = bits_set(random, rows, width, times)
+    # A few rows more lie just within or just beyond reach of others.
+    prints = np.concatenate([prints, prints[:90] ^ bits_set(random, 90, width, 5)])
 
     def groups(pairs):
         label = np.arange(len(prints))
@@ -157,6 +165,19 @@ def test_long_bucket_is_linked_like_all_pairs():
     assert groups(zip(left, right)) == groups(near)
 
 
+def test_distant_fingerprints_in_one_bucket_are_rarely_compared(monkeypatch):
+    compared = []
+
+    def counted(prints, table, left, right, max_distance):
+        compared.append(len(left))
+        return linked(prints, table, left, right, max_distance)
+
+    monkeypatch.setattr(simhash, "linked", counted)
+    prints = np.random.default_rng(5).integers(0, 1 << 43, 20_000, dtype=np.uint64)
+    link_long_run(prints, 4)
+    assert sum(compared) < 100 * len(prints)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).selectExpr("id AS a", "id + 1 AS b")
     assert {tuple(r) for r in graph.components(links).collect()} == {(i, 0) for i in range(201)}
@@ -192,6 +213,20 @@ def test_mix_takes_whole_texts(spark, data_root):
         assert abs(words - targets[first]) <= 450
 
 
+@pytest.mark.parametrize("whole", [False, True])
+def test_shards_ranked_in_groups_meet_the_targets(spark, monkeypatch, whole):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 1000)
+    monkeypatch.setattr(mixing, "SHARDS_TOGETHER", 8)
+    docs = docs_of(spark, *[(i, "word " * (20 + i * 37 % 100), None if i % 7 == 0 else "ab"[i % 2]) for i in range(1500)])
+    rows = mix_sources(docs, [3, 1, 2], passes=2, total=1.5, whole=whole).collect()
+    assert len(rows) == 1500 and all(0 <= r.taken <= 2 * r.size for r in rows)
+    shards = max(r.source_size for r in rows) // 1000
+    assert shards > 4 * 8
+    for target in {r.target for r in rows}:
+        taken = sum(r.taken for r in rows if r.target == target)
+        assert abs(taken - target) <= (60 * (shards // 8 + 1) if whole else 2 * 32 * 8)
+
+
 def test_line_index_lasts(spark, tmp_path):
     """A saved index takes documents in and out as if it had never been closed."""
     shared = "a line that several documents hold"
