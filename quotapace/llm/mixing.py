@@ -3,8 +3,9 @@
 Each source gets a target: its weight's share of the wanted words, but no more
 than a set number of passes over its own text. The wanted words are cut into
 equal blocks, and blocks go to the sources with the highest quotients, target /
-(2 * blocks so far + 1). A source's blocks are shared out to its shards in the
-same way, so every shard gets a whole quota of its own. In a shard, documents
+(2 * blocks so far + 1). A source's blocks are shared out in the same way to
+groups of shards, and a group's blocks to its shards, so every shard gets a
+whole quota of its own. In a shard, documents
 lie in seeded order, and the quota is taken from there, in whole passes and
 one run of blocks that begins at a seeded place.
 
@@ -20,6 +21,8 @@ from quotapace.session import stored
 
 BLOCK_WORDS = 32
 SHARD_WORDS = 1 << 19
+#: Shards that are ranked together; a source's blocks go to such groups first.
+SHARDS_TOGETHER = 1 << 10
 #: White space as in the line and word rules of the other operators.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -74,20 +77,20 @@ def sainte_lague(claims: DataFrame, group: list[str], seats: Column) -> DataFram
 
 
 def whole_passes(located: DataFrame, seed: int) -> DataFrame:
-    """``taken`` rounded to whole passes over each document, within half a document for every source.
+    """``taken`` rounded to whole passes over each document, within half a document for every group of shards.
 
-    The words that a source takes from documents in part are given to the
+    The words that a group takes from documents in part are given to the
     first of these in seeded order, as whole documents. There are about two
     such documents in a shard.
     """
     rest = F.col("taken") % F.greatest("size", F.lit(1))
     cut = located.withColumn("rest", rest).withColumn("in_part", rest > 0)
-    source = Window.partitionBy("source", "in_part")
-    line = source.orderBy(F.xxhash64(F.lit(seed + 3), "doc_id"), "doc_id", "start").rowsBetween(
+    together = Window.partitionBy("source", "together", "in_part")
+    line = together.orderBy(F.xxhash64(F.lit(seed + 3), "doc_id"), "doc_id", "start").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     parts = cut.where("in_part")
     # A document is taken if more than half of it lies before the end of the wanted words.
-    full = F.sum("size").over(line) - F.col("size") / 2 < F.sum("rest").over(source)
+    full = F.sum("size").over(line) - F.col("size") / 2 < F.sum("rest").over(together)
     rounded = parts.withColumn("taken", F.col("taken") - F.col("rest") + F.when(full, F.col("size")).otherwise(0))
     return cut.where("NOT in_part").union(rounded.select(cut.columns))
 
@@ -118,10 +121,16 @@ def mix_sources(docs: DataFrame, weights: list[float], passes: int = 2, total: f
     order = F.xxhash64(F.lit(seed), "doc_id")
     placed = stored(sized.join(quotas, F.col("source").eqNullSafe(F.col("from")))
                     .select("doc_id", "source", "size", "source_size", "target", "source_quota",
-                            F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.col("shards")).alias("shard")))
-    shards = (placed.groupBy("source", "shard", "source_quota").agg(F.sum("size").alias("shard_size"))
-              .withColumn("claim", F.col("shard_size").cast("double")).withColumn("name", F.col("shard")))
-    shares = sainte_lague(shards, ["source"], F.col("source_quota")).select(
+                            F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.col("shards")).alias("shard"))
+                    .withColumn("together", F.floor(F.col("shard") / SHARDS_TOGETHER)))
+    shards = stored(placed.groupBy("source", "together", "shard", "source_quota").agg(F.sum("size").alias("shard_size"))
+                    .withColumn("claim", F.col("shard_size").cast("double")).withColumn("name", F.col("shard")))
+    groups = (shards.groupBy("source", "together", "source_quota").agg(F.sum("claim").alias("claim"))
+              .withColumn("name", F.col("together")))
+    group_quotas = sainte_lague(groups, ["source"], F.col("source_quota")).select(
+        F.col("source").alias("of_source"), F.col("together").alias("of_group"), F.col("quota").alias("group_quota"))
+    claims = shards.join(group_quotas, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("together") == F.col("of_group")))
+    shares = sainte_lague(claims.select(*shards.columns, "group_quota"), ["source", "together"], F.col("group_quota")).select(
         F.col("source").alias("in_source"), F.col("shard").alias("in_shard"), "shard_size",
         F.least(F.col("quota") * BLOCK_WORDS, passes * F.col("shard_size")).alias("words"))
 
@@ -141,5 +150,6 @@ def mix_sources(docs: DataFrame, weights: list[float], passes: int = 2, total: f
              + overlap(F.lit(0), begin + part - size))
     located = located.withColumn("taken", taken.cast("bigint"))
     if whole:
-        located = whole_passes(stored(located.select("doc_id", "source", "size", "source_size", "target", "start", "taken")), seed)
+        located = whole_passes(stored(located.select("doc_id", "source", "size", "source_size", "target", "together", "start",
+                                                     "taken")), seed)
     return located.select("doc_id", "size", "source_size", "target", "taken")
