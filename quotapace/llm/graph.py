@@ -14,7 +14,9 @@ def components(links: DataFrame) -> DataFrame:
     own root, so a chain of n links needs about log n steps. Every step is
     stored, and it ends when no root changes. An empty table gives none.
     """
-    both = stored(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct())
+    # Both directions come from one computation of the links: a second one may choose other links for the same groups.
+    both = stored(links.where("a <> b").select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+                  .distinct())
     roots = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
                    .select("node", F.least("node", "low").alias("root")))
     while True:

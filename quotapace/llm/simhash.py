@@ -248,8 +248,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     masks = block_masks(nodes.count(), max_distance)
     choices = F.array(*[F.struct(F.lit(k).alias("choice"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("key"))
                         for k, mask in enumerate(masks)])
+    # The full order makes a task that runs again choose the same links.
     buckets = (nodes.select("fingerprint", "first_id", F.inline(choices))
-               .repartition("choice", "key").sortWithinPartitions("choice", "key"))
+               .repartition("choice", "key").sortWithinPartitions("choice", "key", "fingerprint"))
     links = buckets.mapInArrow(link_buckets(max_distance), "a bigint, b bigint")
     roots = components(links)
     classes = stored(nodes.join(roots, F.col("first_id") == F.col("node"), "left")

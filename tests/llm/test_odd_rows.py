@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -183,6 +184,18 @@ def test_components_of_a_long_chain(spark):
     assert {tuple(r) for r in graph.components(links).collect()} == {(i, 0) for i in range(201)}
 
 
+def test_components_of_links_that_differ_by_run(spark):
+    """Groups of five, each linked from a member that every computation chooses anew."""
+    def stars(batches):
+        for batch in batches:
+            first = batch.column("id").to_numpy() * 5
+            centre = first + np.random.default_rng().integers(0, 5, len(first))
+            yield pa.record_batch([np.repeat(centre, 5), (first[:, None] + np.arange(5)).ravel()], ["a", "b"])
+
+    found = graph.components(spark.range(500).mapInArrow(stars, "a bigint, b bigint")).collect()
+    assert {tuple(r) for r in found} == {(i, i // 5 * 5) for i in range(2500)}
+
+
 def test_kth_highest_is_exact(spark):
     values = [0.1, 5.0, 5.0, -3.0, 1e9, 5.0000001]
     df = spark.createDataFrame([(v,) for v in values], "v double")
