@@ -29,6 +29,8 @@ BLANKS = b" \t\n\v\f\r"
 #: Distinct lines that one shard is meant for; it takes further filters if there are more.
 SHARD_LINES = 1 << 19
 SLOTS = 4
+#: Share of a filter's slots that can be taken; beyond it, tags push each other around without end.
+FULL = 0.95
 #: A line with more than this part of all references to repeated lines is not gathered in one task.
 COMMON_PART = 10_000
 REFERENCE = "low bigint, high bigint, doc_id bigint"
@@ -79,6 +81,8 @@ class CuckooFilter:
 
     def add(self, hashes: np.ndarray, steps: int = 500) -> bool:
         """Add hashes; false if the filter is too full, which leaves it unusable."""
+        if np.count_nonzero(self.slots) + len(hashes) > FULL * self.slots.size:
+            return False
         random = np.random.default_rng(len(hashes))
         tags, bucket, _ = self.places(hashes)
         for step in range(steps):

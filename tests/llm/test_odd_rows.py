@@ -133,6 +133,16 @@ def test_lines_that_share_a_tag_are_removed_apart(spark, removed, others):
     assert [r.owner for r in repeated.collect()] == [3 - removed]
 
 
+def test_full_filter_turns_lines_away_at_once(monkeypatch):
+    hashes = np.random.default_rng(2).integers(-2**63, 2**63 - 1, 64_000)
+    known, moves, other = CuckooFilter.holding(hashes[:32_000]), [], CuckooFilter.other
+    monkeypatch.setattr(CuckooFilter, "other", lambda *a: (moves.append(1), other(*a))[1])
+    assert not known.add(hashes[32_000:]) and len(moves) < 5
+    both = CuckooFilter.holding(hashes[:32_000]).with_more(hashes[32_000:])
+    assert len(both) == 2 and (both[0].has(hashes) | both[1].has(hashes)).all()
+
+
+
 def test_cuckoo_filter_keeps_and_forgets():
     hashes = np.random.default_rng(1).integers(0, 1 << 62, 100_000)
     known = CuckooFilter.holding(hashes[:50_000])
