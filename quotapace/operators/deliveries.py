@@ -18,13 +18,14 @@ def compare_deliveries(old: DataFrame, new: DataFrame, key: str = "row_id", part
     Both deliveries have the same columns and one row per ``key``. Values are
     compared as typed; null equals null and NaN equals NaN. Each ``part`` is
     summed up first, and only rows of parts that differ are shuffled and compared.
+    The names of equal parts go to all tasks, so there should be far fewer parts than rows.
     """
     before, after = (_digests(table, part) for table in (old, new))
     same = before.join(after, [part, "rows", "digest"]).select(part)
     columns = [c for c in old.columns if c != key]
 
     def differing(table: DataFrame, side: str) -> DataFrame:
-        return table.join(same, part, "left_anti").select(key, F.struct(*columns).alias(side))
+        return table.join(F.broadcast(same), part, "left_anti").select(key, F.struct(*columns).alias(side))
 
     both = differing(old, "old").join(differing(new, "new"), key, "full")
     unlike = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in sorted(columns)]))

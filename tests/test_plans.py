@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from quotapace import jobs
+from quotapace.operators.deliveries import compare_deliveries
 from quotapace.operators.calendars import report_day_counts
 from quotapace.operators.ingest import read_clean_table
 from quotapace.operators.targets import clean_targets
@@ -56,3 +57,19 @@ def test_stored_clean_table_is_pruned_by_cycle(spark, sf001):
 def test_no_sort_based_deduplication_in_reports(spark, sf001):
     plan = _formatted(jobs.signups_by_city(spark, sf001))
     assert "partial_first" not in plan
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_compared_deliveries_are_not_shuffled_by_file(spark):
+    """Made-up deliveries, too large to be sent around by Spark's own choice."""
+    old = spark.range(100).selectExpr("id AS row_id", "concat('made-up-', id % 5) AS source_file", "id * 2 AS revenue")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joins = [line for line in _plan(compare_deliveries(old, old.where("row_id <> 7"))).splitlines() if "LeftAnti" in line]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
