@@ -648,8 +648,7 @@ def approx_heavy_hitter_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_rows_for_audit(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A seeded 1-in-100 sample (at least one row) of every sign-up export file."""
-    raw = Tables(spark, data_dir).signups
-    return E.sample_per_file(distinct_rows(raw), seed=seed)
+    return E.sample_per_file(Tables(spark, data_dir).signups, seed=seed)
 
 
 def daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,20 +63,23 @@ def _uniform(seed: int):
     return (F.pmod(h, F.lit(1 << 62)).cast("double") / float(1 << 62))
 
 
-def sample_per_file(distinct_raw: DataFrame, seed: int = 0, per: int = 100) -> DataFrame:
-    """Exactly k = max(1, round(n / per)) rows of each source file, uniformly without replacement.
+def sample_per_file(raw: DataFrame, seed: int = 0, per: int = 100) -> DataFrame:
+    """Exactly k = max(1, round(n / per)) distinct rows of each source file, uniformly without replacement.
 
-    ``round`` is half to even, as in Python.
+    ``round`` is half to even, as in Python. Rows equal in ``row_id`` are copies
+    and count as one.
 
     Rows are ranked by a seeded hash u in [0, 1). Per file, a histogram of u
     over ``SAMPLE_BUCKETS`` buckets finds the bucket where the k-th smallest
     falls: rows in lower buckets are all kept, and only that boundary bucket
     is ordered (by u, then row id). A file that holds a third of all rows
-    therefore never needs to be sorted in one task.
+    therefore never needs to be sorted in one task. The histogram takes row ids
+    alone, so whole rows are shuffled only if their bucket can be in the sample.
     """
-    df = distinct_raw.withColumn("_u", _uniform(seed)) \
-        .withColumn("_b", F.floor(F.col("_u") * SAMPLE_BUCKETS).cast("int"))
-    hist = df.groupBy("source_file", "_b").agg(F.count(F.lit(1)).alias("_c"))
+    u = _uniform(seed)
+    bucket = F.floor(u * SAMPLE_BUCKETS).cast("int")
+    hist = (raw.select("source_file", "row_id").distinct()
+            .groupBy("source_file", bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_c")))
     n = hist.groupBy("source_file").agg(F.sum("_c").alias("_n"))
     # n / per rounded half to even (2.5 -> 2, 3.5 -> 4), at least one row.
     k = F.greatest(F.lit(1), F.bround(F.col("_n") / per, 0).cast("long"))
@@ -88,10 +91,11 @@ def sample_per_file(distinct_raw: DataFrame, seed: int = 0, per: int = 100) -> D
            .where((F.col("_below") < F.col("_k")) & (F.col("_below") + F.col("_c") >= F.col("_k")))
            .select("source_file", F.col("_b").alias("_cut"), (F.col("_k") - F.col("_below"))
                    .alias("_take")))
-    tagged = df.join(cut, "source_file")
+    # One small row per file goes to all tasks.
+    tagged = (raw.join(F.broadcast(cut), "source_file").withColumns({"_u": u, "_b": bucket})
+              .where(F.col("_b") <= F.col("_cut")).distinct())
     whole = tagged.where(F.col("_b") < F.col("_cut"))
     edge = tagged.where(F.col("_b") == F.col("_cut"))
     wr = Window.partitionBy("source_file").orderBy("_u", "row_id")
     edge = edge.withColumn("_r", F.row_number().over(wr)).where(F.col("_r") <= F.col("_take"))
-    cols = distinct_raw.columns
-    return whole.select(*cols).unionByName(edge.select(*cols))
+    return whole.select(*raw.columns).unionByName(edge.select(*raw.columns))

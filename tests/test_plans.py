@@ -63,6 +63,10 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_audit_sample_counts_files_by_row_ids_alone(spark, sf0001):
+    assert "ReadSchema: struct<row_id:bigint,source_file:string>" in _plan(jobs.sample_rows_for_audit(spark, sf0001))
+
+
 def test_compared_deliveries_are_not_shuffled_by_file(spark):
     """Made-up deliveries, too large to be sent around by Spark's own choice."""
     old = spark.range(100).selectExpr("id AS row_id", "concat('made-up-', id % 5) AS source_file", "id * 2 AS revenue")
