@@ -786,12 +786,16 @@ def merge_signups_by_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = table_path(spark, data_dir, "merged", "signups")
     RF.merge_loads(spark, path, clean_sales(Tables(spark, data_dir).signups), CLEAN_SALES_COLUMNS)
-    return RF.merged_rows(spark, path).select(*CLEAN_SALES_COLUMNS)
+    return RF.rows_after(spark, path).select(*CLEAN_SALES_COLUMNS)
+
+
+#: What the city-cycle history needs of a sale; its fact tables hold nothing else.
+HISTORY_FACTS = ["row_id", "loaded_at", "cycle_start", "city", "channel", "seller", "revenue"]
 
 
 def incremental_city_cycle_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the city-cycle history current load by load, rewriting only touched cycles; return its newest state."""
     root = table_path(spark, data_dir, "history", "by_load")
     RF.refresh_history(spark, root, *[clean_fact_rows(spark, data_dir, kind) for kind in ("signups", "activations")],
-                       CLEAN_SALES_COLUMNS)
+                       HISTORY_FACTS)
     return RF.history_after(spark, root)

@@ -77,3 +77,9 @@ def test_compared_deliveries_are_not_shuffled_by_file(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
+def test_history_keeps_only_the_columns_it_counts(spark, sf0001):
+    jobs.incremental_city_cycle_refresh(spark, sf0001)
+    held = spark.read.parquet(f"{jobs.table_path(spark, sf0001, 'history', 'by_load')}/signups")
+    assert set(held.columns) == set(jobs.HISTORY_FACTS)
