@@ -15,7 +15,7 @@ from quotapace.functions.text import MISSING_TEXT
 from quotapace.operators.ingest import clean_sales
 from quotapace.session import checkpoint_root
 from quotapace.sources.schemas import SALES_EXPORT, schema
-from quotapace.streaming.exports import FILES_PER_BATCH, export_stream, run_available
+from quotapace.streaming.exports import BATCH_BYTES, export_stream, run_available
 
 #: Business days without a sale after which a city is silent.
 SILENT_DAYS = 5
@@ -58,7 +58,7 @@ def silent_runs(seen: DataFrame) -> DataFrame:
 
 
 def silent_city_stream(spark: SparkSession, landing_dir: str, seen_path: str, alerts_path: str, checkpoint: str,
-                       files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+                       batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Alert once when a city has sold nothing for ``SILENT_DAYS`` business days; return all alerts.
 
     Files are expected in load order. A micro-batch rewrites only the alerts of
@@ -80,7 +80,7 @@ def silent_city_stream(spark: SparkSession, landing_dir: str, seen_path: str, al
         # One row without a city for each of these days, so that a day whose alerts are gone is rewritten too.
         days = spark.range(1).select(F.explode(F.sequence(F.lit(since), F.lit(last))).alias("alert_date"))
         (silent_runs(seen).where(F.col("alert_date") >= F.lit(since)).unionByName(days, allowMissingColumns=True)
-         .coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("alert_date").parquet(alerts_path))
+         .hint("rebalance", "alert_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("alert_date").parquet(alerts_path))
 
-    run_available(export_stream(spark, landing_dir, SALES_EXPORT, files_per_batch), apply, checkpoint)
+    run_available(export_stream(spark, landing_dir, SALES_EXPORT, batch_bytes), apply, checkpoint)
     return spark.read.schema(ALERTS).parquet(alerts_path).where("city IS NOT NULL").select("city", "alert_date", "last_sale")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from quotapace.operators.coverage import duplicate_target_keys
 from quotapace.operators.ingest import clean_sales
 from quotapace.operators.targets import clean_limits
 from quotapace.plans import refresh
-from quotapace.session import fresh_work_path
-from quotapace.sources.schemas import CLEAN_SALES_COLUMNS, SALES_EXPORT
-from quotapace.streaming import exports
+from quotapace.session import fresh_work_path, local_path
+from quotapace.sources.schemas import CANCELLATION_EXPORT, CLEAN_SALES_COLUMNS, SALES_EXPORT
+from quotapace.streaming import exports, silence
 
 
 def same(a, b) -> bool:
@@ -79,7 +80,6 @@ def test_loads_are_merged_one_by_one(spark):
         expected = {r.row_id: r for r in clean_sales(spark.createDataFrame(held, SALES_EXPORT)).orderBy("loaded_at").collect()}
         rows = refresh.rows_after(spark, path).select(*CLEAN_SALES_COLUMNS).collect()
         assert len(rows) == len(expected) and {r.row_id: r for r in rows} == expected
-
     for day in range(1, len(loads) + 1):
         at = dt.datetime(2025, 6, day, 8, 30)
         rows = refresh.rows_after(spark, path, at).select(*CLEAN_SALES_COLUMNS).collect()
@@ -99,6 +99,7 @@ def test_any_number_of_loads_takes_one_pass(spark):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert jobs_run < 20 and refresh.rows_after(spark, path).count() == 40
 
+
 def _streams(spark, folder):
     """Each stream as a function of the folder for its tables, with the side table it writes."""
     landed = {kind: fresh_work_path(spark, "landed") for kind in ("signups", "cancellations")}
@@ -143,3 +144,33 @@ def test_stream_survives_a_stop_before_any_later_write(spark, sf0001, monkeypatc
         assert same(again, whole)
         if side:
             assert same(spark.read.parquet(f"{path}/{side}"), spark.read.parquet(f"{whole_path}/{side}"))
+
+
+def test_late_rows_may_come_after_a_batch_without_any(spark):
+    """Made-up files, one per micro-batch: none of the first one's rows is late."""
+    path = fresh_work_path(spark, "late")
+    for i, loaded in enumerate([dt.datetime(2025, 2, 2), dt.datetime(2025, 6, 1), dt.datetime(2025, 6, 2)], 1):
+        rows = [(i, "made-up.xlsx", loaded, "01/02/2025", "A", "PAP", "R", "C", "S", 1.0, "1")]
+        spark.createDataFrame(rows, SALES_EXPORT).coalesce(1).write.mode("append").parquet(f"{path}/landed")
+        counts = exports.city_cycle_stream(spark, f"{path}/landed", f"{path}/clean", f"{path}/out", f"{path}/side", f"{path}/at")
+    assert [tuple(r) for r in counts.collect()] == [("A", "PAP", dt.date(2025, 1, 25), 1, 2)]
+    assert {r.row_id for r in spark.read.parquet(f"{path}/side").collect()} == {2, 3}
+
+
+@pytest.mark.parametrize("name", ["ingest", "daily", "alerts", "silent"])
+def test_many_small_files_make_one_batch(spark, name):
+    """Made-up files of one row each."""
+    path, at = fresh_work_path(spark, "small"), dt.datetime(2025, 2, 2)
+    sale, lost = ("A", "PAP", "R", "C", "S", 1.0, "1"), ("A", "R", "C", 1.0)
+    rows = [(i, "made-up.xlsx", at, "01/02/2025", *(lost if name == "alerts" else sale)) for i in range(70)]
+    (spark.createDataFrame(rows, CANCELLATION_EXPORT if name == "alerts" else SALES_EXPORT)
+     .repartitionByRange(70, "row_id").write.parquet(f"{path}/landed"))
+    limits = spark.createDataFrame([("A", 50.0)], "city string, cancel_limit double")
+    found = {
+        "ingest": lambda: exports.ingest_stream(spark, f"{path}/landed", f"{path}/clean", f"{path}/side", f"{path}/at"),
+        "daily": lambda: exports.daily_volume_stream(spark, f"{path}/landed", f"{path}/clean", f"{path}/out", f"{path}/at"),
+        "alerts": lambda: exports.cancellation_alert_stream(spark, f"{path}/landed", limits, f"{path}/clean", f"{path}/out", f"{path}/at"),
+        "silent": lambda: silence.silent_city_stream(spark, f"{path}/landed", f"{path}/seen", f"{path}/out", f"{path}/at"),
+    }[name]().count()
+    assert found == {"ingest": 70, "daily": 1, "alerts": 1, "silent": 0}[name]
+    assert [n for n in os.listdir(local_path(f"{path}/at/commits")) if n.isdigit()] == ["0"]
