@@ -27,10 +27,12 @@ SALE_KEY = ["city", "channel", "seller"]
 
 def _numbered(facts: DataFrame) -> DataFrame:
     """Dated sales of named sellers with ``nth``: their number among the seller's sales of that day."""
+    # Copies of a row lie on one day of one seller, so one shuffle serves to drop them, to number the rest and to join.
     sales = distinct_rows(
         facts.where("event_ts IS NOT NULL")
         .select("row_id", "city", alias_values("channel").alias("channel"), clean_key("seller").alias("seller"),
-                F.to_date("event_ts").alias("day")).where("seller <> 'NAN'"))
+                F.to_date("event_ts").alias("day")).where("seller <> 'NAN'")
+        .repartition(*SALE_KEY, "day"))
     return sales.withColumn("nth", F.row_number().over(Window.partitionBy(*SALE_KEY, "day").orderBy("row_id")))
 
 
