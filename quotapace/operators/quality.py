@@ -44,7 +44,9 @@ def reexport_groups(raw: DataFrame) -> DataFrame:
     """
     content = content_columns(raw)
     others = [c for c in raw.columns if c not in content]
-    distinct = raw.distinct()
+    # Equal texts meet in one shuffle, which serves to drop the copies and to group. Numbers stay out of its key, because
+    # grouping reads 0.0 and -0.0, or two forms of NaN, as one value.
+    distinct = raw.repartition(*[c for c in content if dict(raw.dtypes)[c] == "string"]).distinct()
     return distinct.groupBy(*content).agg(
         F.min_by(F.struct(*others), F.struct("loaded_at", "row_id")).alias("_first"),
         F.count(F.lit(1)).alias("copies"))
