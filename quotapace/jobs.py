@@ -258,9 +258,9 @@ def report_for_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both city reports for every stored request, each with its own date, period and selections."""
     t = Tables(spark, data_dir)
     requests = RQ.resolve_requests(t.report_requests)
-    s = RQ.city_reports(requests, _clean(spark, data_dir, "signups", *REPORT_FACTS),
+    s = RQ.city_reports(requests, clean_fact_rows(spark, data_dir, "signups"),
                         clean_targets(t.signup_targets), t.calendars)
-    a = RQ.city_reports(requests, _clean(spark, data_dir, "activations", *REPORT_FACTS),
+    a = RQ.city_reports(requests, clean_fact_rows(spark, data_dir, "activations"),
                         clean_targets(t.activation_targets), t.calendars, count_volume=True)
     return (s.withColumn("report", F.lit("signups_by_city"))
             .unionByName(a.withColumn("report", F.lit("activations_by_city")))

@@ -14,6 +14,7 @@ from quotapace.functions.dates import window_end, window_start
 from quotapace.functions.metrics import goal_alert
 from quotapace.functions.text import alias_values, strip_ws
 from quotapace.operators.calendars import day_counts_by_date
+from quotapace.operators.ingest import distinct_rows
 from quotapace.plans.reports import CITY_REPORT_COLUMNS, MEAN_COMPARE_PLACES, with_city_metrics
 from quotapace.sources.schemas import KEY_COLUMNS
 
@@ -42,10 +43,12 @@ def _period_actuals(facts: DataFrame, periods: DataFrame, count_volume: bool) ->
     """Actual, revenue and sellers of every key in every one of ``periods`` (start, end)."""
     midnight = F.col("event_ts") == F.to_date("event_ts").cast("timestamp_ntz")
     moment = _moment(F.to_date("event_ts")) + F.when(midnight, 0).otherwise(1)
-    counted = F.count("volume") if count_volume else F.count(F.lit(1))
-    by_seller = (facts.where(F.col("event_ts").isNotNull()).withColumn("channel", alias_values("channel"))
-                 .groupBy(*KEY_COLUMNS, "seller", moment.alias("moment"))
-                 .agg(counted.alias("actual"), F.sum("revenue").alias("revenue")))
+    counted = F.col("volume").isNotNull() if count_volume else F.lit(True)
+    sales = (facts.where(F.col("event_ts").isNotNull()).withColumn("channel", alias_values("channel"))
+             .select("row_id", *KEY_COLUMNS, "seller", "revenue", moment.alias("moment"), counted.alias("counted")))
+    # Copies of a row share seller and moment, so one shuffle serves to drop them and to count.
+    by_seller = (distinct_rows(sales.repartition(*KEY_COLUMNS, "seller", "moment")).groupBy(*KEY_COLUMNS, "seller", "moment")
+                 .agg(F.count_if("counted").alias("actual"), F.sum("revenue").alias("revenue")))
     earlier = F.lag("moment").over(Window.partitionBy(*KEY_COLUMNS, "seller").orderBy("moment"))
     moments = (by_seller.withColumn("earlier", F.coalesce(earlier, F.lit(-(1 << 30))))
                .groupBy(*KEY_COLUMNS, "moment", "earlier")
@@ -73,7 +76,10 @@ def _selected_targets(requests: DataFrame, targets: DataFrame) -> DataFrame:
 
 def city_reports(requests: DataFrame, facts: DataFrame, targets: DataFrame, calendars: DataFrame,
                  count_volume: bool = False) -> DataFrame:
-    """The city report of every request (``resolve_requests``), as ``reports.city_report`` gives it alone."""
+    """The city report of every request (``resolve_requests``), as ``reports.city_report`` gives it alone.
+
+    ``facts`` are clean rows; copies of a row count once.
+    """
     actuals = _period_actuals(facts, requests.select("start", "end"), count_volume)
     days = day_counts_by_date(calendars, requests).select(
         "as_of", F.col("elapsed_days").alias("_E"), F.col("total_days").alias("_T"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from quotapace import jobs
 from quotapace.operators.deliveries import compare_deliveries
 from quotapace.operators.calendars import report_day_counts
@@ -12,6 +14,10 @@ from quotapace.operators.targets import clean_targets
 from quotapace.plans import reports as R
 from quotapace.plans.params import ReportParams
 from quotapace.sources.tables import read_table
+from quotapace.operators.ingest import clean_sales
+from quotapace.operators.quality import deduplicate_reexports
+from quotapace.plans import conversion, requests
+from quotapace.sources.tables import Tables
 
 
 def _formatted(df) -> str:
@@ -83,3 +89,18 @@ def test_history_keeps_only_the_columns_it_counts(spark, sf0001):
     jobs.incremental_city_cycle_refresh(spark, sf0001)
     held = spark.read.parquet(f"{jobs.table_path(spark, sf0001, 'history', 'by_load')}/signups")
     assert set(held.columns) == set(jobs.HISTORY_FACTS)
+
+
+def test_copies_are_dropped_in_the_shuffle_that_groups(spark, odd):
+    signups = Tables(spark, odd).signups
+    for df in (deduplicate_reexports(signups), conversion._numbered(clean_sales(signups))):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_copies_count_once_in_requested_reports(spark, odd):
+    signups = clean_sales(Tables(spark, odd).signups)
+    periods = spark.sql("SELECT DATE'2025-03-01' AS start, DATE'2025-04-10' AS end")
+    once, twice = (requests._period_actuals(rows, periods, False).agg(F.sum("actual"), F.sum("sellers")).first()
+                   for rows in (signups, signups.union(signups)))
+    assert once[0] > 0 and once == twice
