@@ -174,3 +174,17 @@ def test_many_small_files_make_one_batch(spark, name):
     }[name]().count()
     assert found == {"ingest": 70, "daily": 1, "alerts": 1, "silent": 0}[name]
     assert [n for n in os.listdir(local_path(f"{path}/at/commits")) if n.isdigit()] == ["0"]
+
+
+def test_redelivered_rows_are_stored_once(spark, monkeypatch):
+    """Made-up files, one per micro-batch: new rows only, then some known ones, then known ones only."""
+    path = fresh_work_path(spark, "redelivered")
+    # The ids tell what is known, so no date is read to find the cycles of a batch.
+    monkeypatch.setattr(exports, "_touched", lambda *a: pytest.fail("looked up the cycles"))
+    for ids in ([1, 2, 9], [4, 5], [2, 5, 6], [1, 9]):
+        rows = [(i, "made-up.xlsx", dt.datetime(2025, 2, 2), "no date" if i in (2, 6) else f"0{i}/02/2025", "A", "PAP", "R", "C", "S", 1.0, "1")
+                for i in ids]
+        spark.createDataFrame(rows, SALES_EXPORT).coalesce(1).write.mode("append").parquet(f"{path}/landed")
+        clean = exports.ingest_stream(spark, f"{path}/landed", f"{path}/clean", f"{path}/side", f"{path}/at")
+    assert sorted(r.row_id for r in clean.collect()) == [1, 2, 4, 5, 6, 9]
+    assert sorted(r.row_id for r in spark.read.parquet(f"{path}/side").collect()) == [2, 6]
