@@ -188,3 +188,15 @@ def test_redelivered_rows_are_stored_once(spark, monkeypatch):
         clean = exports.ingest_stream(spark, f"{path}/landed", f"{path}/clean", f"{path}/side", f"{path}/at")
     assert sorted(r.row_id for r in clean.collect()) == [1, 2, 4, 5, 6, 9]
     assert sorted(r.row_id for r in spark.read.parquet(f"{path}/side").collect()) == [2, 6]
+
+
+def test_a_lowered_ceiling_counts_without_new_rows_of_its_city(spark):
+    """Made-up cancellations: city A passes only the second ceiling, when B alone sends rows."""
+    path = fresh_work_path(spark, "lowered")
+    for i, (city, ceiling) in enumerate([("A", 50.0), ("B", 1.0), ("B", 1.0)], 1):
+        rows = [(i, "made-up.xlsx", dt.datetime(2025, 2, i), "01/02/2025", city, "R", "C", 3.0)]
+        spark.createDataFrame(rows, CANCELLATION_EXPORT).coalesce(1).write.mode("append").parquet(f"{path}/landed")
+        limits = spark.createDataFrame([("A", ceiling)], "city string, cancel_limit double")
+        alerts = exports.cancellation_alert_stream(spark, f"{path}/landed", limits, f"{path}/clean", f"{path}/out", f"{path}/at")
+        assert alerts.count() == (i > 1)
+    assert tuple(alerts.first()) == ("A", dt.date(2025, 1, 25), dt.datetime(2025, 2, 1), 3.0, 1.0)
